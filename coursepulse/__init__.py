@@ -1,3 +1,7 @@
 """Load, check, clean and analyse the weekly activity logs of a learning portal on Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -101,11 +101,11 @@ def _score(model: LogisticRegressionModel, early: DataFrame) -> DataFrame:
 
 
 def _held_out_quality(scored: DataFrame) -> DataFrame:
-    judged = scored.where(F.col("held_out") & known("failed"))
+    unseen = scored.where(F.col("held_out") & known("failed"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    area = evaluator.evaluate(judged.withColumn("label", F.col("failed").cast("double")))
+    area = evaluator.evaluate(unseen.withColumn("label", F.col("failed").cast("double")))
     failed, passed = F.count_if("failed"), F.count_if(~F.col("failed"))
-    return judged.agg(
+    return unseen.agg(
         failed.alias("held_out_failed"),
         passed.alias("held_out_passed"),
         F.when((failed > 0) & (passed > 0), area).alias("area_under_roc"),

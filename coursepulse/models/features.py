@@ -1,4 +1,4 @@
-"""Activity features of an enrolment: how much of each kind of work, in each part of the semester."""
+"""Activity features of an enrolment: how much of each kind of work in each period."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -55,6 +55,9 @@ def enrolment_features(
         present = sum(period.isNotNull().cast("int") for period in periods)
         return F.zeroifnull(F.try_divide(sum(map(F.zeroifnull, periods)), present))
 
-    usual = {counter: usual_level(counter) for counter in {feature.counter for feature in features}}
-    filled = {feature.name: F.coalesce(feature.name, usual[feature.counter]) for feature in features}
-    return enrolments(logs, *measures, *map(observed, features)).withColumns(filled)
+    usual = {f"usual_{counter}": usual_level(counter) for counter in COUNTERS}
+    filled = {
+        feature.name: F.coalesce(feature.name, f"usual_{feature.counter}") for feature in features
+    }
+    described = enrolments(logs, *measures, *map(observed, features))
+    return described.withColumns(usual).withColumns(filled).drop(*usual)

@@ -1,12 +1,16 @@
 """Forecasting an enrolment's events one week ahead.
 
-The regression works on square roots of counts. That tames rare huge weeks, and the squared
-prediction lands near the median outcome, which is what keeps the absolute error low.
+The starting guess is the enrolment's level over its last few weeks. A small ridge regression for
+each calendar week corrects it, and so learns holidays and exam periods. A week with few examples
+is corrected little, and one with none is not corrected at all.
+
+Levels are square roots of counts. That tames rare huge weeks, and the squared prediction lands near
+the median outcome, which is what keeps the absolute error low.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import known
@@ -17,10 +21,12 @@ from coursepulse.sources.scratch import materialize
 from coursepulse.sources.store import Store, Version
 
 MODEL = "next_week_activity"
+WEIGHTS = f"{MODEL}_model"
 RECENT_WEEKS = 3
+PENALTY = 50.0
 
-_LEVELS = ("this_week", "recently", "so_far")
-_WIDTH = len(_LEVELS) + LAST_WEEK_OF_YEAR
+_TERMS = ("constant", "this_week", "recently", "so_far")
+_WEIGHTS_SCHEMA = pa.schema({"calendar_week": pa.int32(), "weights": pa.list_(pa.float64())})
 
 
 def forecast_next_week_activity(store: Store, logs: DataFrame) -> DataFrame:
@@ -29,11 +35,10 @@ def forecast_next_week_activity(store: Store, logs: DataFrame) -> DataFrame:
     The held-out error, and that of assuming no change, are stored as
     ``next_week_activity_quality``.
     """
-    examples = _as_examples(materialize(_weekly_history(logs)))
-    estimator = LinearRegression(solver="normal", regParam=0.001)
+    history = materialize(_weekly_history(logs))
     with store.commit() as commit:
-        training.train(commit, MODEL, estimator, examples, _WIDTH, prior_labels=[0.0])
-        scored = _score(commit, examples)
+        commit.replace(WEIGHTS, _fit(history.where(~F.col("held_out") & known("next_events"))))
+        scored = _score(commit, history)
         errors = training.absolute_errors(scored, "next_events", "forecast", F.col("events"))
         training.report_quality(commit, MODEL, errors)
     return scored
@@ -41,43 +46,54 @@ def forecast_next_week_activity(store: Store, logs: DataFrame) -> DataFrame:
 
 def score_next_week_activity(saved: Version, logs: DataFrame) -> DataFrame:
     """The ``forecast`` for every week of any log, under the saved model."""
-    return _score(saved, _as_examples(_weekly_history(logs))).select(*LOG_KEY, "forecast")
+    return _score(saved, _weekly_history(logs)).select(*LOG_KEY, "forecast")
 
 
 def _weekly_history(logs: DataFrame) -> DataFrame:
     """Each week's largest count, the next week's, and levels that only look back."""
     counted = logs.where(known(*LOG_KEY) & (F.col("s_all") >= 0))
     weekly = counted.groupBy(*LOG_KEY).agg(F.max("s_all").alias("events"))
-    week = F.col("num_week").cast("long")
     by_week = Window.partitionBy(*ENROLMENT_KEY).orderBy("num_week")
-    level = F.sqrt("events")
-    next_is_logged = F.lead("num_week").over(by_week) == week + 1
-    return weekly.withColumns(
+    next_is_logged = F.lead("num_week").over(by_week) == F.col("num_week").cast("long") + 1
+    return weekly.withColumn("this_week", F.sqrt("events")).withColumns(
         {
+            "held_out": training.is_held_out(),
             "next_events": F.when(next_is_logged, F.lead("events").over(by_week)),
-            "this_week": level,
-            "recently": F.avg(level).over(by_week.rowsBetween(1 - RECENT_WEEKS, 0)),
-            "so_far": F.avg(level).over(by_week),
+            "constant": F.lit(1.0),
+            "recently": F.avg("this_week").over(by_week.rowsBetween(1 - RECENT_WEEKS, 0)),
+            "so_far": F.avg("this_week").over(by_week),
         }
     )
 
 
-def _as_examples(history: DataFrame) -> DataFrame:
-    # One indicator per calendar week lets the model learn holidays and exam periods.
-    before = F.pmod("num_week", F.lit(LAST_WEEK_OF_YEAR))
-    calendar = F.array_insert(F.array_repeat(F.lit(0.0), LAST_WEEK_OF_YEAR - 1), before + 1, 1.0)
-    return history.withColumns(
-        {
-            "held_out": training.is_held_out(),
-            "features": array_to_vector(F.concat(F.array(*_LEVELS), calendar)),
-            "label": F.sqrt("next_events"),
-        }
-    )
+def _calendar_week() -> Column:
+    return F.pmod("num_week", F.lit(LAST_WEEK_OF_YEAR + 1))
+
 
+def _fit(examples: DataFrame) -> DataFrame:
+    """The ``weights`` of each ``calendar_week``. One pass sums the normal equations of them all."""
+    miss = F.sqrt("next_events") - F.col("recently")
 
-def _score(saved: Version, examples: DataFrame) -> DataFrame:
-    predictions = training.saved_model(saved, MODEL, LinearRegressionModel).transform(examples)
-    forecast = F.greatest("prediction", F.lit(0.0)) ** 2
-    return predictions.select(
-        *LOG_KEY, "held_out", "events", "next_events", forecast.alias("forecast")
+    def sums_with_terms(column: Column) -> Column:
+        return F.array(*(F.sum(column * F.col(term)) for term in _TERMS))
+
+    equations = examples.groupBy(_calendar_week()).agg(
+        F.array(*(sums_with_terms(F.col(term)) for term in _TERMS)), sums_with_terms(miss)
+    )
+    ridge = PENALTY * np.eye(len(_TERMS))
+    fits = {
+        week: np.linalg.solve(np.array(products) + ridge, targets).tolist()
+        for week, products, targets in equations.collect()
+    }
+    table = pa.table([list(fits), list(fits.values())], schema=_WEIGHTS_SCHEMA)
+    return examples.sparkSession.createDataFrame(table).coalesce(1)
+
+
+def _score(saved: Version, history: DataFrame) -> DataFrame:
+    # At most one row for each week of the year.
+    weights = F.broadcast(saved.read(WEIGHTS))
+    correction = sum(F.get("weights", index) * F.col(term) for index, term in enumerate(_TERMS))
+    level = F.greatest(F.col("recently") + F.zeroifnull(correction), F.lit(0.0))
+    return history.join(weights, _calendar_week() == F.col("calendar_week"), "left").select(
+        *LOG_KEY, "held_out", "events", "next_events", (level * level).alias("forecast")
     )

@@ -1,15 +1,16 @@
 """What grades depend on: the kinds of activity, and the strictness of the course."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import known
 from coursepulse.models.features import usable_count
 from coursepulse.operators.components import both_directions
+from coursepulse.operators.joins import Lookup
 from coursepulse.operators.linear_system import solve
 from coursepulse.reports.enrolments import enrolments
-from coursepulse.schemas import COUNTERS
+from coursepulse.schemas import COUNTERS, ENROLMENT_KEY
 from coursepulse.sources.scratch import materialize
 
 # Course views, quiz views, module views and submissions. The total would overlap with them.
@@ -60,27 +61,29 @@ def course_difficulty(logs: DataFrame, penalty: float = 5.0, max_error: float =
     """
     graded = materialize(enrolments(logs).where(known("grade")))
     overall = graded.agg(F.zeroifnull(F.avg("grade"))).first()[0]
-
-    def node(column: str) -> Column:
-        return F.struct(F.lit(column == "courseid").alias("is_course"), F.col(column).alias("id"))
-
-    edges = both_directions(
-        graded.select(node("courseid").alias("source"), node("userid").alias("target"), "grade")
-    )
+    # One node per course and one per student; the other id of a node is null.
     nodes = materialize(
-        edges.groupBy(F.col("source").alias("node")).agg(
+        graded.groupingSets([["courseid"], ["userid"]], *ENROLMENT_KEY)
+        .agg(
             F.count("*").alias("degree"),
             F.avg("grade").alias("mean_grade"),
             (F.count("*") + penalty).alias("diagonal"),
             (F.sum("grade") - F.count("*") * overall).alias("constant"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    effects = solve(nodes, edges.withColumn("weight", F.lit(-1.0)), penalty * max_error)
+    links = graded
+    for key, end in zip(ENROLMENT_KEY, ("source", "target")):
+        numbers = Lookup(nodes.where(known(key)).select(key, F.col("node").alias(end)), [key])
+        links = numbers.join(links, costly=links is not graded)
+    edges = both_directions(links.select("source", "target", F.lit(-1.0).alias("weight")))
+
+    effects = solve(nodes, edges, penalty * max_error)
     return (
-        nodes.where("node.is_course")
+        nodes.where(known("courseid"))
         .join(effects, "node")
         .select(
-            F.col("node.id").alias("courseid"),
+            "courseid",
             F.col("degree").alias("graded_count"),
             "mean_grade",
             (overall + F.col("x")).alias("adjusted_grade"),

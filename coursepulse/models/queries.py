@@ -21,7 +21,7 @@ from coursepulse.sources.tables import read_facts
 def predict_failing_enrolments(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each enrolment's risk of failing, judged at mid-semester."""
+    """Each enrolment's risk of failing, as seen at mid-semester."""
     store, logs = Store(spark, target), read_facts(spark, data_dir)
     return failure_risk.predict_failing_enrolments(store, logs)
 

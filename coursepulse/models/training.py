@@ -1,6 +1,6 @@
 """What the predictive models share: the held-out students, fitting, saving and loading.
 
-Students are held out whole, so a model is judged on people it has never seen in any course.
+Students are held out whole, so a model is measured on people it has never seen in any course.
 """
 
 import logging

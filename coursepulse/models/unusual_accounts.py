@@ -92,6 +92,6 @@ def detect_unusual_accounts(logs: DataFrame, flag_score: float = FLAG_SCORE) ->
 
 
 def _variation(values: Column) -> Column:
-    """Aggregate: the coefficient of variation, where there is enough to judge it by."""
+    """Aggregate: the coefficient of variation, where there is enough data for it."""
     enough = (F.count(values) >= _MIN_OBSERVATIONS) & (F.avg(values) >= _MIN_WEEKLY_EVENTS)
     return F.when(enough, F.stddev_pop(values) / F.avg(values))

@@ -2,7 +2,7 @@
 
 The method is conjugate gradients with a diagonal preconditioner, in the form that needs only one
 global sum per step (Chronopoulos and Gear, 1989). It takes a fraction of the steps of plain
-iteration, and every step is one join and one aggregation. Edges and unknowns stay distributed.
+iteration, and every step reads the edges once. Edges and unknowns stay distributed.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,6 @@ from coursepulse.sources.scratch import ScratchTable
 EDGES_PER_SLICE = 100_000
 MAX_STEPS = 1_000
 
-# What is stored per node between steps. ``image`` is the matrix times ``direction``.
-_STATE = ("slices", "diagonal", "x", "residual", "direction", "image")
-
 
 def solve(
     nodes: DataFrame, edges: DataFrame, tolerance: float, edges_per_slice: int = EDGES_PER_SLICE
@@ -29,10 +26,11 @@ def solve(
     holds to within ``tolerance`` for all i.
 
     ``nodes`` (``node``, ``degree``, ``diagonal``, ``constant``) and ``edges`` (``source``,
-    ``target``, ``weight``, listed in both directions) are stored tables. Each diagonal must exceed
-    the sum of its node's absolute weights.
+    ``target``, ``weight``, listed in both directions) come from stored tables. Every node needs an
+    edge, and its diagonal must exceed the sum of its absolute weights.
     """
     nodes = nodes.withColumn("slices", F.floor(F.col("degree") / edges_per_slice) + 1)
+    # ``image`` is the matrix times the search ``direction``.
     start = nodes.select(
         "node",
         "slices",
@@ -104,12 +102,9 @@ def _with_pull(state: DataFrame, edges: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         (F.col("residual") / F.col("diagonal")).alias("correction"),
     )
-    pulls = edges.join(offers, ["source", "slice"]).select(
-        F.col("target").alias("node"), (F.col("weight") * F.col("correction")).alias("pull")
-    )
-    return (
-        state.select("node", *_STATE, F.lit(0.0).alias("pull"))
-        .unionByName(pulls, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(column).alias(column) for column in (*_STATE, "pull")))
+    pulls = (
+        edges.join(offers, ["source", "slice"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("weight") * F.col("correction")).alias("pull"))
     )
+    return state.drop("pull").join(pulls, "node")

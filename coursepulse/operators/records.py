@@ -12,13 +12,15 @@ Spark's CSV reader cannot make this check: it skips blank lines and repairs bad
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from coursepulse.schemas import MAX_TEXT_LENGTH
 
 # One field and its comma. \G makes the matches adjoin, so they stop at the first unsound field.
 _FIELD = r'\G("(?:[^"\r\n]++|"")*+"|[^,"\r\n]*+),'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_SHORT_INTEGER = r"\A[0-9]{1,9}+\z"
+_LARGEST = {IntegerType(): 2**31 - 1, LongType(): 2**63 - 1}
 
 
 def is_record() -> Column:
@@ -31,61 +33,71 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(is_record())
 
 
-def split_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the fields of ``line`` as text columns, named by position, and a ``reason``.
+def inspect_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Split each ``line`` and check it against the schema. Adds three columns:
 
-    The reason is ``quoting`` or ``field_count`` if the line cannot be split as declared, and null
-    otherwise. The fields only mean something in the second case.
+    - ``fields``: the unquoted texts;
+    - ``reason``: ``quoting`` or ``field_count`` if the line cannot be split as declared, else null;
+    - ``misfits``: if it can, whether each field breaks the type of its column.
+
+    The checks loop over the array of fields. Written out per column, they would compile to one
+    method that is too long for the JVM to optimise, and run several times slower.
     """
-    fields = F.col("_fields")
-    reason = F.when(F.array_join(fields, ",") != F.col("line"), "quoting").when(
-        F.size(fields) != len(schema), "field_count"
-    )
-    texts = {name: _unquote(F.get(fields, index)) for index, name in enumerate(schema.names)}
     found = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_FIELD), 1)
-    return lines.withColumn("_fields", found).withColumns({"reason": reason, **texts}).drop("_fields")
-
-
-def breaks_type(field: StructField) -> Column:
-    """The text column from ``split_fields`` does not fit its declared type; null for null."""
-    text = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        return F.when(text.isNotNull(), ~text.rlike(_INTEGER) | _typed(field).isNull())
-    return F.length(text) > MAX_TEXT_LENGTH
+    reason = F.when(F.array_join("fields", ",") != F.col("line"), "quoting").when(
+        F.size("fields") != len(schema), "field_count"
+    )
+    limits = F.lit([_LARGEST.get(field.dataType) for field in schema]).cast("array<long>")
+    return (
+        lines.withColumn("fields", found)
+        .withColumns({"reason": reason, "fields": F.transform("fields", _unquote)})
+        .withColumn("misfits", F.when(is_valid(), F.zip_with("fields", limits, _is_misfit)))
+    )
 
 
 def check_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema``, and say what is wrong with each invalid record.
 
-    ``reason`` is null for a valid record. Beyond the reasons of ``split_fields``, the leftmost bad
-    field decides between ``bad_integer`` and ``too_long``, and is named in ``column_name``. Only
-    invalid records keep their ``line``.
+    ``reason`` is null for a valid record. Beyond the reasons of ``inspect_fields``, the leftmost
+    bad field decides between ``bad_integer`` and ``too_long``, and is named in ``column_name``.
+    Only invalid records keep their ``line``.
+
+    Store the result before filtering it. Spark would repeat the check for the filter.
     """
-    first_bad = F.coalesce(*(F.when(breaks_type(field), field.name) for field in schema))
-    integers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
-    bad_column = F.col("column_name")
-    reason = (
-        F.when(bad_column.isNull(), F.col("reason"))
-        .when(bad_column.isin(integers), "bad_integer")
-        .otherwise("too_long")
-    )
+    first_misfit = (F.array_position("misfits", True) - 1).cast("int")
+    faults = ["bad_integer" if field.dataType in _LARGEST else "too_long" for field in schema]
+    verdict = {
+        "reason": F.coalesce("reason", F.get(F.lit(faults), first_misfit)),
+        "column_name": F.get(F.lit(schema.names), first_misfit),
+    }
+    typed = {
+        field.name: F.get("fields", index).try_cast(field.dataType)
+        for index, field in enumerate(schema)
+    }
     return (
-        split_fields(lines, schema)
-        .withColumn("column_name", F.when(F.col("reason").isNull(), first_bad))
-        .withColumns({"reason": reason, **{name: _typed(schema[name]) for name in integers}})
-        .withColumn("line", F.when(~is_valid(), F.col("line")))
+        inspect_fields(lines, schema)
+        .withColumns(verdict)
+        .withColumns({"line": F.when(~is_valid(), F.col("line")), **typed})
+        .drop("fields", "misfits")
     )
 
 
 def is_valid() -> Column:
-    """The row from ``check_records`` is a valid record."""
+    """No reason speaks against the checked line."""
     return F.col("reason").isNull()
 
 
-def _typed(field: StructField) -> Column:
-    return F.col(field.name).try_cast(field.dataType)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
+def _is_misfit(text: Column, largest: Column) -> Column:
+    """``largest`` is the limit of an integer column, and null for a text column."""
+    in_range = text.try_cast("long").between(-largest - 1, largest)
+    return (
+        F.when(text.isNull(), False)
+        .when(largest.isNull(), F.length(text) > MAX_TEXT_LENGTH)
+        .when(text.rlike(_SHORT_INTEGER) | (text.rlike(_INTEGER) & in_range), False)
+        .otherwise(True)
+    )

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.functions.predicates import any_of
 from coursepulse.operators.ordering import number_rows
 
 
@@ -21,6 +23,23 @@ def random_sample(rows: DataFrame, size: int = 5, seed: int | None = None) -> Da
     return rows.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(size).drop("_draw")
 
 
+def sample_table(table: DataFrame, size: int = 5, seed: int | None = None) -> DataFrame:
+    """``random_sample`` of a table, or of a selection of its rows and columns.
+
+    From a Parquet table it draws row positions, which decodes no column, and then reads only the
+    few files that hold the drawn rows.
+    """
+    try:
+        metadata = table.metadataColumn("_metadata")
+        file, row = metadata["file_path"], metadata["row_index"]
+        positions = table.select(file, row)
+    except AnalysisException:
+        return random_sample(table, size, seed)
+    drawn = random_sample(positions, size, seed).collect()
+    in_drawn_files = table.where(file.isin([path for path, _ in drawn]))
+    return in_drawn_files.where(any_of((file == path) & (row == index) for path, index in drawn))
+
+
 def stratified_sample(
     rows: DataFrame, stratum: str, identity: Sequence[str], one_in: int, seed: int = 0
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from coursepulse.functions.averages import is_faulty, read_average, to_number, with_decimal_point
 from coursepulse.functions.predicates import any_of
 from coursepulse.operators.joins import Lookup
-from coursepulse.operators.sampling import preview, random_sample
+from coursepulse.operators.sampling import preview, sample_table
 from coursepulse.quality.averages import comma_in
 from coursepulse.reports.activity import overall_average_activity
 from coursepulse.schemas import AVERAGES, DETAIL_AVERAGES, TOTAL_AVERAGE
@@ -100,7 +100,7 @@ def clean_logs(store: Store, logs: DataFrame | None = None, strict: bool = False
     """
     with store.commit() as commit:
         source = commit.read(LOGS) if logs is None else logs
-        sample = random_sample(source).collect()
+        sample = sample_table(source).collect()
         _log_rows("Raw rows", sample)
         add_cleaned_logs(commit, source, strict)
     typed = commit.read(TYPED_LOGS)

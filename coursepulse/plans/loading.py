@@ -3,6 +3,8 @@
 A file is loaded completely or not at all, and a ledger says for every file which it was.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ INVALID_RECORDS = "invalid_log_records"
 
 LOADED, REFUSED = "loaded", "refused"
 
+_REFUSALS_LOGGED = 10
+
+logger = logging.getLogger(__name__)
+
 
 def load_logs(store: Store, folder: str) -> DataFrame:
     """Append the valid log exports of a folder to the raw log table, and return that table.
@@ -58,9 +64,9 @@ def bootstrap_database(
 def load_valid_log_records(store: Store, lines: DataFrame) -> DataFrame:
     """The lenient load: store every valid record, and set aside and return the invalid ones.
 
-    ``lines`` has the columns of ``schemas.EXPORT_LINES``. Both tables are replaced.
+    ``lines`` has the columns of ``schemas.EXPORT_LINE_SCHEMA``. Both tables are replaced.
     """
-    checked = check_records(without_headers(lines), schemas.RAW_LOGS)
+    checked = check_records(without_headers(lines), schemas.RAW_LOG_SCHEMA)
     with ScratchTable(checked) as records, store.commit() as commit:
         commit.replace(LOGS, records.where(is_valid()).select(*schemas.LOG_COLUMNS))
         invalid = records.where(~is_valid()).select(*lines.columns, "reason", "column_name")
@@ -72,11 +78,12 @@ def add_log_files(commit: Commit, lines: DataFrame) -> None:
     lines = with_serials(lines)
     if LOG_LEDGER in commit.tables:
         lines = Lookup.of(_loaded(commit.read(LOG_LEDGER)), ["file"]).join(lines, "left_anti")
-    with land_records(lines, schemas.RAW_LOGS) as records:
+    with land_records(lines, schemas.RAW_LOG_SCHEMA) as records:
         with ScratchTable(_with_status(_file_totals(records), "invalid_count")) as ledger:
             accepted = Lookup(_loaded(ledger), ["file"]).join(without_headers(records), "left_semi")
             commit.append(LOGS, accepted.select(*schemas.LOG_COLUMNS))
             commit.upsert(LOG_LEDGER, ledger, ["file"])
+            _warn_of_refusals(ledger, LOG_LEDGER)
 
 
 def add_department_files(commit: Commit, lines: DataFrame) -> None:
@@ -85,7 +92,7 @@ def add_department_files(commit: Commit, lines: DataFrame) -> None:
     Besides valid records, an edition needs ids that are unique and not null. If no edition is
     sound, a lookup that is already stored stays.
     """
-    with land_records(with_serials(lines), schemas.DEPARTMENTS) as records:
+    with land_records(with_serials(lines), schemas.DEPARTMENT_SCHEMA) as records:
         valid = without_headers(records).where(is_valid())
         bad_keys = key_violations(valid, ["id"], within=["file"]).groupBy("file").count()
         totals = _file_totals(records).join(bad_keys, "file", "left")
@@ -93,12 +100,13 @@ def add_department_files(commit: Commit, lines: DataFrame) -> None:
         ledger = commit.replace(
             DEPARTMENT_LEDGER, _with_status(totals, "invalid_count", "bad_key_count")
         )
+        _warn_of_refusals(ledger, DEPARTMENT_LEDGER)
         sound = ledger.where(F.col("status") == LOADED)
         if DEPARTMENTS in commit.tables and sound.isEmpty():
             return
         newest = sound.orderBy(F.desc_nulls_last("file_id"), F.desc("file")).limit(1)
         edition = valid.join(newest, "file", "left_semi")
-        commit.replace(DEPARTMENTS, edition.select(*schemas.DEPARTMENTS.names))
+        commit.replace(DEPARTMENTS, edition.select(*schemas.DEPARTMENT_SCHEMA.names))
 
 
 def refused_files(ledger: DataFrame) -> DataFrame:
@@ -107,7 +115,7 @@ def refused_files(ledger: DataFrame) -> DataFrame:
 
 
 def load_audit(tables: Version) -> DataFrame:
-    """For the log and the lookup: files accepted and refused, size, and rows that join the other."""
+    """For log and lookup: files accepted and refused, size, and rows that join the other."""
     logs, departments = tables.read(LOGS), tables.read(DEPARTMENTS)
     linked = F.col("depart") == F.col("id")
 
@@ -144,5 +152,11 @@ def _with_status(totals: DataFrame, *fault_counts: str) -> DataFrame:
     return totals.withColumn("status", F.when(faults == 0, LOADED).otherwise(REFUSED))
 
 
+def _warn_of_refusals(ledger: DataFrame, table: str) -> None:
+    if refused := refused_files(ledger).take(_REFUSALS_LOGGED):
+        files = "\n".join(row.file for row in refused)
+        logger.warning("Files were refused. The table %s lists all, among them:\n%s", table, files)
+
+
 def _loaded(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("status") == LOADED).select("file")

@@ -9,7 +9,9 @@ from coursepulse.sources.exchange import read_csv, write_csv
 from coursepulse.sources.store import Store
 
 
-def rewrite_table(store: Store, name: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def rewrite_table(
+    store: Store, name: str, transform: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Replace a table by a function of itself, and return the new rows.
 
     This takes the place of ``UPDATE`` and ``ALTER``. If it fails, the table stays as it was.

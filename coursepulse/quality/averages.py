@@ -36,7 +36,7 @@ def rows_with_decimal_comma(logs: DataFrame) -> DataFrame:
 
 
 def retype_audit(logs: DataFrame) -> DataFrame:
-    """For each average: its null, empty, readable and junk values, and whether it can be retyped."""
+    """For each average: null, empty, readable and junk values, and whether it can be retyped."""
 
     def audit(column: str) -> dict[str, Column]:
         empty, readable = F.count_if(F.col(column) == ""), F.count(f"{column}_value")

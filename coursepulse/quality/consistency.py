@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import known
 from coursepulse.functions.weeks import week_gaps, week_set
+from coursepulse.operators.joins import Lookup
 from coursepulse.schemas import ENROLMENT_KEY, LOG_KEY
 
 # Funding, form of study, level, semester and year: each should have one value per student.
@@ -15,12 +16,17 @@ def duplicate_log_weeks(logs: DataFrame) -> DataFrame:
     """The log keys that are repeated or incomplete.
 
     A ``version_count`` of 1 means that the key's rows are exact copies; more means they conflict.
+    Repeated keys are found from the key columns alone, and only their rows are compared in full.
     """
-    versions = logs.groupBy(*logs.columns).agg(F.count("*").alias("copies"))
+    counts = logs.where(known(*LOG_KEY)).groupBy(*LOG_KEY).count()
+    repeated = Lookup.of(counts.where(F.col("count") > 1), LOG_KEY)
     return (
-        versions.groupBy(*LOG_KEY)
+        repeated.join(logs, "left")
+        .where(known("count") | ~known(*LOG_KEY))
+        .groupBy(*logs.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*LOG_KEY)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
-        .where((F.col("row_count") > 1) | ~known(*LOG_KEY))
     )
 
 

@@ -2,40 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursepulse.functions.predicates import known
 from coursepulse.operators.columns import measure_columns
-from coursepulse.operators.records import (
-    breaks_type,
-    check_records,
-    is_valid,
-    split_fields,
-    without_headers,
-)
-from coursepulse.schemas import DEPARTMENTS
+from coursepulse.operators.records import check_records, inspect_fields, is_valid, without_headers
+from coursepulse.schemas import DEPARTMENT_SCHEMA
 
 
-def key_violations(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """The values of ``key`` that are null or repeated within a scope, with their ``row_count``."""
-    counts = rows.groupBy(*within, *key).agg(F.count("*").alias("row_count"))
-    return counts.where((F.col("row_count") > 1) | ~known(*key))
+def key_violations(
+    rows: DataFrame, key: Sequence[str], within: Sequence[str] = (), counted: Column | None = None
+) -> DataFrame:
+    """The values of ``key`` that are null or repeated within a scope, with their ``row_count``.
+
+    Only rows that meet the condition ``counted`` are considered; by default, all.
+    """
+    row_count = F.count("*") if counted is None else F.count_if(counted)
+    counts = rows.groupBy(*within, *key).agg(row_count.alias("row_count"))
+    return counts.where(F.col("row_count") > F.when(known(*key), 1).otherwise(0))
 
 
 def primary_key_violations(lines: DataFrame) -> DataFrame:
     """The null and repeated ids among the valid records of each department export."""
-    records = check_records(without_headers(lines), DEPARTMENTS).where(is_valid())
-    return key_violations(records, ["id"], within=["file_id"])
+    records = check_records(without_headers(lines), DEPARTMENT_SCHEMA)
+    return key_violations(records, ["id"], within=["file_id"], counted=is_valid())
 
 
 def type_violations(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per column, how many fields do not fit its type, over the records that can be split."""
-    # Counted under a condition: a filter would make Spark split every line a second time.
-    was_split = F.col("reason").isNull()
     return measure_columns(
-        split_fields(without_headers(lines), schema),
+        inspect_fields(without_headers(lines), schema),
         schema.names,
-        lambda name: {"bad_count": F.count_if(was_split & breaks_type(schema[name]))},
+        lambda name: {"bad_count": F.count_if(F.get("misfits", schema.names.index(name)))},
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.quality import averages, consistency, constraints, inventory
-from coursepulse.schemas import DETAIL_AVERAGES, RAW_LOGS, TOTAL_AVERAGE
+from coursepulse.schemas import DETAIL_AVERAGES, RAW_LOG_SCHEMA, TOTAL_AVERAGE
 from coursepulse.sources.catalog import Database
 from coursepulse.sources.tables import (
     DEPARTMENTS,
@@ -42,7 +42,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fields of the archived log exports break each column's type."""
-    return constraints.type_violations(read_log_lines(spark, data_dir), RAW_LOGS)
+    return constraints.type_violations(read_log_lines(spark, data_dir), RAW_LOG_SCHEMA)
 
 
 def rows_with_comma(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def department_scorecard(logs: DataFrame, departments: DataFrame) -> DataFrame:
     )
     ranked = known("failing_share")
     worst_first = Window.partitionBy(ranked).orderBy(F.desc("failing_share"))
-    return scores.withColumn("failing_rank", F.when(ranked, F.rank().over(worst_first).cast("long")))
+    rank = F.rank().over(worst_first).cast("long")
+    return scores.withColumn("failing_rank", F.when(ranked, rank))
 
 
 def department_weekly_trend(logs: DataFrame, departments: DataFrame) -> DataFrame:
@@ -128,7 +129,9 @@ def top_courses_per_department(
     return (
         with_department_name(logs.where(known("courseid")), departments)
         .groupBy("name", "courseid")
-        .agg(total("s_all").alias("total_events"), F.count_distinct("userid").alias("student_count"))
+        .agg(
+            total("s_all").alias("total_events"), F.count_distinct("userid").alias("student_count")
+        )
         .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= count)
         .select("name", "place", "courseid", "total_events", "student_count")

@@ -69,10 +69,10 @@ def engagement_funnel(logs: DataFrame) -> DataFrame:
 
     A stage counts from the week in which the stage before it was reached.
     """
+    stages = list(FUNNEL_STAGES)
     progress = enrolments(
-        logs, *(week_set(F.col(counter) > 0).alias(stage) for stage, counter in FUNNEL_STAGES.items())
+        logs, *(week_set(F.col(FUNNEL_STAGES[stage]) > 0).alias(stage) for stage in stages)
     )
-    stages = list(FUNNEL_STAGES)
     # Each stage's set of weeks is replaced by the week in which the stage is reached.
     progress = progress.withColumn(stages[0], F.array_min(stages[0]))
     for before, stage in zip(stages, stages[1:]):

@@ -1,18 +1,16 @@
-"""Dashboard figures from sketches: each task sends summaries of bounded size, never student ids."""
+"""Dashboard figures that may be estimates: tasks send small summaries, never rows or ids."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import is_active, known
-from coursepulse.operators.columns import measure_columns
+from coursepulse.operators.histograms import histogram, with_cumulative_counts
 from coursepulse.reports.departments import with_department_name
 from coursepulse.schemas import COUNTERS
 
 # HyperLogLog with 2^13 buckets: a standard error of about 1.1% in at most 8 KiB.
 SKETCH_LOG_BUCKETS = 13
 
-# Estimated quantiles are off by at most one 2,000th of the values in rank.
-QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -41,16 +39,28 @@ def approx_cumulative_reach(sketches: DataFrame, departments: DataFrame) -> Data
 
 
 def approx_activity_quantiles(logs: DataFrame) -> DataFrame:
-    """The estimated median and upper tail of each counter in each week that has values for it."""
+    """The median and upper tail of each counter, in each week that has values for it.
 
-    def summary(counter: str) -> dict[str, Column]:
-        estimates = F.percentile_approx(counter, list(QUANTILES.values()), QUANTILE_ACCURACY)
-        named = {name: estimates[index] for index, name in enumerate(QUANTILES)}
-        return {"value_count": F.count(counter), **named}
+    A quantile is the smallest count with at least that share of the values at or below it. For
+    small integers a histogram is as compact as a quantile sketch, several times faster, and exact.
+    """
+    keys = ["num_week", "index"]
+    values = logs.select("num_week", F.posexplode(F.array(*COUNTERS)).alias("index", "value"))
+    bins = histogram(values.where(known("num_week", "value")), keys, "value")
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("at_or_below") >= share * F.col("value_count"), F.col("value")))
 
-    dated = logs.where(known("num_week"))
-    summaries = measure_columns(dated, COUNTERS, summary, "counter", ["num_week"])
-    return summaries.where(F.col("value_count") > 0)
+    return (
+        with_cumulative_counts(bins, keys, "value")
+        .groupBy(*keys)
+        .agg(
+            F.get(F.lit(list(COUNTERS)), "index").alias("counter"),
+            F.sum("frequency").alias("value_count"),
+            *(quantile(share).alias(name) for name, share in QUANTILES.items()),
+        )
+        .drop("index")
+    )
 
 
 def approx_busiest_courses(logs: DataFrame, min_share: float = 0.0015) -> DataFrame:

@@ -31,7 +31,7 @@ def decode_funding(logs: DataFrame) -> DataFrame:
 
 
 def label_funding_weeks(groups: DataFrame) -> DataFrame:
-    """Give groups by ``name_osno`` and ``num_week`` the code, label and week columns of a report."""
+    """Give groups by ``name_osno`` and ``num_week`` a report's code, label and week columns."""
     code = F.col("name_osno")
     return groups.select(
         code.alias("funding_code"),
@@ -80,7 +80,9 @@ def course_peak_week_funding_split(logs: DataFrame) -> DataFrame:
     The windows see one row per week and funding code of a course, however many students it has.
     """
     same_week = Window.partitionBy("courseid").orderBy("num_week").rangeBetween(0, 0)
-    week_mean = F.try_divide(F.sum("s_all_sum").over(same_week), F.sum("s_all_count").over(same_week))
+    week_mean = F.try_divide(
+        F.sum("s_all_sum").over(same_week), F.sum("s_all_count").over(same_week)
+    )
     peak_first = Window.partitionBy("courseid").orderBy(F.desc_nulls_last("week_mean"), "num_week")
     return (
         _funding_week_cells(logs, "courseid")

@@ -72,7 +72,7 @@ def course_scorecard(logs: DataFrame) -> DataFrame:
 
 
 def activity_by_grade(logs: DataFrame) -> DataFrame:
-    """Per enrolment grade and week: the enrolments, the share that was active, and mean activity."""
+    """Per enrolment grade and week: the enrolments, their active share, and mean activity."""
     weekly = (
         logs.where(known(*ENROLMENT_KEY))
         .groupBy(*LOG_KEY)

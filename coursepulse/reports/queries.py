@@ -35,7 +35,7 @@ def preview_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five log rows, drawn afresh on every call."""
-    return sampling.random_sample(read_logs(spark, data_dir))
+    return sampling.sample_table(read_logs(spark, data_dir))
 
 
 def logs_with_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def activity_outliers(logs: DataFrame, min_rows: int = 10, factor: float = 10.0)
     """Log rows whose count is far above the median of their course and week.
 
     Far means more than ``factor`` times the median absolute ``deviation``, taken as at least 1.
-    Course weeks with fewer than ``min_rows`` counts are too small to judge.
+    Course weeks with fewer than ``min_rows`` counts have no reliable norm and are skipped.
     """
     bins = with_median(_weekly_histograms(logs), _CLASS_WEEK, "s_all", "median_events")
     norms = quantiles(

@@ -56,17 +56,17 @@ def _log_columns(average_type: DataType) -> dict[str, DataType]:
     }
 
 
-RAW_LOGS = schema_of(**_log_columns(StringType()))
-TYPED_LOGS = schema_of(**_log_columns(FloatType()))
-LOG_COLUMNS = tuple(RAW_LOGS.names)
+RAW_LOG_SCHEMA = schema_of(**_log_columns(StringType()))
+TYPED_LOG_SCHEMA = schema_of(**_log_columns(FloatType()))
+LOG_COLUMNS = tuple(RAW_LOG_SCHEMA.names)
 
 # The columns that cleaning leaves alone, and that raw and typed logs therefore have in common.
-LOG_FACTS = StructType([field for field in RAW_LOGS if field.name not in AVERAGES])
+FACT_SCHEMA = StructType([field for field in RAW_LOG_SCHEMA if field.name not in AVERAGES])
 
-DEPARTMENTS = schema_of(id=LongType(), name=StringType())
+DEPARTMENT_SCHEMA = schema_of(id=LongType(), name=StringType())
 
 # A whole new version of a log row. An update can be delivered again, and is then an exact copy.
-LOG_UPDATES = schema_of(
+UPDATE_SCHEMA = schema_of(
     update_id=LongType(),
     batch_id=LongType(),
     changed_at=TimestampType(),
@@ -75,4 +75,4 @@ LOG_UPDATES = schema_of(
 )
 
 # CSV exports archived as a table, one row per line. Line 1 of each file is its header.
-EXPORT_LINES = schema_of(file_id=LongType(), line_no=LongType(), line=StringType())
+EXPORT_LINE_SCHEMA = schema_of(file_id=LongType(), line_no=LongType(), line=StringType())

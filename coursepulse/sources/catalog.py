@@ -32,7 +32,7 @@ class Database:
         return {row.tableName: self.table(row.tableName) for row in listed if not row.isTemporary}
 
     def create_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows as a new Parquet table and return them from it. An existing one is an error."""
+        """Store rows as a Parquet table that must not exist yet, and return them from it."""
         rows.write.format("parquet").saveAsTable(self._qualified(name))
         return self.table(name)
 

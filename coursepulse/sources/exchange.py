@@ -22,6 +22,8 @@ _FORMAT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # The default is NUL, and the reader would drop that character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -38,5 +40,5 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     # Spark turns every field that equals its null marker into null, and the default marker is
     # empty text. A marker that occurs nowhere leaves only bare empty fields null.
     unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_FORMAT)
-    return reader.csv(literal_path(folder), nullValue=unused_marker, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
+    return reader.csv(literal_path(folder), nullValue=unused_marker)

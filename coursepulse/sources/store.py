@@ -41,12 +41,10 @@ class Version:
 
     def read(self, name: str, if_absent: StructType | None = None) -> DataFrame:
         """The rows of a table. One that was never written is empty if a schema is given."""
-        if name not in self.tables:
-            if if_absent is None:
-                raise KeyError(f"No table {name!r} in {self.root}")
+        if name not in self.tables and if_absent is not None:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in if_absent)
             return self.spark.range(0).select(*nulls).limit(0)
-        table = self.tables[name]
+        table = self._table(name)
         rows = self._scan(table["parts"], StructType.fromJson(table["schema"]))
         if not table.get("changes"):
             return rows
@@ -56,9 +54,15 @@ class Version:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that together are the table, for readers outside this library."""
-        if self.tables[name].get("changes"):
+        table = self._table(name)
+        if table.get("changes"):
             raise ValueError(f"Table {name!r} has upserts that are not folded into its files yet")
-        return [f"{self.root}/{part}" for part in self.tables[name]["parts"]]
+        return [f"{self.root}/{part}" for part in table["parts"]]
+
+    def _table(self, name: str) -> dict:
+        if name not in self.tables:
+            raise LookupError(f"No table {name!r} in {self.root}")
+        return self.tables[name]
 
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         folders = [literal_path(f"{self.root}/{part}") for part in parts]

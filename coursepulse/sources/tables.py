@@ -1,10 +1,15 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder.
+
+A table is a Parquet file or folder named ``<table>.parquet``. The root of a ``Store`` serves as a
+data folder too, so every batch query also runs on what the loading jobs have stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coursepulse import schemas
-from coursepulse.sources.files import literal_path
+from coursepulse.sources.files import SharedPath, literal_path
+from coursepulse.sources.store import Store
 
 LOGS = "user_logs"
 DEPARTMENTS = "departments"
@@ -14,39 +19,48 @@ DEPARTMENT_LINES = "department_csv_lines"
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps the table."""
+    """Where a plain data folder keeps the table."""
     return f"{data_dir}/{table}.parquet"
 
 
+def table_locations(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The Parquet files or folders that make up a table of a data folder or store."""
+    plain = SharedPath(spark, table_path(data_dir, table))
+    return [str(plain)] if plain.exists() else Store(spark, data_dir).current().folders(table)
+
+
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log as it is stored: the averages are text if it is raw and floats if cleaned."""
-    return spark.read.parquet(literal_path(table_path(data_dir, LOGS)))
+    return _read(spark, data_dir, LOGS)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without its averages. That part is the same before and after cleaning."""
-    return _read(spark, data_dir, LOGS, schemas.LOG_FACTS)
+    return _read(spark, data_dir, LOGS, schemas.FACT_SCHEMA)
 
 
 def read_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department lookup."""
-    return _read(spark, data_dir, DEPARTMENTS, schemas.DEPARTMENTS)
+    return _read(spark, data_dir, DEPARTMENTS, schemas.DEPARTMENT_SCHEMA)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and corrected log rows."""
-    return _read(spark, data_dir, UPDATES, schemas.LOG_UPDATES)
+    return _read(spark, data_dir, UPDATES, schemas.UPDATE_SCHEMA)
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines of the log's CSV exports."""
-    return _read(spark, data_dir, LOG_LINES, schemas.EXPORT_LINES)
+    return _read(spark, data_dir, LOG_LINES, schemas.EXPORT_LINE_SCHEMA)
 
 
 def read_department_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines of the lookup's CSV exports."""
-    return _read(spark, data_dir, DEPARTMENT_LINES, schemas.EXPORT_LINES)
+    return _read(spark, data_dir, DEPARTMENT_LINES, schemas.EXPORT_LINE_SCHEMA)
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(literal_path(table_path(data_dir, table)))
+def _read(
+    spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None
+) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(literal_path, table_locations(spark, data_dir, table)))

@@ -53,7 +53,9 @@ def keep_department_grades(
 
     def write(commit: Commit, new_students: DataFrame) -> None:
         additions = new_students.select(*keys, F.lit(1).alias("student_count"))
-        _accumulate(commit, DEPARTMENT_GRADES, additions, keys, student_count=F.sum("student_count"))
+        _accumulate(
+            commit, DEPARTMENT_GRADES, additions, keys, student_count=F.sum("student_count")
+        )
 
     students = first_sightings(graded.select(*keys, "userid"))
     return start(students, "update", store, DEPARTMENT_GRADES, write, interval)
@@ -62,7 +64,7 @@ def keep_department_grades(
 def keep_daily_intake(
     updates: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep, per UTC day of change, the distinct updates, those over a day late, and the worst delay."""
+    """Keep for each UTC day of change: distinct updates, those over a day late, worst delay."""
     changed = F.unix_micros("changed_at")
     delay = F.unix_micros("received_at") - changed
     # Counting days from the epoch keeps the session's time zone out of the date.

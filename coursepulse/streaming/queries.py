@@ -6,7 +6,7 @@ target it uses a new store in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.schemas import LOG_FACTS, LOG_UPDATES
+from coursepulse.schemas import FACT_SCHEMA, UPDATE_SCHEMA
 from coursepulse.sources.store import Store
 from coursepulse.sources.tables import LOGS, UPDATES, read_departments, table_path
 from coursepulse.streaming import ingest, monitors
@@ -14,11 +14,11 @@ from coursepulse.streaming.runner import parquet_stream
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, LOGS), LOG_FACTS)
+    return parquet_stream(spark, table_path(data_dir, LOGS), FACT_SCHEMA)
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, UPDATES), LOG_UPDATES)
+    return parquet_stream(spark, table_path(data_dir, UPDATES), UPDATE_SCHEMA)
 
 
 def stream_clean_updates(

@@ -26,7 +26,7 @@ _STATE_DEFAULTS = {
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of a Parquet file, or of the files that land in a folder, under a declared schema."""
+    """The rows of a Parquet file, or of the files landing in a folder, under a declared schema."""
     # The file source takes a plain path for a folder. As a pattern, it can match a file too.
     parent, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
     return _reader(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
