@@ -77,6 +77,12 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     return Store(spark, args.store).read(args.table)
 
 
+def _unused(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the folders of a store that its latest version no longer needs."""
+    folders = Store(spark, args.store).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a data folder or a store."""
     target = {"target": args.target} if "target" in args else {}
@@ -108,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge, "store", "updates")
     add(_report, "store")
     add(_show, "store", "table")
+    add(_unused, "store")
 
     names = commands.add_parser("query", help=_query.__doc__).add_subparsers(
         required=True, metavar="name"
@@ -130,4 +137,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=False)

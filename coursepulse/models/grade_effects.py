@@ -1,16 +1,15 @@
 """What grades depend on: the kinds of activity, and the strictness of the course."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import known
 from coursepulse.models.features import usable_count
-from coursepulse.operators.components import both_directions
 from coursepulse.operators.joins import Lookup
-from coursepulse.operators.linear_system import solve
+from coursepulse.operators.linear_system import SparseMatrix, solve
 from coursepulse.reports.enrolments import enrolments
-from coursepulse.schemas import COUNTERS, ENROLMENT_KEY
+from coursepulse.schemas import COUNTERS
 from coursepulse.sources.scratch import materialize
 
 # Course views, quiz views, module views and submissions. The total would overlap with them.
@@ -56,38 +55,42 @@ def course_difficulty(logs: DataFrame, penalty: float = 5.0, max_error: float =
     least squares with a ridge ``penalty`` on the effects. ``adjusted_grade`` is the mean plus the
     course's effect; lower is stricter.
 
-    Each normal equation's diagonal exceeds its other terms by the penalty, so if all hold to within
-    ``penalty * max_error``, no effect is off by more than ``max_error``.
+    A student's effect follows directly from the effects of their courses. Substituting it leaves
+    one equation per course, coupled to the others through common students. If each holds to within
+    ``max_error`` times the excess of its diagonal over that coupling, no effect is off by more than
+    ``max_error``.
     """
     graded = materialize(enrolments(logs).where(known("grade")))
     overall = graded.agg(F.zeroifnull(F.avg("grade"))).first()[0]
-    # One node per course and one per student; the other id of a node is null.
-    nodes = materialize(
-        graded.groupingSets([["courseid"], ["userid"]], *ENROLMENT_KEY)
-        .agg(
-            F.count("*").alias("degree"),
+    surplus, penalised_count = F.col("grade") - overall, F.count("*") + penalty
+    students = graded.groupBy("userid").agg(
+        (1 / penalised_count).alias("weight"),
+        (F.sum(surplus) / penalised_count).alias("strength"),
+    )
+    rows = materialize(Lookup.of(students, ["userid"]).join(graded))
+    equations = materialize(
+        rows.groupBy(F.col("courseid").alias("node")).agg(
+            F.count("*").alias("graded_count"),
             F.avg("grade").alias("mean_grade"),
-            (F.count("*") + penalty).alias("diagonal"),
-            (F.sum("grade") - F.count("*") * overall).alias("constant"),
+            penalised_count.alias("diagonal"),
+            F.sum(surplus - F.col("strength")).alias("constant"),
+            (max_error * penalty * (1 + F.sum("weight"))).alias("tolerance"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    links = graded
-    for key, end in zip(ENROLMENT_KEY, ("source", "target")):
-        numbers = Lookup(nodes.where(known(key)).select(key, F.col("node").alias(end)), [key])
-        links = numbers.join(links, costly=links is not graded)
-    edges = both_directions(links.select("source", "target", F.lit(-1.0).alias("weight")))
-
-    effects = solve(nodes, edges, penalty * max_error)
-    return (
-        nodes.where(known("courseid"))
-        .join(effects, "node")
-        .select(
-            "courseid",
-            F.col("degree").alias("graded_count"),
-            "mean_grade",
-            (overall + F.col("x")).alias("adjusted_grade"),
-        )
+
+    def matrix(source: str, target: str, weight: Column) -> SparseMatrix:
+        return SparseMatrix(rows.select(source, target, weight).toDF("source", "target", "weight"))
+
+    with (
+        matrix("courseid", "userid", F.col("weight")) as to_students,
+        matrix("userid", "courseid", F.lit(1.0)) as to_courses,
+    ):
+        effects = solve(equations, lambda vector: to_courses.times(to_students.times(vector)))
+    return equations.join(effects, "node").select(
+        F.col("node").alias("courseid"),
+        "graded_count",
+        "mean_grade",
+        (overall + F.col("x")).alias("adjusted_grade"),
     )
 
 

@@ -5,6 +5,8 @@ global sum per step (Chronopoulos and Gear, 1989). It takes a fraction of the st
 iteration, and every step reads the edges once. Edges and unknowns stay distributed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,95 +18,90 @@ EDGES_PER_SLICE = 100_000
 MAX_STEPS = 1_000
 
 
-def solve(
-    nodes: DataFrame, edges: DataFrame, tolerance: float, edges_per_slice: int = EDGES_PER_SLICE
-) -> DataFrame:
-    """Find the ``x`` of every ``node`` such that
+class SparseMatrix:
+    """Weighted edges (``source``, ``target``, ``weight``), laid out to be multiplied many times.
+
+    Within a ``with`` block they are cached in join order, so no product shuffles them again. They
+    should come from a stored table, from which Spark rebuilds any lost part of the cache.
+    """
+
+    def __init__(self, edges: DataFrame, edges_per_slice: int = EDGES_PER_SLICE):
+        slices = F.ceil(F.count("*") / edges_per_slice).alias("slices")
+        hubs = edges.groupBy("source").agg(slices).where(F.col("slices") > 1)
+        self._hubs = Lookup.of(hubs, ["source"])
+        self._edges = (
+            self._with_slice_count(edges)
+            .withColumn("slice", F.pmod(F.xxhash64("target"), F.col("slices")))
+            .select("source", "slice", "target", "weight")
+            .repartition("source", "slice")
+            .sortWithinPartitions("source", "slice")
+        )
+
+    def __enter__(self) -> "SparseMatrix":
+        self._edges.persist()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._edges.unpersist()
+
+    def times(self, vector: DataFrame) -> DataFrame:
+        """For each target, the weighted sum of its sources. Vectors are (``node``, ``value``)."""
+        offers = self._with_slice_count(vector.withColumnRenamed("node", "source")).withColumn(
+            "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        )
+        by_target = self._edges.join(offers, ["source", "slice"]).groupBy("target")
+        return by_target.agg(F.sum(F.col("weight") * F.col("value"))).toDF("node", "value")
+
+    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
+        single = F.lit(1).cast("long")
+        if self._hubs.count == 0:
+            return rows.withColumn("slices", single)
+        return self._hubs.join(rows, "left").withColumn("slices", F.coalesce("slices", single))
 
-        diagonal[i] * x[i] - sum(weight[i, j] * x[j] for each neighbour j) = constant[i]
 
-    holds to within ``tolerance`` for all i.
+def solve(equations: DataFrame, coupling: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Find the ``x`` of every ``node`` such that ``diagonal * x - coupling(x) = constant``.
 
-    ``nodes`` (``node``, ``degree``, ``diagonal``, ``constant``) and ``edges`` (``source``,
-    ``target``, ``weight``, listed in both directions) come from stored tables. Every node needs an
-    edge, and its diagonal must exceed the sum of its absolute weights.
+    ``equations`` is a stored table with these three columns and the ``tolerance`` to which each
+    equation must hold. ``coupling`` maps a vector to one with the same nodes, like
+    ``SparseMatrix.times``. It must be symmetric, and weaker than the diagonal in every row.
     """
-    nodes = nodes.withColumn("slices", F.floor(F.col("degree") / edges_per_slice) + 1)
-    # ``image`` is the matrix times the search ``direction``.
-    start = nodes.select(
-        "node",
-        "slices",
-        F.col("diagonal").cast("double"),
-        F.lit(0.0).alias("x"),
-        F.col("constant").cast("double").alias("residual"),
-        F.lit(0.0).alias("direction"),
-        F.lit(0.0).alias("image"),
-    )
-    # Cached in join order so that no step shuffles the edges again. Lost partitions are rebuilt
-    # from the stored table.
-    sliced_edges = _slice_edges(edges, nodes).persist()
-    try:
-        return _descend(start, sliced_edges, tolerance)
-    finally:
-        sliced_edges.unpersist()
-
-
-def _slice_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    hubs = nodes.where(F.col("slices") > 1).select(F.col("node").alias("source"), "slices")
-    slice_ = F.pmod(F.xxhash64("target"), F.coalesce("slices", F.lit(1)))
-    return (
-        Lookup(hubs, ["source"])
-        .join(edges, "left")
-        .select("source", slice_.alias("slice"), "target", "weight")
-        .repartition("source", "slice")
-        .sortWithinPartitions("source", "slice")
-    )
-
-
-def _descend(start: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
     correction = F.col("residual") / F.col("diagonal")
     correction_image = F.col("residual") - F.col("pull")
 
-    stored = ScratchTable(_with_pull(start, edges))
+    def stored_with_pull(state: DataFrame) -> ScratchTable:
+        pulls = coupling(state.select("node", correction.alias("value"))).toDF("node", "pull")
+        return ScratchTable(state.drop("pull").join(pulls, "node"))
+
+    # ``image`` is the left-hand side applied to the search ``direction``.
+    zeros = (F.lit(0.0).alias(name) for name in ("x", "direction", "image"))
+    residual = F.col("constant").alias("residual")
+    stored = stored_with_pull(equations.select("node", "diagonal", "tolerance", residual, *zeros))
     last_energy = step = None
     for _ in range(MAX_STEPS):
-        worst, energy, curvature = stored.rows.agg(
-            F.max(F.abs("residual")),
+        unmet, energy, curvature = stored.rows.agg(
+            F.count_if(F.abs("residual") > F.col("tolerance")),
             F.sum(correction * F.col("residual")),
             F.sum(correction * correction_image),
         ).first()
-        if worst is None or worst <= tolerance:
+        if not unmet:
             return stored.rows.select("node", "x")
 
         carry = energy / last_energy if step else 0.0
         step = energy / (curvature - carry * energy / step if step else curvature)
         last_energy = energy
-        moved = stored.rows.withColumns(
+        turned = stored.rows.withColumns(
             {
                 "direction": correction + carry * F.col("direction"),
                 "image": correction_image + carry * F.col("image"),
             }
-        ).withColumns(
+        )
+        moved = turned.withColumns(
             {
                 "x": F.col("x") + step * F.col("direction"),
                 "residual": F.col("residual") - step * F.col("image"),
             }
         )
-        outdated, stored = stored, ScratchTable(_with_pull(moved, edges))
+        outdated, stored = stored, stored_with_pull(moved)
         outdated.discard()
-    raise ArithmeticError(f"No solution within {tolerance} after {MAX_STEPS} steps")
-
-
-def _with_pull(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``pull``: the weighted sum of the neighbours' residual / diagonal."""
-    offers = state.select(
-        F.col("node").alias("source"),
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        (F.col("residual") / F.col("diagonal")).alias("correction"),
-    )
-    pulls = (
-        edges.join(offers, ["source", "slice"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("weight") * F.col("correction")).alias("pull"))
-    )
-    return state.drop("pull").join(pulls, "node")
+    raise ArithmeticError(f"{unmet} equations are not met after {MAX_STEPS} steps")

@@ -5,7 +5,8 @@ quadratic for a *wide* member who is in very many. Wide members are therefore ha
 filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). If two sets share t members, the narrowest of
 these is not among the t - 1 widest of either set. So every set can *defer* its t - 1 widest
 members: they propose no pairs, and are only looked up for the pairs that others propose. Whatever
-wide memberships remain are paired in tiles of bounded size that spread over the cluster.
+wide memberships remain are paired in tiles of bounded size that spread over the cluster. Where a
+Jaccard index is required too, t grows with the size of the set.
 
 No member and no pair is left out.
 """
@@ -19,35 +20,39 @@ from coursepulse.sources.scratch import materialize
 # A member in more sets than this is wide. It is also the average number of sets in a tile.
 TILE_SIZE = 64
 
+# Keeps a set's list of deferred members short. Members beyond it are paired like any other.
+_MAX_DEFERRED = 32
+
 _PAIR = ("set_a", "set_b", "size_a", "size_b")
 
 
 def overlapping_sets(
-    memberships: DataFrame, min_common: int, tile_size: int = TILE_SIZE
+    memberships: DataFrame, min_common: int, min_jaccard: float = 0.0, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """The pairs ``set_a`` < ``set_b`` with their ``size_a``, ``size_b`` and ``common`` members.
+    """The pairs ``set_a`` < ``set_b`` whose ``common`` members and ``jaccard`` index are enough.
 
     ``memberships`` is a stored table of distinct, non-null (``set_id``, ``member``) rows.
     """
     widths = memberships.groupBy("member").agg(F.count("*").alias("width"))
     wide_members = Lookup.of(widths.where(F.col("width") > tile_size), ["member"])
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
+    sizes = Lookup.of(memberships.groupBy("set_id").agg(F.count("*").alias("size")), ["set_id"])
 
     if wide_members.count == 0:
         counted = _count(_narrow_pairs(memberships)).where(F.col("common") >= min_common)
-        return _describe_both_sets(counted, sizes).select(*_PAIR, "common")
-
-    wide = wide_members.join(memberships)
-    deferred = materialize(_widest_per_set(wide, min_common - 1))
-    paired = materialize(wide.join(deferred, ["set_id", "member"], "left_anti"))
-    narrow = wide_members.join(memberships, "left_anti")
-    proposed = _count(_narrow_pairs(narrow).unionByName(_tiled_pairs(paired, tile_size)))
-
-    deferred_lists = deferred.groupBy("set_id").agg(F.collect_list("member").alias("deferred"))
-    sets = sizes.join(deferred_lists, "set_id", "left").withColumn(
-        "deferred", F.coalesce("deferred", F.array())
-    )
-    return _add_deferred_members(_describe_both_sets(proposed, sets), paired, min_common)
+        counted = _describe_both_sets(counted, sizes)
+    else:
+        wide = sizes.join(wide_members.join(memberships), costly=True)
+        needed = F.greatest(F.lit(min_common), F.floor(min_jaccard * F.col("size")))
+        deferred = materialize(_widest_per_set(wide, needed - 1))
+        paired = materialize(wide.join(deferred, ["set_id", "member"], "left_anti"))
+        narrow = wide_members.join(memberships, "left_anti")
+        proposed = _count(_narrow_pairs(narrow).unionByName(_tiled_pairs(paired, tile_size)))
+        proposed = _describe_both_sets(proposed, _with_deferred_lists(sizes, deferred))
+        counted = _add_deferred_members(proposed, paired, min_common)
+
+    jaccard = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
+    pairs = counted.select("set_a", "set_b", "common", jaccard.alias("jaccard"))
+    return pairs.where(F.col("jaccard") >= min_jaccard)
 
 
 def ordered_pairs(rows: DataFrame, items: str, *carried: str | Column) -> DataFrame:
@@ -66,11 +71,18 @@ def _narrow_pairs(narrow: DataFrame) -> DataFrame:
     return ordered_pairs(lists, "sets")
 
 
-def _widest_per_set(wide: DataFrame, count: int) -> DataFrame:
-    # Spark applies a rank limit before the shuffle too, so a huge set sends only a few rows.
+def _widest_per_set(wide: DataFrame, count: Column) -> DataFrame:
+    # Spark applies a constant rank limit before the shuffle too, so a huge set sends few rows.
     widest_first = Window.partitionBy("set_id").orderBy(F.desc("width"), "member")
     ranked = wide.withColumn("rank", F.row_number().over(widest_first))
-    return ranked.where(F.col("rank") <= count).select("set_id", "member")
+    chosen = (F.col("rank") <= _MAX_DEFERRED) & (F.col("rank") <= count)
+    return ranked.where(chosen).select("set_id", "member")
+
+
+def _with_deferred_lists(sizes: Lookup, deferred: DataFrame) -> Lookup:
+    lists = deferred.groupBy("set_id").agg(F.collect_list("member").alias("deferred"))
+    sets = sizes.rows.join(lists, "set_id", "left")
+    return Lookup.of(sets.withColumn("deferred", F.coalesce("deferred", F.array())), ["set_id"])
 
 
 def _tiled_pairs(wide: DataFrame, tile_size: int) -> DataFrame:
@@ -101,12 +113,11 @@ def _tiled_pairs(wide: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _describe_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _describe_both_sets(pairs: DataFrame, sets: Lookup) -> DataFrame:
     """Add every column of ``sets`` twice, with the suffixes ``_a`` and ``_b``."""
-    lookup = Lookup.of(sets, ["set_id"])
     for side in ("a", "b"):
-        names = {column: f"{column}_{side}" for column in sets.columns} | {"set_id": f"set_{side}"}
-        pairs = lookup.renamed(**names).join(pairs, costly=True)
+        names = {column: f"{column.removesuffix('_id')}_{side}" for column in sets.rows.columns}
+        pairs = sets.renamed(**names).join(pairs, costly=True)
     return pairs
 
 

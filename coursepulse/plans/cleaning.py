@@ -9,18 +9,25 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coursepulse.functions.averages import is_faulty, read_average, to_number, with_decimal_point
-from coursepulse.functions.predicates import any_of
+from coursepulse.functions.predicates import any_of, known
 from coursepulse.operators.joins import Lookup
 from coursepulse.operators.sampling import preview, sample_table
 from coursepulse.quality.averages import comma_in
 from coursepulse.reports.activity import overall_average_activity
-from coursepulse.schemas import AVERAGES, DETAIL_AVERAGES, TOTAL_AVERAGE
-from coursepulse.sources.scratch import ScratchTable
+from coursepulse.schemas import (
+    AVERAGES,
+    COUNTERS,
+    DETAIL_AVERAGES,
+    ENROLMENT_KEY,
+    LOG_KEY,
+    TOTAL_AVERAGE,
+)
+from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store
 from coursepulse.sources.tables import LOGS
 
@@ -80,6 +87,20 @@ def faulty_rows(rows: DataFrame, columns: Sequence[str] = AVERAGES) -> DataFrame
     return rows.where(_has_fault(texts)).withColumn("faulty_columns", F.array_compact(names))
 
 
+def rebuild_running_averages(logs: DataFrame) -> DataFrame:
+    """One row per complete key, with its counters and with averages worked out afresh from them.
+
+    For when the delivered averages are junk or out of date, as they are after a correction. A week
+    takes the largest value of each counter, and absent weeks and nulls stay out of the means.
+    """
+    by_key = logs.where(known(*LOG_KEY)).groupBy(*LOG_KEY)
+    weekly = by_key.agg(*(F.max(counter).alias(counter) for counter in COUNTERS))
+    so_far = Window.partitionBy(*ENROLMENT_KEY).orderBy("num_week")
+    return weekly.withColumns(
+        {average: F.avg(counter).over(so_far) for counter, average in zip(COUNTERS, AVERAGES)}
+    )
+
+
 def repair_decimal_commas(store: Store, logs: DataFrame | None = None) -> DataFrame:
     """Publish the log with dots for decimal commas, log ten of its rows, and return it.
 
@@ -118,6 +139,7 @@ def add_cleaned_logs(commit: Commit, logs: DataFrame, strict: bool = False) -> N
     commit.replace(TYPED_LOGS, typed_rows(logs))
 
 
+@scratch_scope()
 def clean_batches(store: Store, updates: DataFrame) -> DataFrame:
     """Store each delivered batch typed and whole, or refuse it for any fault; return the ledger.
 
@@ -127,10 +149,10 @@ def clean_batches(store: Store, updates: DataFrame) -> DataFrame:
         if BATCH_LEDGER in commit.tables:
             done = Lookup.of(_committed(commit.read(BATCH_LEDGER)), ["batch_id"])
             updates = done.join(updates, "left_anti")
-        with ScratchTable(batch_verdicts(updates)) as verdicts:
-            accepted = Lookup(_committed(verdicts), ["batch_id"]).join(updates, "left_semi")
-            commit.append(TYPED_UPDATES, retype_strictly(accepted))
-            commit.upsert(BATCH_LEDGER, verdicts, ["batch_id"])
+        verdicts = materialize(batch_verdicts(updates))
+        accepted = Lookup(_committed(verdicts), ["batch_id"]).join(updates, "left_semi")
+        commit.append(TYPED_UPDATES, retype_strictly(accepted))
+        commit.upsert(BATCH_LEDGER, verdicts, ["batch_id"])
         return commit.read(BATCH_LEDGER)
 
 

@@ -15,7 +15,7 @@ from coursepulse.quality.constraints import key_violations
 from coursepulse.quality.inventory import row_count
 from coursepulse.sources.catalog import Database
 from coursepulse.sources.exports import land_records, read_export_lines, with_file_id, with_serials
-from coursepulse.sources.scratch import ScratchTable
+from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store, Version
 from coursepulse.sources.tables import DEPARTMENTS, LOGS
 
@@ -61,49 +61,51 @@ def bootstrap_database(
     return load_audit(commit)
 
 
+@scratch_scope()
 def load_valid_log_records(store: Store, lines: DataFrame) -> DataFrame:
     """The lenient load: store every valid record, and set aside and return the invalid ones.
 
     ``lines`` has the columns of ``schemas.EXPORT_LINE_SCHEMA``. Both tables are replaced.
     """
-    checked = check_records(without_headers(lines), schemas.RAW_LOG_SCHEMA)
-    with ScratchTable(checked) as records, store.commit() as commit:
+    records = materialize(check_records(without_headers(lines), schemas.RAW_LOG_SCHEMA))
+    with store.commit() as commit:
         commit.replace(LOGS, records.where(is_valid()).select(*schemas.LOG_COLUMNS))
         invalid = records.where(~is_valid()).select(*lines.columns, "reason", "column_name")
         return commit.replace(INVALID_RECORDS, invalid)
 
 
+@scratch_scope()
 def add_log_files(commit: Commit, lines: DataFrame) -> None:
     """Check whole log files, given as ``read_export_lines``, and append the valid ones."""
     lines = with_serials(lines)
     if LOG_LEDGER in commit.tables:
         lines = Lookup.of(_loaded(commit.read(LOG_LEDGER)), ["file"]).join(lines, "left_anti")
-    with land_records(lines, schemas.RAW_LOG_SCHEMA) as records:
-        with ScratchTable(_with_status(_file_totals(records), "invalid_count")) as ledger:
-            accepted = Lookup(_loaded(ledger), ["file"]).join(without_headers(records), "left_semi")
-            commit.append(LOGS, accepted.select(*schemas.LOG_COLUMNS))
-            commit.upsert(LOG_LEDGER, ledger, ["file"])
-            _warn_of_refusals(ledger, LOG_LEDGER)
+    records = land_records(lines, schemas.RAW_LOG_SCHEMA)
+    ledger = materialize(_with_status(_file_totals(records), "invalid_count"))
+    accepted = Lookup(_loaded(ledger), ["file"]).join(without_headers(records), "left_semi")
+    commit.append(LOGS, accepted.select(*schemas.LOG_COLUMNS))
+    commit.upsert(LOG_LEDGER, ledger, ["file"])
+    _warn_of_refusals(ledger, LOG_LEDGER)
 
 
+@scratch_scope()
 def add_department_files(commit: Commit, lines: DataFrame) -> None:
     """Check editions of the lookup, given as ``read_export_lines``, and store the newest sound one.
 
     Besides valid records, an edition needs ids that are unique and not null. If no edition is
     sound, a lookup that is already stored stays.
     """
-    with land_records(with_serials(lines), schemas.DEPARTMENT_SCHEMA) as records:
-        valid = without_headers(records).where(is_valid())
-        bad_keys = key_violations(valid, ["id"], within=["file"]).groupBy("file").count()
-        totals = _file_totals(records).join(bad_keys, "file", "left")
-        totals = totals.withColumn("bad_key_count", F.zeroifnull("count")).drop("count")
-        ledger = commit.replace(
-            DEPARTMENT_LEDGER, _with_status(totals, "invalid_count", "bad_key_count")
-        )
-        _warn_of_refusals(ledger, DEPARTMENT_LEDGER)
-        sound = ledger.where(F.col("status") == LOADED)
-        if DEPARTMENTS in commit.tables and sound.isEmpty():
-            return
+    records = land_records(with_serials(lines), schemas.DEPARTMENT_SCHEMA)
+    valid = without_headers(records).where(is_valid())
+    bad_keys = key_violations(valid, ["id"], within=["file"]).groupBy("file").count()
+    totals = _file_totals(records).join(bad_keys, "file", "left")
+    totals = totals.withColumn("bad_key_count", F.zeroifnull("count")).drop("count")
+    ledger = _with_status(totals, "invalid_count", "bad_key_count")
+    ledger = commit.replace(DEPARTMENT_LEDGER, ledger)
+    _warn_of_refusals(ledger, DEPARTMENT_LEDGER)
+
+    sound = ledger.where(F.col("status") == LOADED)
+    if DEPARTMENTS not in commit.tables or not sound.isEmpty():
         newest = sound.orderBy(F.desc_nulls_last("file_id"), F.desc("file")).limit(1)
         edition = valid.join(newest, "file", "left_semi")
         commit.replace(DEPARTMENTS, edition.select(*schemas.DEPARTMENT_SCHEMA.names))

@@ -67,6 +67,11 @@ def to_real_blank_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.typed_rows(read_logs(spark, data_dir), DETAIL_AVERAGES)
 
 
+def rebuild_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrolment's weekly counters, with all five averages recomputed from them."""
+    return cleaning.rebuild_running_averages(read_facts(spark, data_dir))
+
+
 def repair_decimal_commas(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from coursepulse.reports.grades import grade_distribution
 from coursepulse.reports.joint_teaching import shared_courses
 from coursepulse.schemas import TOTAL_AVERAGE
 from coursepulse.sources.exports import read_export_lines
-from coursepulse.sources.scratch import ScratchTable
+from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Store, Version
 from coursepulse.sources.tables import DEPARTMENTS, LOGS
 
@@ -29,16 +29,16 @@ HEADLINE = "headline"
 DEPARTMENT_REPORT = "department_report"
 
 
+@scratch_scope()
 def semester_report_pack(store: Store, logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Save the semester's reports from a raw or cleaned log, and return the headline answers.
 
     All reports are replaced together. Those that ignore repeated rows share one digest of the log,
     which has about a row per enrolment.
     """
-    peaks = logs.groupBy("depart", "courseid", "userid", "namer_level").agg(
-        F.max("s_all").alias("s_all")
-    )
-    with ScratchTable(peaks) as digest, store.commit() as commit:
+    grouped = logs.groupBy("depart", "courseid", "userid", "namer_level")
+    digest = materialize(grouped.agg(F.max("s_all").alias("s_all")))
+    with store.commit() as commit:
         commit.replace("courses_per_department", courses_per_department(digest, departments))
         commit.replace("shared_courses", shared_courses(digest, departments))
         commit.replace("grade_distribution", grade_distribution(digest))

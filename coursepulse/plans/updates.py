@@ -1,18 +1,18 @@
 """Applying late and corrected log rows.
 
-An update is a whole new version of the row for its course, student and week. Of all versions of a
-key, the one with the latest ``changed_at`` wins (null is oldest), then the highest ``update_id``.
-The winners are stored, so neither the order nor the grouping of deliveries affects the outcome.
+The winning version of each key (see ``operators.versions``) is stored with the result, so neither
+the order nor the grouping of deliveries affects the outcome.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.aggregates import total
 from coursepulse.functions.predicates import known
 from coursepulse.operators.joins import Lookup
+from coursepulse.operators.versions import VERSION, winning_updates
 from coursepulse.schemas import LOG_COLUMNS, LOG_KEY
-from coursepulse.sources.scratch import ScratchTable
+from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store
 from coursepulse.sources.tables import LOGS
 
@@ -21,24 +21,11 @@ UNKEYED_UPDATES = "unkeyed_updates"
 WEEKLY_ACTIVITY = "weekly_activity"
 REPORTED_VERSIONS = "weekly_activity_versions"
 
-VERSION = ("changed_at", "update_id")
-
 _REPORT_KEY = ("depart", "num_week")
 _REPORT_SUMS = ("log_rows", "counted_rows", "total_events")
 
 
-def newest_version(updates: DataFrame) -> Column:
-    """Aggregate for a group of one key: the winning update's other columns, as a struct."""
-    others = [column for column in updates.columns if column not in (*LOG_KEY, *VERSION)]
-    return F.max(F.struct(*VERSION, *others))
-
-
-def winning_updates(updates: DataFrame) -> DataFrame:
-    """The winner for every complete key. Losers are dropped before the shuffle too."""
-    by_key = updates.where(known(*LOG_KEY)).groupBy(*LOG_KEY)
-    return by_key.agg(newest_version(updates).alias("winner")).select(*LOG_KEY, "winner.*")
-
-
+@scratch_scope()
 def merge_log_updates(store: Store, updates: DataFrame, logs: DataFrame | None = None) -> DataFrame:
     """Upsert the updates into the store's raw log table, and return that table.
 
@@ -50,15 +37,16 @@ def merge_log_updates(store: Store, updates: DataFrame, logs: DataFrame | None =
         current = commit.read(LOGS) if stored or logs is None else logs
         commit.upsert(UNKEYED_UPDATES, updates.where(~known(*LOG_KEY)).distinct(), ["update_id"])
         versions = updates.select(*VERSION, *LOG_COLUMNS)
-        with ScratchTable(_new_winners(commit, MERGED_VERSIONS, versions)) as winners:
-            changed = Lookup(winners.select(*LOG_KEY), LOG_KEY)
-            if changed.count or not stored:
-                kept = changed.join(current, "left_anti")
-                commit.replace(LOGS, kept.unionByName(winners.select(*LOG_COLUMNS)))
-                commit.upsert(MERGED_VERSIONS, winners.select(*LOG_KEY, *VERSION), LOG_KEY)
+        winners = materialize(_new_winners(commit, MERGED_VERSIONS, versions))
+        changed = Lookup(winners.select(*LOG_KEY), LOG_KEY)
+        if changed.count or not stored:
+            kept = changed.join(current, "left_anti")
+            commit.replace(LOGS, kept.unionByName(winners.select(*LOG_COLUMNS)))
+            commit.upsert(MERGED_VERSIONS, winners.select(*LOG_KEY, *VERSION), LOG_KEY)
         return commit.read(LOGS)
 
 
+@scratch_scope()
 def refresh_weekly_activity(store: Store, logs: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring the stored report of rows and events per department and week up to date.
 
@@ -70,17 +58,17 @@ def refresh_weekly_activity(store: Store, logs: DataFrame, updates: DataFrame) -
 
     with store.commit() as commit:
         versions = updates.select(*VERSION, *LOG_KEY, "depart", "s_all")
-        with ScratchTable(_new_winners(commit, REPORTED_VERSIONS, versions)) as winners:
-            sums = (
-                commit.read(WEEKLY_ACTIVITY)
-                .drop("avg_s_all")
-                .unionByName(_weekly_sums(winners))
-                .unionByName(_weekly_sums(_displaced_rows(commit, logs, winners), sign=-1))
-                .groupBy(*_REPORT_KEY)
-                .agg(*(F.sum(column).alias(column) for column in _REPORT_SUMS))
-            )
-            report = commit.replace(WEEKLY_ACTIVITY, _with_mean(sums.where(F.col("log_rows") > 0)))
-            commit.upsert(REPORTED_VERSIONS, winners, LOG_KEY)
+        winners = materialize(_new_winners(commit, REPORTED_VERSIONS, versions))
+        sums = (
+            commit.read(WEEKLY_ACTIVITY)
+            .drop("avg_s_all")
+            .unionByName(_weekly_sums(winners))
+            .unionByName(_weekly_sums(_displaced_rows(commit, logs, winners), sign=-1))
+            .groupBy(*_REPORT_KEY)
+            .agg(*(F.sum(column).alias(column) for column in _REPORT_SUMS))
+        )
+        report = commit.replace(WEEKLY_ACTIVITY, _with_mean(sums.where(F.col("log_rows") > 0)))
+        commit.upsert(REPORTED_VERSIONS, winners, LOG_KEY)
         return report.drop("counted_rows")
 
 

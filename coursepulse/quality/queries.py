@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.quality import averages, consistency, constraints, inventory
+from coursepulse.quality import averages, consistency, constraints, deliveries, inventory
 from coursepulse.schemas import DETAIL_AVERAGES, RAW_LOG_SCHEMA, TOTAL_AVERAGE
 from coursepulse.sources.catalog import Database
 from coursepulse.sources.tables import (
@@ -13,6 +13,7 @@ from coursepulse.sources.tables import (
     read_facts,
     read_log_lines,
     read_logs,
+    read_updates,
     table_path,
 )
 
@@ -89,3 +90,9 @@ def missing_log_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whose rows contradict each other about who they are."""
     return consistency.student_attribute_conflicts(read_facts(spark, data_dir))
+
+
+def update_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging each batch of updates would do to the log."""
+    logs, updates = read_logs(spark, data_dir), read_updates(spark, data_dir)
+    return deliveries.update_outcome_audit(logs, updates)

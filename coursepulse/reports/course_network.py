@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.operators.components import both_directions, connected_components
-from coursepulse.operators.linear_system import solve
+from coursepulse.operators.linear_system import SparseMatrix, solve
 from coursepulse.operators.overlap import overlapping_sets
 from coursepulse.reports.enrolments import enrolments
 from coursepulse.schemas import ENROLMENT_KEY
@@ -26,7 +26,7 @@ def course_families(
     Families approximate study programmes. ``family_id`` is the smallest course id in the family.
     """
     class_lists = _class_lists(logs)
-    strong = _course_pairs(class_lists, min_students).where(F.col("jaccard") >= min_jaccard)
+    strong = _course_pairs(class_lists, min_students, min_jaccard)
     components = connected_components(_as_links(strong))
     courses = class_lists.select(F.col("set_id").alias("node")).distinct()
     return courses.join(components, "node", "left").select(
@@ -49,18 +49,21 @@ def course_centrality(
     the (equal) constants, every score is right to within that share, and to within twice that
     after scaling the scores to sum to 1.
     """
-    links = materialize(both_directions(_as_links(course_overlap(logs, min_students))))
-    courses = materialize(
-        links.groupBy(F.col("source").alias("node")).agg(
-            F.count("*").alias("degree"),
-            F.sum("weight").alias("diagonal"),
+    links = materialize(_as_links(course_overlap(logs, min_students)))
+    edges = both_directions(links)
+    equations = materialize(
+        edges.groupBy(F.col("source").alias("node")).agg(
+            F.count("*").alias("link_count"),
+            (F.sum("weight") / damping).alias("diagonal"),
             F.lit(1.0).alias("constant"),
+            F.lit(relative_error).alias("tolerance"),
         )
     )
-    solution = solve(courses, links.withColumn("weight", damping * F.col("weight")), relative_error)
-    scores = courses.join(solution, "node").select(
+    with SparseMatrix(edges) as network:
+        solution = solve(equations, network.times)
+    scores = equations.join(solution, "node").select(
         F.col("node").alias("courseid"),
-        F.col("degree").alias("link_count"),
+        "link_count",
         (F.col("x") * F.col("diagonal")).alias("score"),
     )
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
@@ -70,14 +73,9 @@ def _class_lists(logs: DataFrame) -> DataFrame:
     return materialize(enrolments(logs).select(*ENROLMENT_KEY).toDF("set_id", "member"))
 
 
-def _course_pairs(class_lists: DataFrame, min_students: int) -> DataFrame:
-    in_either = F.col("size_a") + F.col("size_b") - F.col("common")
-    return overlapping_sets(class_lists, min_students).select(
-        F.col("set_a").alias("course_a"),
-        F.col("set_b").alias("course_b"),
-        F.col("common").alias("common_students"),
-        (F.col("common") / in_either).alias("jaccard"),
-    )
+def _course_pairs(class_lists: DataFrame, min_students: int, min_jaccard: float = 0.0) -> DataFrame:
+    pairs = overlapping_sets(class_lists, min_students, min_jaccard)
+    return pairs.toDF("course_a", "course_b", "common_students", "jaccard")
 
 
 def _as_links(pairs: DataFrame) -> DataFrame:

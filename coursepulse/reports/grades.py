@@ -1,22 +1,25 @@
 """Grades by student and course, and how they go with activity."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.aggregates import (
     REPORTED_COUNTERS,
+    activity_means,
     mean_parts,
-    pooled_activity_means,
     pooled_mean,
     total,
 )
 from coursepulse.functions.codes import FAILING_GRADE, GRADES, TOP_GRADE, grade_number, is_graded
 from coursepulse.functions.predicates import is_active, known
+from coursepulse.functions.weeks import week_set
 from coursepulse.operators.columns import measure_columns
 from coursepulse.operators.histograms import histogram, quantiles
+from coursepulse.operators.joins import Lookup
 from coursepulse.operators.ordering import with_previous
 from coursepulse.reports.enrolments import enrolments
 from coursepulse.schemas import COUNTERS, ENROLMENT_KEY, LOG_KEY
+from coursepulse.sources.scratch import materialize
 
 
 def grade_distribution(logs: DataFrame) -> DataFrame:
@@ -72,26 +75,37 @@ def course_scorecard(logs: DataFrame) -> DataFrame:
 
 
 def activity_by_grade(logs: DataFrame) -> DataFrame:
-    """Per enrolment grade and week: the enrolments, their active share, and mean activity."""
-    weekly = (
-        logs.where(known(*ENROLMENT_KEY))
-        .groupBy(*LOG_KEY)
-        .agg(
-            F.max(grade_number()).alias("grade"),
-            F.bool_or(is_active()).alias("active"),
-            *mean_parts(*REPORTED_COUNTERS),
-        )
+    """Per enrolment grade and week: the enrolments, their active share, and mean activity.
+
+    Nearly all log rows carry their enrolment's grade already. Only the enrolments whose rows
+    disagree are joined back to the log.
+    """
+    graded = materialize(
+        enrolments(
+            logs,
+            F.min(F.zeroifnull(grade_number())).alias("lowest_grade"),
+            week_set().alias("weeks"),
+            week_set(is_active()).alias("active_weeks"),
+        ).where(known("grade"))
     )
-    return (
-        weekly.withColumn("grade", F.max("grade").over(Window.partitionBy(*ENROLMENT_KEY)))
-        .where(known("grade", "num_week"))
-        .groupBy("grade", "num_week")
+    was_active = F.array_contains("active_weeks", F.col("week"))
+    counts = (
+        graded.withColumn("week", F.explode("weeks"))
+        .groupBy("grade", F.col("week").cast("int").alias("num_week"))
         .agg(
             F.count("*").alias("enrolment_count"),
-            (F.count_if("active") / F.count("*")).alias("active_share"),
-            *pooled_activity_means(),
+            (F.count_if(was_active) / F.count("*")).alias("active_share"),
         )
     )
+    disagreeing = graded.where("lowest_grade < grade").select(*ENROLMENT_KEY, "grade")
+    counters = logs.where(known(*LOG_KEY)).select(*LOG_KEY, "namer_level", *REPORTED_COUNTERS)
+    means = (
+        Lookup(disagreeing, ENROLMENT_KEY)
+        .join(counters, "left")
+        .groupBy(F.coalesce("grade", grade_number()).alias("grade"), "num_week")
+        .agg(*activity_means())
+    )
+    return counts.join(means, ["grade", "num_week"])
 
 
 def activity_grade_correlation(logs: DataFrame) -> DataFrame:

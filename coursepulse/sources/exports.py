@@ -5,9 +5,6 @@ number in its name (``logs_1017.csv``), or comes from a parent folder named ``fi
 higher number means a newer export.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +12,7 @@ from pyspark.sql.types import StructType
 from coursepulse.operators.ordering import number_across_slices
 from coursepulse.operators.records import check_records
 from coursepulse.sources.files import literal_path
-from coursepulse.sources.scratch import ScratchTable
+from coursepulse.sources.scratch import materialize
 
 _NUMBER_IN_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
 _NUMBER_IN_NAME = r"([0-9]+)[^0-9/.]*(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
@@ -40,16 +37,15 @@ def with_serials(lines: DataFrame) -> DataFrame:
     return lines.withColumn("serial", F.monotonically_increasing_id())
 
 
-@contextmanager
-def land_records(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
-    """Check every line of ``with_serials`` once, and keep the outcome for the length of the block.
+def land_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Check every line of ``with_serials`` once, and keep the outcome in a scratch table.
 
-    Yields ``file``, ``line_no`` and the columns of ``check_records``, headers included. Whatever is
-    loaded from them is exactly what was checked, even if the files change meanwhile.
+    Returns ``file``, ``line_no`` and the columns of ``check_records``, headers included. Whatever
+    is loaded from them is exactly what was checked, even if the files change meanwhile.
     """
-    with ScratchTable(check_records(lines, schema)) as checked:
-        numbered = number_across_slices(checked, "file", "split", "serial")
-        yield numbered.withColumnRenamed("position", "line_no").drop("group_size")
+    checked = materialize(check_records(lines, schema))
+    numbered = number_across_slices(checked, "file", "split", "serial")
+    return numbered.withColumnRenamed("position", "line_no").drop("group_size")
 
 
 def with_file_id(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from coursepulse.sources.files import OwnFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -31,30 +36,41 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 class ScratchTable:
-    """Rows computed once and written as Parquet, which lasts until the application ends.
+    """Rows computed once and written as Parquet.
 
     This cuts the lineage, fixes values that would differ on recomputation, and gives the planner
-    the true size of the rows.
+    the true size of the rows. The files last until the enclosing ``scratch_scope`` ends, or else
+    until the application does.
     """
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._folder = new_folder(spark, "scratch")
-        rows.write.parquet(str(self._folder))
-        self._folder.remove_at_exit()
+        if (scope := _scope.get()) is not None:
+            scope.callback(self.discard)
+        try:
+            rows.write.parquet(str(self._folder))
+        finally:
+            self._folder.remove_at_exit()
         self.rows = spark.read.schema(rows.schema).parquet(literal_path(self._folder))
 
     def discard(self) -> None:
         """Free the space early. Nothing may read the rows afterwards."""
         self._folder.remove()
 
-    def __enter__(self) -> DataFrame:
-        return self.rows
-
-    def __exit__(self, *error) -> None:
-        self.discard()
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, read from a ``ScratchTable``."""
     return ScratchTable(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made in this block or decorated function when it ends.
+
+    For work that leaves its results in a store, so that a long-running application does not pile
+    up intermediate data.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -12,6 +12,7 @@ Earlier versions are never deleted here. A store takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ from coursepulse.sources.scratch import new_folder
 MAX_CHANGE_SETS = 12
 
 _WITHDRAWN = "_withdrawn"
+_PART = re.compile(r".+/part-[0-9a-f]{32}")
 
 
 class Version:
@@ -123,7 +125,7 @@ class Commit(Version):
             table["changes"] = [self._write(name, self._latest_changes(table))]
 
     def new_part(self, name: str) -> str:
-        """An unused folder for the named table or model, relative to the root."""
+        """An unused folder, relative to the root. Keep it in a note if it is not for a table."""
         return f"{name}/part-{uuid.uuid4().hex}"
 
     def _write(self, name: str, rows: DataFrame) -> str:
@@ -174,6 +176,19 @@ class Store:
         with self.commit() as commit:
             return commit.replace(name, rows)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed runs.
+
+        They can be removed once no job is writing to the store or reading an earlier version.
+        """
+        current, root = self.current(), SharedPath(self.spark, self.root)
+        in_use = set(current.notes.values())
+        for table in current.tables.values():
+            in_use.update(table["parts"], table.get("changes", []))
+        parts = (f"{name}/{part}" for name in root.names() for part in (root / name).names())
+        unused = (part for part in parts if _PART.fullmatch(part) and part not in in_use)
+        return sorted(f"{self.root}/{part}" for part in unused)
+
     def _file(self, number: int) -> SharedPath:
         return self._versions / f"{number:08d}.json"
 

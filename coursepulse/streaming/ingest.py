@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from coursepulse.functions.predicates import known
+from coursepulse.operators.versions import VERSION, winning_updates
 from coursepulse.plans.cleaning import faulty_rows, typed_rows
 from coursepulse.plans.loading import LOADED, LOG_LEDGER, add_log_files
-from coursepulse.plans.updates import VERSION, newest_version
 from coursepulse.schemas import LOG_COLUMNS, LOG_KEY, schema_of
-from coursepulse.sources.scratch import ScratchTable
+from coursepulse.sources.scratch import materialize
 from coursepulse.sources.store import Commit, Store
 from coursepulse.streaming.repeats import drop_repeats
 from coursepulse.streaming.runner import start
@@ -47,9 +46,9 @@ def clean_arriving_updates(
     """Append each update once: typed to ``CLEAN_UPDATES``, or unchanged to ``FAULTY_UPDATES``."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        with ScratchTable(batch) as rows:
-            commit.append(CLEAN_UPDATES, typed_rows(rows))
-            commit.append(FAULTY_UPDATES, faulty_rows(rows))
+        rows = materialize(batch)
+        commit.append(CLEAN_UPDATES, typed_rows(rows))
+        commit.append(FAULTY_UPDATES, faulty_rows(rows))
 
     distinct = drop_repeats(updates.select("update_id", *LOG_COLUMNS), "update_id")
     return start(distinct, "append", store, CLEAN_UPDATES, write, interval)
@@ -59,14 +58,9 @@ def keep_latest_log_rows(
     updates: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the winning update of every complete key, with the key's number of versions."""
-    keyed = updates.where(known(*LOG_KEY)).select(*VERSION, *LOG_COLUMNS)
-    latest = (
-        drop_repeats(keyed, "update_id")
-        .groupBy(*LOG_KEY)
-        .agg(newest_version(keyed).alias("winner"), F.count("*").alias("version_count"))
-        .select(*LOG_KEY, "winner.*", "version_count")
-        .select("update_id", *LOG_COLUMNS, "version_count")
-    )
+    distinct = drop_repeats(updates.select(*VERSION, *LOG_COLUMNS), "update_id")
+    winners = winning_updates(distinct, F.count("*").alias("version_count"))
+    latest = winners.select("update_id", *LOG_COLUMNS, "version_count")
 
     def write(commit: Commit, changed: DataFrame) -> None:
         commit.upsert(LATEST_LOG_ROWS, changed, LOG_KEY)

@@ -16,7 +16,6 @@ from coursepulse.reports.engagement import MIN_IDLE_WEEKS
 from coursepulse.reports.funding import label_funding_weeks
 from coursepulse.reports.joint_teaching import describe_shared_courses
 from coursepulse.schemas import ENROLMENT_KEY, LOG_KEY
-from coursepulse.sources.scratch import ScratchTable
 from coursepulse.sources.store import Commit, Store
 from coursepulse.streaming.repeats import first_sightings
 from coursepulse.streaming.runner import start
@@ -106,10 +105,8 @@ def keep_shared_courses(
         .select("courseid", F.explode("ids").alias("depart"))
     )
 
-    def write(commit: Commit, batch: DataFrame) -> None:
-        with ScratchTable(batch) as changed:
-            described = describe_shared_courses(changed, departments)
-            commit.upsert(SHARED_COURSES, described, ["courseid"])
+    def write(commit: Commit, changed: DataFrame) -> None:
+        commit.upsert(SHARED_COURSES, describe_shared_courses(changed, departments), ["courseid"])
 
     return start(taught, "update", store, SHARED_COURSES, write, interval)
 

@@ -6,9 +6,6 @@ Plain ``dropDuplicates`` sends all copies of a key to one task. These two forms
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of tasks over which the copies of one key are spread at most.
-LANES = 256
-
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the micro-batch in which it first occurs. Needs update mode.
@@ -25,8 +22,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key``.
 
-    For wide rows: only keys are kept as state. Copies are first thinned out to one per lane, and
-    only those meet.
+    For wide rows: only keys are kept as state. Copies are first thinned out to one for each
+    partition of the input, and only those meet.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % LANES)
-    return in_lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    located = stream.withColumn("_origin", F.spark_partition_id())
+    return located.dropDuplicates([key, "_origin"]).drop("_origin").dropDuplicates([key])

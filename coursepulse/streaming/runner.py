@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from coursepulse.sources.exports import locate_lines
 from coursepulse.sources.files import literal_path
+from coursepulse.sources.scratch import scratch_scope
 from coursepulse.sources.store import Commit, Store
 
 # How much input a micro-batch takes for each core of the cluster. A file is never divided.
@@ -66,7 +67,7 @@ def start(
             # Stateful operators advance only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit() as commit:
+        with scratch_scope(), store.commit() as commit:
             write(commit, batch)
             commit.notes[progress] = number
 

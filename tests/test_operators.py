@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coursepulse.operators import components
 from coursepulse.operators.histograms import histogram, quantiles
 from coursepulse.operators.joins import Lookup
-from coursepulse.operators.linear_system import solve
+from coursepulse.operators.linear_system import SparseMatrix, solve
 from coursepulse.operators.neighbours import nearest_neighbours
 from coursepulse.operators.ordering import number_rows, with_previous
 from coursepulse.operators.overlap import overlapping_sets
@@ -105,19 +105,23 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert len(seeds) <= 14
 
 
-def brute_force_overlaps(memberships, min_common):
+def brute_force_overlaps(memberships, min_common, min_jaccard):
     members = defaultdict(set)
     for set_id, member in memberships:
         members[set_id].add(member)
     return [
-        (a, b, len(members[a]), len(members[b]), common)
+        (a, b, common, jaccard)
         for a, b in combinations(sorted(members), 2)
         if (common := len(members[a] & members[b])) >= min_common
+        and (jaccard := common / len(members[a] | members[b])) >= min_jaccard
     ]
 
 
-@pytest.mark.parametrize(("min_common", "tile_size"), [(1, 4), (3, 1), (5, 4), (5, 100)])
-def test_overlaps_are_exact_however_many_members_are_wide(spark, min_common, tile_size):
+@pytest.mark.parametrize(
+    ("min_common", "min_jaccard", "tile_size"),
+    [(1, 0, 4), (3, 0, 1), (5, 0, 4), (5, 0, 100), (2, 0.5, 4), (1, 0.4, 1)],
+)
+def test_overlaps_are_exact_with_any_wide_members(spark, min_common, min_jaccard, tile_size):
     rng = random.Random(min_common)
     widths = [40, 40, 30, 25, 20, 20, 12, 9, 5] + [rng.randint(1, 4) for _ in range(80)]
     memberships = [
@@ -125,8 +129,9 @@ def test_overlaps_are_exact_however_many_members_are_wide(spark, min_common, til
         for member, width in enumerate(widths)
         for set_id in rng.sample(range(-5, 35), width)
     ]
-    expected = brute_force_overlaps(memberships, min_common)
-    found = overlapping_sets(frame(spark, memberships, MEMBERSHIPS), min_common, tile_size)
+    expected = brute_force_overlaps(memberships, min_common, min_jaccard)
+    table = frame(spark, memberships, MEMBERSHIPS)
+    found = overlapping_sets(table, min_common, min_jaccard, tile_size)
     assert expected and sorted_rows(found) == expected
 
 
@@ -134,7 +139,16 @@ def test_members_of_every_set_do_not_make_the_overlap_join_quadratic(spark):
     # Pairing up the sets of these four members would take 80 billion rows.
     everywhere = spark.range(200_000).select("id", F.explode(F.lit([-1, -2, -3, -4])))
     memberships = frame(spark, [(7, 1), (9, 1)], MEMBERSHIPS).union(everywhere)
-    assert rows_of(overlapping_sets(memberships, 5)) == [(7, 9, 5, 5, 5)]
+    assert rows_of(overlapping_sets(memberships, 5)) == [(7, 9, 5, 1.0)]
+
+
+def test_a_jaccard_threshold_sets_aside_more_wide_members(spark):
+    # All 5 billion pairs of sets share six members, but only one pair is similar enough.
+    own_members = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: 4 * F.col("id") + i)
+    members = F.explode(F.concat(own_members, F.sequence(F.lit(-6), F.lit(-1))))
+    twin = frame(spark, [(-1, member) for member in range(-6, 4)], MEMBERSHIPS)
+    memberships = twin.union(spark.range(100_000).select("id", members))
+    assert rows_of(overlapping_sets(memberships, 5, min_jaccard=0.8)) == [(-1, 0, 10, 1.0)]
 
 
 def test_the_solver_matches_numpy_with_a_hub_in_slices(spark):
@@ -143,14 +157,11 @@ def test_the_solver_matches_numpy_with_a_hub_in_slices(spark):
     upper[0, 1:] = 1.0
     weights = upper + upper.T
     diagonal, constant = np.abs(weights).sum(axis=1) + 2, rng.normal(size=30)
-    nodes = zip(range(30), (weights != 0).sum(axis=1), diagonal, constant)
+    columns = "node long, diagonal double, constant double, tolerance double"
+    equations = frame(spark, zip(range(30), diagonal, constant, [1e-6] * 30), columns)
     edges = [(i, j, weights[i, j]) for i, j in zip(*weights.nonzero())]
-    solution = solve(
-        frame(spark, nodes, "node long, degree long, diagonal double, constant double"),
-        frame(spark, edges, f"{LINKS}, weight double"),
-        tolerance=1e-6,
-        edges_per_slice=5,
-    )
+    with SparseMatrix(frame(spark, edges, f"{LINKS}, weight double"), edges_per_slice=5) as matrix:
+        solution = solve(equations, matrix.times)
     expected = np.linalg.solve(np.diag(diagonal) - weights, constant)
     assert [x for _, x in sorted_rows(solution)] == pytest.approx(expected, abs=1e-6)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from coursepulse.cli import named_queries
-from coursepulse.operators import linear_system
+from coursepulse.operators.linear_system import SparseMatrix
 from coursepulse.plans.cleaning import typed_rows
 from coursepulse.sources.scratch import materialize
 from coursepulse.sources.tables import read_logs
@@ -95,16 +95,12 @@ def test_each_line_is_split_once(plan, name):
     assert plan(name).count("regexp_extract_all") == 1
 
 
-def test_a_solver_step_does_not_shuffle_the_edges(spark, as_if_huge, explain):
-    nodes = materialize(
-        spark.range(9).selectExpr("id node", "2L slices", "3D diagonal", "1D residual")
-    )
-    edges = materialize(spark.range(9).selectExpr("id source", "8 - id target", "1D weight"))
-    sliced = linear_system._slice_edges(edges, nodes).persist()
-    try:
-        sliced.count()
-        step = explain(linear_system._with_pull(nodes, sliced))
-    finally:
-        sliced.unpersist()
+@pytest.mark.parametrize("edges_per_slice", [2, 100])
+def test_a_matrix_product_does_not_shuffle_the_edges(spark, as_if_huge, explain, edges_per_slice):
+    vector = materialize(spark.range(3).selectExpr("id node", "1D value"))
+    edges = materialize(spark.range(9).selectExpr("id % 3 source", "id target", "1D weight"))
+    with SparseMatrix(edges, edges_per_slice) as matrix:
+        assert matrix.times(vector).count() == 9
+        step = explain(matrix.times(vector))
     join_down_to_edges = re.search(r"Join \[source.*?InMemoryTableScan", step, re.DOTALL).group()
     assert shuffles(join_down_to_edges) == 0

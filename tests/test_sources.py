@@ -3,17 +3,19 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from coursepulse.operators.sampling import sample_table
 from coursepulse.plans.tables import csv_roundtrip, rewrite_table
 from coursepulse.quality.inventory import table_inventory
 from coursepulse.sources import store as store_module
 from coursepulse.sources.catalog import Database
 from coursepulse.sources.exchange import read_csv, write_csv
-from coursepulse.sources.scratch import ScratchTable, shared_folder
+from coursepulse.sources.scratch import materialize, scratch_scope, shared_folder
 from coursepulse.sources.store import Store
 from tests.building import frame
 from tests.comparing import assert_same, sorted_rows
@@ -44,6 +46,19 @@ def test_a_failed_rewrite_leaves_the_table_and_an_earlier_reader_keeps_its_versi
     assert before.count() == 3
 
 
+def test_unused_folders_are_those_of_earlier_versions_and_failed_runs(spark, store):
+    store.replace("t", spark.range(3))
+    outdated = store.current().folders("t")
+    with dies_when_publishing(), store.commit() as failed:
+        failed.replace("other", spark.range(1))
+    with store.commit() as commit:
+        commit.replace("t", spark.range(2))
+        commit.upsert("t", spark.range(5), ["id"])
+        commit.notes["model"] = commit.new_part("model")
+        spark.range(1).write.parquet(f"{store.root}/{commit.notes['model']}")
+    assert store.unused_folders() == failed.folders("other") + outdated
+
+
 def test_the_slower_of_two_overlapping_runs_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.commit() as commit:
         commit.replace("t", spark.range(1))
@@ -87,6 +102,7 @@ def test_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path):
     database = Database(spark)
     database.register("t", commit.folders("t"))
     assert store.read("t").count() == database.table("t").count() == 5
+    assert sample_table(store.read("t"), 4).count() == 4
 
 
 def test_the_inventory_lists_what_is_registered(spark):
@@ -100,13 +116,18 @@ def test_the_inventory_lists_what_is_registered(spark):
         database.create_table("some", spark.range(1))
 
 
-def test_scratch_tables_live_in_the_named_folder_and_clean_up_only_themselves(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.iterdir())
-    with ScratchTable(spark.range(3)) as rows:
-        assert all(str(shared) in file for file in rows.inputFiles())
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+def test_scratch_tables_lie_in_the_shared_folder_for_as_long_as_their_scope(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    unscoped = folder_of(materialize(spark.range(3)))
+    with scratch_scope():
+        outer = folder_of(materialize(spark.range(3)))
+        with scratch_scope():
+            inner = folder_of(materialize(spark.range(3)))
+        assert outer.exists() and not inner.exists()
+    assert unscoped.exists() and not outer.exists()
+    assert unscoped.parent == Path(urlparse(shared_folder(spark)).path)
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
