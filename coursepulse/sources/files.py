@@ -77,4 +77,4 @@ class OwnFolder(SharedPath):
 
 def literal_path(location: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+    return re.sub(r"[\\*?\[\]{,}]", r"\\\g<0>", str(location))

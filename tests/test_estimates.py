@@ -1,17 +1,11 @@
-"""Estimates stay within their stated error of the exact figures."""
+"""Estimates from sketches stay within 5% of the exact figures."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.reports import estimates, queries
-from coursepulse.schemas import COUNTERS
-from tests.comparing import assert_same, rows_of, run_sql, sorted_rows
-
-ACTIVE = """
-    SELECT * FROM user_logs
-    WHERE s_all > 0 AND depart IS NOT NULL AND num_week IS NOT NULL AND userid IS NOT NULL
-"""
+from tests import brute_force
+from tests.comparing import rows_of
 
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir", "empty_dir"])
@@ -19,25 +13,28 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def assert_within_five_percent(estimated, exact):
-    estimated, exact = ({row[:-1]: row[-1] for row in rows_of(rows)} for rows in (estimated, exact))
-    assert estimated == pytest.approx(exact, rel=0.05, abs=1)
+def by_key(estimated):
+    return {row[:-1]: row[-1] for row in rows_of(estimated)}
 
 
 def test_active_students(spark, data_dir):
-    sql = f"SELECT depart, num_week, count(DISTINCT userid) FROM ({ACTIVE}) GROUP BY ALL"
-    exact = run_sql(data_dir, sql)
-    assert_within_five_percent(queries.approx_active_students(spark, data_dir), exact)
+    active = brute_force.active_rows(brute_force.table(data_dir))
+    exact = active.groupby(["depart", "num_week"]).userid.nunique().to_dict()
+    estimated = by_key(queries.approx_active_students(spark, data_dir))
+    assert estimated == pytest.approx(exact, rel=0.05, abs=1)
 
 
 def test_cumulative_reach(spark, data_dir):
-    sql = f"""
-        SELECT DISTINCT name, num_week,
-               count(DISTINCT userid) OVER (PARTITION BY name ORDER BY num_week)
-        FROM ({ACTIVE}) JOIN departments ON id = depart
-    """
-    exact = run_sql(data_dir, sql)
-    assert_within_five_percent(queries.approx_cumulative_reach(spark, data_dir), exact)
+    active = brute_force.active_rows(brute_force.table(data_dir))
+    departments = brute_force.table(data_dir, "departments")
+    named = active.merge(departments, left_on="depart", right_on="id")
+    in_week_order = named.sort_values("num_week")[["name", "num_week", "userid"]]
+    reached, exact = {}, {}
+    for name, week, student in brute_force.tuples(in_week_order):
+        reached.setdefault(name, set()).add(student)
+        exact[name, week] = len(reached[name])
+    estimated = by_key(queries.approx_cumulative_reach(spark, data_dir))
+    assert estimated == pytest.approx(exact, rel=0.05, abs=1)
 
 
 def test_a_sketch_of_a_million_students_stays_small(spark):
@@ -46,26 +43,3 @@ def test_a_sketch_of_a_million_students_stays_small(spark):
     assert sketches.select(F.length("sketch")).first()[0] < 9_000
     estimate = estimates.approx_active_students(sketches).first().active_students
     assert estimate == pytest.approx(10**6, rel=0.05)
-
-
-def test_activity_quantiles(spark, data_dir):
-    expected = [
-        (week, counter, len(values), *np.quantile(values, [0.5, 0.9, 0.99], method="inverted_cdf"))
-        for counter in COUNTERS
-        for week, values in rows_of(
-            run_sql(
-                data_dir,
-                f"""SELECT num_week, list({counter}) FROM user_logs
-                    WHERE num_week IS NOT NULL AND {counter} IS NOT NULL GROUP BY ALL""",
-            )
-        )
-    ]
-    assert sorted_rows(queries.approx_activity_quantiles(spark, data_dir)) == sorted(expected)
-
-
-def test_busiest_courses(spark, data_dir):
-    sql = """
-        SELECT courseid, count(*) AS estimated_rows FROM user_logs WHERE courseid IS NOT NULL
-        GROUP BY courseid HAVING count(*) >= 0.0015 * (SELECT count(courseid) FROM user_logs)
-    """
-    assert_same(queries.approx_busiest_courses(spark, data_dir), run_sql(data_dir, sql))

@@ -9,10 +9,9 @@ from coursepulse.models.grade_effects import PREDICTORS, grade_regression
 from coursepulse.models.unusual_accounts import detect_unusual_accounts
 from coursepulse.reports.queries import course_centrality
 from coursepulse.sources.tables import read_logs
+from tests import brute_force
 from tests.building import log, log_frame
-from tests.comparing import rows_of, run_sql
-
-GRADE = "max(namer_level) FILTER (namer_level IN ('2', '3', '4', '5'))::INT AS grade"
+from tests.comparing import rows_of
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -20,28 +19,18 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def enrolments(data_dir, *measures):
-    sql = f"""
-        SELECT courseid, userid, {", ".join([GRADE, *measures])} FROM user_logs
-        WHERE courseid IS NOT NULL AND userid IS NOT NULL GROUP BY ALL
-    """
-    return run_sql(data_dir, sql).to_pandas()
-
-
 def weekly_profiles(data_dir):
-    sql = """
-        SELECT userid, num_week, sum(s_all)::DOUBLE AS events FROM user_logs
-        WHERE userid IS NOT NULL AND num_week IS NOT NULL AND s_all > 0 GROUP BY ALL
-    """
-    events = run_sql(data_dir, sql).to_pandas()
-    return events.pivot(index="userid", columns="num_week", values="events").fillna(0)
+    return brute_force.weekly_profiles(brute_force.table(data_dir))
 
 
 def test_grade_regression_is_ordinary_least_squares(spark, data_dir):
-    levels = (f"coalesce(ln(1 + avg({c}) FILTER ({c} >= 0)), 0) AS {c}" for c in PREDICTORS)
-    graded = enrolments(data_dir, *levels).dropna().assign(intercept=1.0)
-    terms = ["intercept", *PREDICTORS]
-    coefficients, (squares,), *_ = np.linalg.lstsq(graded[terms], graded.grade)
+    logs, counters = brute_force.table(data_dir), list(PREDICTORS)
+    logs[counters] = logs[counters].mask(logs[counters] < 0)
+    means = brute_force.enrolments(logs, **{counter: (counter, "mean") for counter in counters})
+    graded = means.dropna(subset="grade").fillna(0).astype(float)
+    terms = ["intercept", *counters]
+    design = np.log1p(graded[counters]).assign(intercept=1.0)[terms]
+    coefficients, (squares,), *_ = np.linalg.lstsq(design, graded.grade)
     r_squared = 1 - squares / len(graded) / graded.grade.var(ddof=0)
 
     assert rows_of(queries.grade_regression(spark, data_dir)) == [
@@ -67,7 +56,7 @@ def test_grade_regression_without_a_meaningful_fit(spark, case):
 
 
 def test_course_difficulty_solves_the_ridge_problem(spark, data_dir):
-    graded = enrolments(data_dir).dropna()
+    graded = brute_force.enrolments(brute_force.table(data_dir)).dropna().astype("int64")
     courses, students = (pd.get_dummies(graded[key], dtype=float) for key in ("courseid", "userid"))
     design, mean = np.hstack([courses, students]), graded.grade.mean()
     ridge = design.T @ design + 5 * np.eye(design.shape[1])
@@ -81,7 +70,7 @@ def test_course_difficulty_solves_the_ridge_problem(spark, data_dir):
 
 
 def test_course_centrality_is_weighted_pagerank(spark, data_dir):
-    enrolled = enrolments(data_dir)
+    enrolled = brute_force.enrolments(brute_force.table(data_dir))
     taken = pd.crosstab(enrolled.userid, enrolled.courseid)
     common = taken.T @ taken * (1 - np.eye(taken.shape[1]))
     linked = (common >= 5).any()
@@ -172,8 +161,7 @@ def test_scripted_and_shared_accounts_stand_out(spark, sample_dir):
 
 def test_every_account_gets_a_finite_score(spark, odd_dir):
     scores = queries.detect_unusual_accounts(spark, odd_dir).toPandas()
-    accounts = run_sql(odd_dir, "SELECT DISTINCT userid FROM user_logs WHERE userid IS NOT NULL")
-    assert sorted(scores.userid) == sorted(accounts["userid"].to_pylist())
+    assert sorted(scores.userid) == sorted(brute_force.table(odd_dir).userid.dropna().unique())
     assert np.isfinite(scores.score).all() and (scores.score >= 0).all()
 
 

@@ -9,42 +9,35 @@ from coursepulse.models import failure_risk, final_grade, forecast, queries
 from coursepulse.schemas import COUNTERS
 from coursepulse.sources.store import Store
 from coursepulse.sources.tables import read_facts
+from tests import brute_force
+from tests.brute_force import ENROLMENT
 from tests.building import log, log_frame
-from tests.comparing import assert_same, rows_of, run_sql, sorted_rows
-
-ENROLMENTS = """
-    SELECT courseid, userid, userid % 5 = 0 AS held_out,
-           max(namer_level) FILTER (namer_level IN ('2', '3', '4', '5'))::INT AS grade,
-           min(num_week) <= 17 AS is_early,
-           coalesce(avg(s_all) FILTER (num_week <= 17), 0) AS early_mean
-    FROM user_logs WHERE courseid IS NOT NULL AND userid IS NOT NULL GROUP BY courseid, userid
-"""
-WEEKS = """
-    WITH weeks AS (
-        SELECT courseid, userid, num_week, userid % 5 = 0 AS held_out, max(s_all) AS events
-        FROM user_logs
-        WHERE courseid IS NOT NULL AND userid IS NOT NULL AND num_week IS NOT NULL AND s_all >= 0
-        GROUP BY ALL
-    )
-    SELECT this.*, following.events AS next_events
-    FROM weeks this LEFT JOIN weeks AS following
-      ON (following.courseid, following.userid) = (this.courseid, this.userid)
-     AND following.num_week = this.num_week::BIGINT + 1
-"""
+from tests.comparing import rows_of, sorted_rows
+
+
+def known_grades(logs):
+    graded = brute_force.enrolments(logs)
+    return graded.assign(held_out=graded.userid % 5 == 0)
+
+
+def known_failures(logs):
+    early = logs[logs.num_week <= 17].groupby(ENROLMENT, as_index=False).s_all.mean()
+    graded = known_grades(logs).merge(early.fillna(0).rename(columns={"s_all": "early_mean"}))
+    return graded.assign(failed=graded.grade == 2)
+
+
+def known_weeks(logs):
+    counted = logs[logs.s_all >= 0].astype({"num_week": "Int64"})
+    weeks = counted.groupby([*ENROLMENT, "num_week"], as_index=False).agg(events=("s_all", "max"))
+    following = weeks.assign(num_week=weeks.num_week - 1).rename(columns={"events": "next_events"})
+    return weeks.merge(following, how="left").assign(held_out=weeks.userid % 5 == 0)
+
 
-# Each query, the SQL for all its columns but the last, and the range of the prediction in that one.
+# Each query, what all its columns but the last must hold, and the range of the prediction in that.
 PREDICTIONS = [
-    (
-        queries.predict_failing_enrolments,
-        f"SELECT courseid, userid, held_out, grade = 2 failed FROM ({ENROLMENTS}) WHERE is_early",
-        (0, 1),
-    ),
-    (
-        queries.predict_final_grade,
-        f"SELECT courseid, userid, held_out, grade FROM ({ENROLMENTS})",
-        (2, 5),
-    ),
-    (queries.forecast_next_week_activity, WEEKS, (0, 1e300)),
+    (queries.predict_failing_enrolments, known_failures, (0, 1)),
+    (queries.predict_final_grade, known_grades, (2, 5)),
+    (queries.forecast_next_week_activity, known_weeks, (0, 1e300)),
 ]
 
 
@@ -71,17 +64,18 @@ def assert_close(one, other):
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "sql", "bounds"), PREDICTIONS, ids=["risk", "grade", "forecast"])
-def test_every_row_gets_a_prediction_in_range(spark, request, data, query, sql, bounds):
+@pytest.mark.parametrize(("query", "known", "bounds"), PREDICTIONS)
+def test_every_row_gets_a_prediction_in_range(spark, request, data, query, known, bounds):
     data_dir = request.getfixturevalue(data)
-    result = query(spark, data_dir).toArrow()
-    assert_same(result.drop_columns(result.column_names[-1]), run_sql(data_dir, sql))
-    assert all(bounds[0] <= row[-1] <= bounds[1] for row in rows_of(result))
+    result = query(spark, data_dir)
+    rows, expected = sorted_rows(result), known(brute_force.table(data_dir))[result.columns[:-1]]
+    assert [row[:-1] for row in rows] == brute_force.tuples(expected)
+    assert all(bounds[0] <= row[-1] <= bounds[1] for row in rows)
 
 
 def test_risk_ranks_better_than_early_activity_alone(spark, store, large_sample_dir):
     risks = queries.predict_failing_enrolments(spark, large_sample_dir, store.root).toPandas()
-    facts = run_sql(large_sample_dir, ENROLMENTS).to_pandas()
+    facts = known_failures(brute_force.table(large_sample_dir))[[*ENROLMENT, "grade", "early_mean"]]
     unseen = risks.merge(facts).query("held_out").dropna()
     area = area_under_roc(unseen.risk, unseen.grade == 2)
     assert area > area_under_roc(-unseen.early_mean, unseen.grade == 2)
