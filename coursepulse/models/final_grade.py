@@ -1,4 +1,7 @@
-"""Predicting an enrolment's grade from its activity over the whole semester."""
+"""Predicting an enrolment's grade from its activity over the whole semester.
+
+Courses differ in how much clicking they take, so the model also sees the usual level of the class.
+"""
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.codes import FAILING_GRADE, TOP_GRADE
 from coursepulse.models import training
 from coursepulse.models.features import LAST_WEEK_OF_YEAR, enrolment_features, features_up_to
+from coursepulse.operators.joins import Lookup
 from coursepulse.schemas import ENROLMENT_KEY
 from coursepulse.sources.scratch import materialize
 from coursepulse.sources.store import Store, Version
@@ -24,11 +28,10 @@ def predict_final_grade(store: Store, logs: DataFrame) -> DataFrame:
     The held-out error, and that of always guessing the median training grade, are stored as
     ``final_grade_quality``.
     """
-    described = materialize(enrolment_features(logs, FEATURES))
-    examples = _as_examples(described)
+    examples = _examples(logs)
     estimator = LinearRegression(solver="normal", regParam=0.001)
     with store.commit() as commit:
-        training.train(commit, MODEL, estimator, examples, len(FEATURES), [_USUAL_GRADE])
+        training.train(commit, MODEL, estimator, examples, len(FEATURES) + 1, [_USUAL_GRADE])
         scored = _score(commit, examples)
         median = examples.where(~F.col("held_out")).agg(F.median("grade")).scalar()
         errors = training.absolute_errors(scored, "grade", "predicted_grade", median)
@@ -38,15 +41,20 @@ def predict_final_grade(store: Store, logs: DataFrame) -> DataFrame:
 
 def score_final_grade(saved: Version, logs: DataFrame) -> DataFrame:
     """The ``predicted_grade`` of the enrolments of any log, under the saved model."""
-    scored = _score(saved, _as_examples(enrolment_features(logs, FEATURES)))
-    return scored.select(*ENROLMENT_KEY, "predicted_grade")
+    return _score(saved, _examples(logs)).select(*ENROLMENT_KEY, "predicted_grade")
 
 
-def _as_examples(described: DataFrame) -> DataFrame:
-    return described.withColumns(
+def _examples(logs: DataFrame) -> DataFrame:
+    described = materialize(enrolment_features(logs, FEATURES))
+    # Even this average leaves out the held-out students, so that nothing of theirs is learned.
+    classmates = described.where(~training.is_held_out())
+    level = F.avg(sum(F.col(feature.name) for feature in FEATURES if feature.counter == "s_all"))
+    classes = Lookup.of(classmates.groupBy("courseid").agg(level.alias("level")), ["courseid"])
+    class_level = F.coalesce("level", classes.rows.agg(F.avg("level")).scalar(), F.lit(0.0))
+    return classes.join(described, "left").withColumns(
         {
             "held_out": training.is_held_out(),
-            "features": training.feature_vector(_COLUMNS),
+            "features": training.feature_vector([*_COLUMNS, class_level]),
             "label": F.col("grade"),
         }
     )
