@@ -1,101 +1,116 @@
-"""Approximate nearest neighbours by cosine similarity.
+"""Approximate nearest neighbours by cosine similarity, with measured quality.
 
 A vector's *signature* records on which side of some random hyperplanes it lies, so sorting by
 signature puts similar vectors close together (Charikar, STOC 2002). Each of several independent
 sort orders is cut into blocks of equal size, a vector's best matches in each of its blocks are
-found exactly, and the best of those are kept.
+found exactly, and the best of those are kept. Blocks are cut by position, not by signature, so a
+crowd of identical vectors spreads over many blocks. Every vector takes part.
 
-Blocks are cut by position, not by signature, so a crowd of identical vectors spreads over many
-blocks and the work per vector is constant. Every vector takes part.
-
-The functions that run in tasks are self-contained, so executors do not need this package.
+How many orders are enough depends on the data. So a sample of the vectors is searched exhaustively,
+and further orders are added until the sample's neighbours are good enough.
 """
 
-from collections.abc import Iterator
+import logging
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from coursepulse.operators import cosines
+from coursepulse.operators.joins import Lookup
 from coursepulse.operators.ordering import number_rows
+from coursepulse.sources.scratch import materialize
 
-SORT_ORDERS = 4
+ORDERS_PER_PASS = 4
 BLOCK_SIZE = 512
-_SIGNATURE_BITS = 62
+MAX_PASSES = 32
+CHECKED_VECTORS = 250
+
+# Blocks double with each further pass, up to this multiple of their first size.
+_MAX_BLOCK_GROWTH = 4
+
+_VECTORS = "id long, dimensions array<long>, values array<double>"
+_MATCHES = "id long, peer long, similarity double"
+
+logger = logging.getLogger(__name__)
+
+# Sends these functions along with the tasks, so executors do not need this package.
+cloudpickle.register_pickle_by_value(cosines)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, sort_orders: int = SORT_ORDERS, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    count: int,
+    slack: float = 0.02,
+    min_recall: float = 0.96,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each ``id``, ``count`` others (or all, if fewer) as ``place``, ``peer``, ``similarity``.
 
     ``vectors`` are sparse and non-zero: a unique 64-bit ``id``, distinct integer ``dimensions``
-    and their ``values``. Similarities are exact; only the choice of peers is approximate.
+    and their ``values``. Similarities are exact; only the choice of peers is approximate. In the
+    checked sample, a share ``min_recall`` of the peers is within ``slack`` of the true last place.
     """
-    block_size = max(block_size, count + 1)
-    ordered = number_rows(_with_signatures(vectors, sort_orders), "order", ["signature", "id"])
+    vectors = materialize(vectors.to(StructType.fromDDL(_VECTORS)))
+    last_places = Lookup.of(_exact_last_places(vectors, count), ["id"])
+    is_good = F.col("similarity") >= F.col("last_place") - slack
+
+    found = None
+    for seed in range(MAX_PASSES):
+        size = max(block_size * min(2**seed, _MAX_BLOCK_GROWTH), count + 1)
+        matches = _search_blocks(vectors, count, size, seed)
+        if found is not None:
+            matches = matches.unionByName(found.drop("place"))
+        found = materialize(_keep_best(_without_repeats(matches), count))
+        recall = last_places.join(found).agg(F.avg(is_good.cast("int"))).first()[0]
+        logger.info("Neighbour search, pass %d: recall %s", seed + 1, recall)
+        if recall is None or recall >= min_recall:
+            return found
+    raise ArithmeticError(f"The neighbours' recall is only {recall} after {MAX_PASSES} passes")
+
+
+def _exact_last_places(vectors: DataFrame, count: int) -> DataFrame:
+    """For a sample of ids, the similarity of the true last neighbour, from one scan."""
+    sample = vectors.orderBy(F.xxhash64("id")).limit(CHECKED_VECTORS).toArrow()
+
+    def search(batches):
+        for batch in batches:
+            yield from cosines.best_matches(sample, pa.table(batch), count).to_batches()
+
+    best = _keep_best(vectors.mapInArrow(search, _MATCHES), count)
+    return best.groupBy("id").agg(F.min("similarity").alias("last_place"))
+
+
+def _search_blocks(vectors: DataFrame, count: int, block_size: int, seed: int) -> DataFrame:
+    def sign(batches):
+        return (cosines.with_signatures(batch, ORDERS_PER_PASS, seed) for batch in batches)
+
+    def search(block):
+        return cosines.best_matches(block, block, count)
+
+    signed = vectors.mapInArrow(sign, f"{_VECTORS}, signatures array<long>").select(
+        *vectors.columns, F.posexplode("signatures").alias("order", "signature")
+    )
     # A short last block joins the one before it, so that every vector has enough candidates.
     last_block = F.greatest(F.floor(F.col("group_size") / block_size) - 1, F.lit(0))
     block = F.least(F.floor((F.col("position") - 1) / block_size), last_block)
-    blocks = ordered.select("order", block.alias("block"), "id", "dimensions", "values")
-
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer")
     return (
-        _best_in_blocks(blocks, count)
-        .repartition("id")
-        .groupBy("id", "peer")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("id", F.row_number().over(best_first).alias("place"), "peer", "similarity")
-        .where(F.col("place") <= count)
+        number_rows(signed, "order", ["signature", "id"])
+        .select("order", block.alias("block"), *vectors.columns)
+        .groupBy("order", "block")
+        .applyInArrow(search, _MATCHES)
     )
 
 
-def _with_signatures(vectors: DataFrame, sort_orders: int) -> DataFrame:
-    bits = _SIGNATURE_BITS
+def _without_repeats(matches: DataFrame) -> DataFrame:
+    # An id has only a few matches, and partitioning by it alone saves the ranking a shuffle.
+    by_pair = matches.repartition("id").groupBy("id", "peer")
+    return by_pair.agg(F.max("similarity").alias("similarity"))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            used, column = np.unique(batch["dimensions"].flatten(), return_inverse=True)
-            matrix = np.zeros((len(batch), len(used)))
-            matrix[batch["values"].value_parent_indices(), column] = batch["values"].flatten()
-            # Seeding by dimension gives every task the same hyperplanes without sharing them.
-            planes = [np.random.default_rng(d % 2**64).normal(size=sort_orders * bits) for d in
-                      used.tolist()]
-            sides = (matrix @ np.array(planes) > 0).reshape(-1, bits)
-            signatures = pa.array(sides @ (1 << np.arange(bits, dtype=np.int64)))
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * sort_orders
-            yield batch.append_column("signatures", pa.ListArray.from_arrays(offsets, signatures))
-
-    typed = vectors.select(
-        "id", F.col("dimensions").cast("array<long>"), F.col("values").cast("array<double>")
-    )
-    signed = typed.mapInArrow(
-        sign, "id long, dimensions array<long>, values array<double>, signatures array<long>"
-    )
-    return signed.select(*typed.columns, F.posexplode("signatures").alias("order", "signature"))
-
-
-def _best_in_blocks(blocks: DataFrame, count: int) -> DataFrame:
-    def search(block: pa.Table) -> pa.Table:
-        ids, values = block["id"].to_numpy(), block["values"].combine_chunks()
-        dimensions = block["dimensions"].combine_chunks().flatten()
-        used, column = np.unique(dimensions, return_inverse=True)
-        matrix = np.zeros((len(ids), len(used)))
-        matrix[values.value_parent_indices(), column] = values.flatten()
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-
-        cosines = np.minimum(matrix @ matrix.T, 1.0)
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(count, len(ids) - 1)
-        best = np.argpartition(-cosines, kept, axis=1)[:, :kept]
-        return pa.table(
-            {
-                "id": np.repeat(ids, kept),
-                "peer": ids[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    grouped = blocks.groupBy("order", "block")
-    return grouped.applyInArrow(search, "id long, peer long, similarity double")
+
+def _keep_best(matches: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "peer"))
+    ranked = matches.select("id", place.alias("place"), "peer", "similarity")
+    return ranked.where(F.col("place") <= count)

@@ -39,27 +39,40 @@ def schema_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def _log_columns(average_type: DataType) -> dict[str, DataType]:
-    columns = {"courseid": LongType(), "userid": LongType(), "num_week": IntegerType()}
-    for counter, average in zip(COUNTERS, AVERAGES):
-        columns |= {counter: IntegerType(), average: average_type}
-    return columns | {
-        "namer_level": StringType(),  # course grade
-        "name_vatt": StringType(),  # kind of assessment
-        "depart": LongType(),  # teaching department
-        "name_osno": StringType(),  # funding code
-        "name_formopril": StringType(),  # form of study
-        "leveled": StringType(),  # bachelor or master
-        "num_sem": IntegerType(),  # semester
-        "kurs": IntegerType(),  # year of study
-        "date_vatt": StringType(),  # assessment date
-    }
-
-
-RAW_LOG_SCHEMA = schema_of(**_log_columns(StringType()))
-TYPED_LOG_SCHEMA = schema_of(**_log_columns(FloatType()))
+# The columns of the log, in the order of the portal's exports.
+RAW_LOG_SCHEMA = schema_of(
+    courseid=LongType(),
+    userid=LongType(),  # student
+    num_week=IntegerType(),  # week of the year
+    s_all=IntegerType(),
+    s_all_avg=StringType(),
+    s_course_viewed=IntegerType(),
+    s_course_viewed_avg=StringType(),
+    s_q_attempt_viewed=IntegerType(),
+    s_q_attempt_viewed_avg=StringType(),
+    s_a_course_module_viewed=IntegerType(),
+    s_a_course_module_viewed_avg=StringType(),
+    s_a_submission_status_viewed=IntegerType(),
+    s_a_submission_status_viewed_avg=StringType(),
+    namer_level=StringType(),  # course grade
+    name_vatt=StringType(),  # kind of assessment
+    depart=LongType(),  # teaching department
+    name_osno=StringType(),  # funding code
+    name_formopril=StringType(),  # form of study
+    leveled=StringType(),  # bachelor or master
+    num_sem=IntegerType(),  # semester
+    kurs=IntegerType(),  # year of study
+    date_vatt=StringType(),  # assessment date
+)
 LOG_COLUMNS = tuple(RAW_LOG_SCHEMA.names)
 
+TYPED_LOG_SCHEMA = StructType(
+    [
+        StructField(field.name, FloatType()) if field.name in AVERAGES else field
+        for field in RAW_LOG_SCHEMA
+    ]
+)
+
 # The columns that cleaning leaves alone, and that raw and typed logs therefore have in common.
 FACT_SCHEMA = StructType([field for field in RAW_LOG_SCHEMA if field.name not in AVERAGES])
 
@@ -71,7 +84,7 @@ UPDATE_SCHEMA = schema_of(
     batch_id=LongType(),
     changed_at=TimestampType(),
     received_at=TimestampType(),
-    **_log_columns(StringType()),
+    **{field.name: field.dataType for field in RAW_LOG_SCHEMA},
 )
 
 # CSV exports archived as a table, one row per line. Line 1 of each file is its header.

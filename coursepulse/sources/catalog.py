@@ -1,6 +1,5 @@
 """Making tables available by name, so that ``spark.sql`` and ``spark.table`` find them."""
 
-import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -37,17 +36,14 @@ class Database:
         return self.table(name)
 
     def register(self, name: str, locations: Sequence[str]) -> None:
-        """Point a name at existing Parquet files or folders, which lie side by side.
+        """Point a name at existing Parquet files or folders.
 
         The name is a view. Registering it again switches its readers over in one step, and
         dropping it never touches the files.
         """
-        (parent,) = {posixpath.dirname(location) for location in locations}
-        children = ",".join(literal_path(posixpath.basename(location)) for location in locations)
-        files = _quoted(f"{literal_path(parent)}/{{{children}}}")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(name)} AS SELECT * FROM parquet.{files}"
-        )
+        scans = (f"SELECT * FROM parquet.{_quoted(literal_path(path))}" for path in locations)
+        rows = " UNION ALL ".join(scans)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {rows}")
 
     def _qualified(self, name: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(name)}"

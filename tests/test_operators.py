@@ -1,5 +1,6 @@
 """The general operators against brute force, with hot keys and many partitions."""
 
+import logging
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -174,3 +175,17 @@ def test_every_vector_gets_its_peers_even_among_identical_ones(spark, size):
     assert sorted(row[:2] for row in found) == [(i, place) for i in range(size) for place in places]
     assert all(id_ != peer and cosine == pytest.approx(1) for id_, _, peer, cosine in found)
     assert set(Counter((id_, peer) for id_, _, peer, _ in found).values()) <= {1}
+
+
+def test_the_neighbour_search_widens_until_it_is_good_enough(spark, caplog):
+    # Noise has no structure to exploit, and these blocks are far too small for it.
+    points = np.random.default_rng(1).exponential(size=(3000, 24))
+    rows = [(id_, list(range(24)), values) for id_, values in enumerate(points.tolist())]
+    with caplog.at_level(logging.INFO, "coursepulse"):
+        found = nearest_neighbours(frame(spark, rows, VECTORS), 5, block_size=32).toPandas()
+    assert len(caplog.messages) > 1
+
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    fifth_best = np.sort(unit @ unit.T, axis=1)[:, -6]
+    assert len(found) == 5 * len(points)
+    assert (found.similarity >= fifth_best[found.id] - 0.02).mean() >= 0.93
