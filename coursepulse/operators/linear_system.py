@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from coursepulse.operators.joins import Lookup
 from coursepulse.sources.scratch import ScratchTable
 
-# The edges of a node with more neighbours than this are spread over several tasks.
-EDGES_PER_SLICE = 100_000
+# The edges of a hub are dealt into slices of about this size, which spread over the tasks. The
+# very largest hubs get larger slices instead of still more.
+EDGES_PER_SLICE = 5_000
+MAX_SLICES = 20_000
+
 MAX_STEPS = 1_000
 
 
@@ -26,7 +29,7 @@ class SparseMatrix:
     """
 
     def __init__(self, edges: DataFrame, edges_per_slice: int = EDGES_PER_SLICE):
-        slices = F.ceil(F.count("*") / edges_per_slice).alias("slices")
+        slices = F.least(F.ceil(F.count("*") / edges_per_slice), F.lit(MAX_SLICES)).alias("slices")
         hubs = edges.groupBy("source").agg(slices).where(F.col("slices") > 1)
         self._hubs = Lookup.of(hubs, ["source"])
         self._edges = (

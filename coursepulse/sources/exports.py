@@ -1,8 +1,10 @@
 """Reading a folder of CSV exports as checked, numbered records.
 
 Files are read as text, so Spark splits a large file over many tasks. A file's number is the last
-number in its name (``logs_1017.csv``), or comes from a parent folder named ``file_id=1017``. A
-higher number means a newer export.
+number in its name (``logs_1017.csv``), and a higher number means a newer export.
+
+A file can also come cut into pieces at line ends, in a folder named like ``file_id=1017``. The
+folder then counts as the file: its pieces are read in name order, and only the first has a header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +16,23 @@ from coursepulse.operators.records import check_records
 from coursepulse.sources.files import literal_path
 from coursepulse.sources.scratch import materialize
 
-_NUMBER_IN_FOLDER = r"/file_id=(-?[0-9]+)/[^/]*\z"
+_PIECE = r"(/file_id=-?[0-9]+)/[^/]+\z"
+_NUMBER_IN_FOLDER = r"/file_id=(-?[0-9]+)\z"
 _NUMBER_IN_NAME = r"([0-9]+)[^0-9/.]*(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` below the folder, with its ``file`` and the offset of its ``split``."""
+    """Every ``line`` below the folder, with its ``file`` and the ``split`` that it lies in."""
     return locate_lines(spark.read.text(literal_path(folder), recursiveFileLookup=True))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Give the rows of a text scan or text stream the columns of ``read_export_lines``."""
+    # Shorter names first, so that piece 9 comes before piece 10.
+    place = (F.length("_metadata.file_name"), "_metadata.file_name", "_metadata.file_block_start")
     return text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace("_metadata.file_path", _PIECE, "$1").alias("file"),
+        F.struct(*place).alias("split"),
         F.col("value").alias("line"),
     )
 

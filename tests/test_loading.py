@@ -83,6 +83,16 @@ def test_files_split_over_many_tasks_lose_only_their_header(spark, store, tmp_pa
     assert ledger(store) == [(1, 400, 0, None, "loaded"), (2, 401, 1, 352, "refused")]
 
 
+def test_the_pieces_of_a_file_count_as_one_file(spark, store, tmp_path):
+    for file_id, last_line in ((1, csv_line(log(4).values())), (2, "cut,off")):
+        folder = tmp_path / "in" / f"file_id={file_id}"
+        write_export(folder / "piece-9", [log(1)])
+        write_export(folder / "piece-10", [log(3), last_line], header=csv_line(log(2).values()))
+    loaded = loading.load_logs(store, str(tmp_path / "in"))
+    assert_same(loaded, log_frame(spark, [log(1), log(2), log(3), log(4)]))
+    assert ledger(store) == [(1, 4, 0, None, "loaded"), (2, 4, 1, 5, "refused")]
+
+
 def test_reruns_load_only_new_and_repaired_files(spark, store, logs_folder):
     with dies_when_publishing():
         loading.load_logs(store, str(logs_folder))

@@ -72,7 +72,7 @@ def test_arriving_files_are_loaded_whole_and_once(spark, store, tmp_path):
     folder = tmp_path / "in"
 
     def catch_up():
-        lines = export_stream(spark, str(folder), files_per_batch=2)
+        lines = export_stream(spark, str(folder))
         ingest.load_arriving_logs(lines, store).awaitTermination()
 
     write_export(folder / "3.csv", [log(3), log(3)])
