@@ -41,7 +41,7 @@ def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Qu
 
 def _bootstrap(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load log and department exports into a store, and audit the result."""
-    database = Database(spark, args.database)
+    database = Database(spark, args.database) if args.database else None
     return loading.bootstrap_database(
         Store(spark, args.store), args.log_folder, args.department_folder, database
     )

@@ -17,6 +17,7 @@ from coursepulse.functions.averages import is_faulty, read_average, to_number, w
 from coursepulse.functions.predicates import any_of, known
 from coursepulse.operators.joins import Lookup
 from coursepulse.operators.sampling import preview, sample_table
+from coursepulse.plans.tables import rewrite_table
 from coursepulse.quality.averages import comma_in
 from coursepulse.reports.activity import overall_average_activity
 from coursepulse.schemas import (
@@ -106,9 +107,10 @@ def repair_decimal_commas(store: Store, logs: DataFrame | None = None) -> DataFr
 
     By default the store's own log table is rewritten.
     """
-    with store.commit() as commit:
-        source = commit.read(LOGS) if logs is None else logs
-        repaired = commit.replace(LOGS, fix_decimal_commas(source))
+    if logs is None:
+        repaired = rewrite_table(store, LOGS, fix_decimal_commas)
+    else:
+        repaired = store.replace(LOGS, fix_decimal_commas(logs))
     _log_rows("Repaired rows", preview(repaired).collect())
     return repaired
 

@@ -21,6 +21,7 @@ from coursepulse.sources.tables import DEPARTMENTS, LOGS
 
 LOG_LEDGER = "log_files"
 DEPARTMENT_LEDGER = "department_files"
+LENIENT_LEDGER = "lenient_log_files"
 INVALID_RECORDS = "invalid_log_records"
 
 LOADED, REFUSED = "loaded", "refused"
@@ -51,11 +52,15 @@ def load_departments(store: Store, folder: str) -> DataFrame:
 def bootstrap_database(
     store: Store, log_folder: str, department_folder: str, database: Database | None = None
 ) -> DataFrame:
-    """Load both kinds of export, register the two tables by name, and return ``load_audit``."""
+    """Load both kinds of export, register the two tables by name, and return ``load_audit``.
+
+    The names show the tables as this run leaves them. Running it again loads only new files, and
+    brings the names up to date.
+    """
     with store.commit() as commit:
         add_log_files(commit, read_export_lines(store.spark, log_folder))
         add_department_files(commit, read_export_lines(store.spark, department_folder))
-    database = database or Database(store.spark)
+    database = database or Database.for_folder(store.spark, store.root)
     for table in (LOGS, DEPARTMENTS):
         database.register(table, commit.folders(table))
     return load_audit(commit)
@@ -63,15 +68,21 @@ def bootstrap_database(
 
 @scratch_scope()
 def load_valid_log_records(store: Store, lines: DataFrame) -> DataFrame:
-    """The lenient load: store every valid record, and set aside and return the invalid ones.
+    """The lenient load: append every valid record to the raw log, and quarantine the others.
 
-    ``lines`` has the columns of ``schemas.EXPORT_LINE_SCHEMA``. Both tables are replaced.
+    ``lines`` has the columns of ``schemas.EXPORT_LINE_SCHEMA``. Files that an earlier lenient load
+    has taken are skipped. Returns the quarantine: each invalid record with its place and reason.
     """
-    records = materialize(check_records(without_headers(lines), schemas.RAW_LOG_SCHEMA))
     with store.commit() as commit:
-        commit.replace(LOGS, records.where(is_valid()).select(*schemas.LOG_COLUMNS))
+        if LENIENT_LEDGER in commit.tables:
+            taken = Lookup(commit.read(LENIENT_LEDGER).select("file_id"), ["file_id"])
+            lines = taken.join(lines, "left_anti")
+        records = materialize(check_records(without_headers(lines), schemas.RAW_LOG_SCHEMA))
         invalid = records.where(~is_valid()).select(*lines.columns, "reason", "column_name")
-        return commit.replace(INVALID_RECORDS, invalid)
+        commit.append(LOGS, records.where(is_valid()).select(*schemas.LOG_COLUMNS))
+        commit.append(INVALID_RECORDS, invalid)
+        commit.append(LENIENT_LEDGER, _totals_by(records, "file_id"))
+        return commit.read(INVALID_RECORDS)
 
 
 @scratch_scope()
@@ -140,13 +151,16 @@ def load_audit(tables: Version) -> DataFrame:
 
 
 def _file_totals(records: DataFrame) -> DataFrame:
+    return with_file_id(_totals_by(records, "file"))
+
+
+def _totals_by(records: DataFrame, file: str) -> DataFrame:
     invalid = is_record() & ~is_valid()
-    totals = records.groupBy("file").agg(
+    return records.groupBy(file).agg(
         F.count_if(is_record()).alias("record_count"),
         F.count_if(invalid).alias("invalid_count"),
         F.min(F.when(invalid, F.col("line_no"))).alias("first_invalid_line"),
     )
-    return with_file_id(totals)
 
 
 def _with_status(totals: DataFrame, *fault_counts: str) -> DataFrame:

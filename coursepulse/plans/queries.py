@@ -30,14 +30,14 @@ def quarantine_log_records(
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log as a table of a new database, and read it back by name."""
-    return Database(spark).create_table(LOGS, read_logs(spark, data_dir))
+    return Database.new(spark).create_table(LOGS, read_logs(spark, data_dir))
 
 
 def logs_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log as CSV, load that into a table of a new database, and read it back."""
-    export = new_folder(spark, "export")
+    export, database = new_folder(spark, "export"), Database.new(spark)
     try:
-        return tables.csv_roundtrip(read_logs(spark, data_dir), str(export), Database(spark), LOGS)
+        return tables.csv_roundtrip(read_logs(spark, data_dir), str(export), database, LOGS)
     finally:
         export.remove()
 
@@ -79,13 +79,6 @@ def repair_decimal_commas(
     return cleaning.repair_decimal_commas(Store(spark, target), read_logs(spark, data_dir))
 
 
-def rewrite_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the log's fault-free rows as they are, then strictly retype that table in place."""
-    store = Store(spark, target)
-    store.replace(cleaning.TYPED_LOGS, cleaning.fault_free_rows(read_logs(spark, data_dir)))
-    return tables.rewrite_table(store, cleaning.TYPED_LOGS, cleaning.retype_strictly)
-
-
 def clean_logs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return the log with float averages; faulty rows go to a quarantine."""
     return cleaning.clean_logs(Store(spark, target), read_logs(spark, data_dir)).typed

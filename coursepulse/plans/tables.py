@@ -14,7 +14,8 @@ def rewrite_table(
 ) -> DataFrame:
     """Replace a table by a function of itself, and return the new rows.
 
-    This takes the place of ``UPDATE`` and ``ALTER``. If it fails, the table stays as it was.
+    This takes the place of ``UPDATE`` and ``ALTER``. If it fails, the table stays as it was. With
+    the identity as the function, it gathers a table that has had many appends into one folder.
     """
     with store.commit() as commit:
         return commit.replace(name, transform(commit.read(name)))

@@ -31,6 +31,9 @@ def merge_log_updates(store: Store, updates: DataFrame, logs: DataFrame | None =
 
     A winner replaces all rows of its key. Updates with an incomplete key are quarantined, once
     each. ``logs`` is the table to start from while the store has none.
+
+    Load a week's exports before its corrections: an update is applied once, and does not displace
+    rows that are loaded after it.
     """
     with store.commit() as commit:
         stored = LOGS in commit.tables

@@ -24,8 +24,8 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the log and the lookup in a new database, and count the rows of its tables."""
-    database = Database(spark)
+    """Register the log and the lookup in a database, and count the rows of its tables."""
+    database = Database.for_folder(spark, data_dir)
     for table in (LOGS, DEPARTMENTS):
         database.register(table, [table_path(data_dir, table)])
     return inventory.table_inventory(database)

@@ -2,4 +2,7 @@
 
 They accept raw or cleaned logs. Unless a report says otherwise, repeated log rows count each time
 in sums and means, and text is compared exactly. ``queries`` runs each report on a data folder.
+
+Most reports are lazy. Those that need an intermediate result more than once compute it when they
+are called, into a scratch table.
 """

@@ -5,7 +5,7 @@ WITH enrolments AS (
     WHERE courseid IS NOT NULL AND userid IS NOT NULL
     GROUP BY ALL
 )
-SELECT update_id, courseid, userid, changed_at,
+SELECT update_id, courseid, userid, make_timestamp(epoch_us(changed_at)) AS changed_at,
        coalesce(lag(namer_level) OVER history, grade::VARCHAR) AS old_grade,
        namer_level AS new_grade
 FROM (SELECT DISTINCT * FROM log_updates)

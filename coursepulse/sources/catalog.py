@@ -6,20 +6,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.sources.files import literal_path
-from coursepulse.sources.scratch import new_folder
+from coursepulse.sources.scratch import shared_folder
 
 
 class Database:
-    """A database in Spark's catalog. Without a name, a new one is made in the shared folder."""
+    """A database in Spark's catalog, which is created if it does not exist."""
 
-    def __init__(self, spark: SparkSession, name: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
-        self.name = name or f"coursepulse_{uuid.uuid4().hex}"
-        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}"
-        if name:
-            spark.sql(create)
+        self.name = name
+        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}"
+        if location:
+            spark.sql(f"{create} LOCATION :location", {"location": location})
         else:
-            spark.sql(f"{create} LOCATION :folder", {"folder": str(new_folder(spark, "database"))})
+            spark.sql(create)
+
+    @classmethod
+    def new(cls, spark: SparkSession) -> "Database":
+        """An empty database with a unique name, in the shared folder."""
+        return cls._in_shared_folder(spark, uuid.uuid4())
+
+    @classmethod
+    def for_folder(cls, spark: SparkSession, folder: str) -> "Database":
+        """The database for the tables of a data folder or store. It is the same in every run."""
+        return cls._in_shared_folder(spark, uuid.uuid5(uuid.NAMESPACE_URL, str(folder)))
+
+    @classmethod
+    def _in_shared_folder(cls, spark: SparkSession, identity: uuid.UUID) -> "Database":
+        name = f"coursepulse_{identity.hex}"
+        return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table or view."""

@@ -1,5 +1,7 @@
 """A semester's work through the command line, from CSV files to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from coursepulse.cli import main, named_queries
@@ -33,8 +35,10 @@ def test_load_merge_clean_and_report(spark, tmp_path, capsys):
     assert "total_events" in run("show", store, "enrolment_summary")
 
 
-def test_the_help_describes_every_query(capsys):
+def test_the_help_and_the_readme_describe_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     listed = capsys.readouterr().out
     assert all(name in listed and query.__doc__ for name, query in named_queries().items())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []

@@ -124,7 +124,7 @@ def test_without_a_sound_edition_the_lookup_stays_as_it_is(store, departments_fo
 
 
 def test_bootstrap_is_all_or_nothing_and_repeatable(spark, store, logs_folder, departments_folder):
-    database = Database(spark)
+    database = Database.new(spark)
     arguments = (store, str(logs_folder), str(departments_folder), database)
     with dies_when_publishing():
         loading.bootstrap_database(*arguments)
@@ -155,7 +155,12 @@ def test_from_exports_to_the_department_report(store, logs_folder, departments_f
     assert sizes == [5, 4, 1]
 
 
-def test_the_lenient_load_accounts_for_every_record(spark, store, odd_dir):
+def test_the_lenient_load_accounts_for_every_record_once(spark, store, odd_dir):
     lines = read_log_lines(spark, odd_dir)
-    invalid = loading.load_valid_log_records(store, lines)
-    assert store.read(LOGS).count() + invalid.count() == lines.where("line_no > 1").count()
+    store.replace(LOGS, log_frame(spark, GOOD))
+    loading.load_valid_log_records(store, lines.where("file_id < 30"))
+    invalid = loading.load_valid_log_records(store, lines).count()
+    loaded = store.read(LOGS).count() - len(GOOD)
+    assert loaded + invalid == lines.where("line_no > 1").count()
+    totals = store.read(loading.LENIENT_LEDGER).groupBy().sum("record_count", "invalid_count")
+    assert sorted_rows(totals) == [(loaded + invalid, invalid)]

@@ -99,14 +99,14 @@ def test_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path):
     with store.commit() as commit:
         commit.append("t", spark.range(2))
         commit.append("t", spark.range(3))
-    database = Database(spark)
+    database = Database.new(spark)
     database.register("t", commit.folders("t"))
     assert store.read("t").count() == database.table("t").count() == 5
     assert sample_table(store.read("t"), 4).count() == 4
 
 
 def test_the_inventory_lists_what_is_registered(spark):
-    database = Database(spark)
+    database = Database.new(spark)
     spark.range(9).createOrReplaceTempView("not_stored")
     assert table_inventory(database).isEmpty()
     database.create_table("some", spark.range(4))
@@ -146,7 +146,7 @@ def test_any_text_survives_the_csv_exchange(spark, tmp_path):
 
     values = [(rng.choice([None, -(2**63), 7]), text(), text()) for _ in range(20_000)]
     rows = frame(spark, [*values, (1, "x" * 100_000, "\\N")], "id long, a string, b string")
-    assert_same(csv_roundtrip(rows, str(tmp_path / "csv"), Database(spark), "t"), rows)
+    assert_same(csv_roundtrip(rows, str(tmp_path / "csv"), Database.new(spark), "t"), rows)
 
 
 def test_the_exchange_files_tell_null_from_empty_text(spark, tmp_path):
