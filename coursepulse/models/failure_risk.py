@@ -1,12 +1,15 @@
 """The mid-semester warning: which enrolments are likely to fail, and why.
 
 The model is a logistic regression on early activity. It is additive in the log-odds, so a risk
-splits exactly into the contributions of each kind of activity in each period.
+splits exactly into the contributions of each kind of activity in each period. The kinds of activity
+overlap heavily, so free weights could come out with misleading signs; they are constrained so that
+more activity never raises the risk.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +85,10 @@ def _early_enrolments(logs: DataFrame) -> DataFrame:
 def _train_and_score(store: Store, logs: DataFrame) -> tuple[DataFrame, LogisticRegressionModel]:
     early = materialize(_early_enrolments(logs))
     examples = _with_features(early).withColumn("label", F.col("failed"))
-    estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
+    at_most_zero = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+    estimator = LogisticRegression(
+        family="binomial", regParam=0.01, tol=1e-5, upperBoundsOnCoefficients=at_most_zero
+    )
     with store.commit() as commit:
         training.train(commit, MODEL, estimator, examples, len(FEATURES), prior_labels=[0.0, 1.0])
         model = training.saved_model(commit, MODEL, LogisticRegressionModel)

@@ -28,7 +28,10 @@ def approx_active_students(sketches: DataFrame) -> DataFrame:
 
 
 def approx_cumulative_reach(sketches: DataFrame, departments: DataFrame) -> DataFrame:
-    """Estimated different students of each department up to each week, from the sketches alone."""
+    """Estimated different students of each department up to each week, from the sketches alone.
+
+    A department and week may have several sketches, so those of new log rows can be appended.
+    """
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("name").orderBy("num_week"))
     return (
         with_department_name(sketches, departments)

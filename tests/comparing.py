@@ -1,6 +1,8 @@
 """Comparing Spark results with plain SQL and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def explained(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``DataFrame.explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in the order given. Timestamps become microseconds."""
     table = _as_table(result)

@@ -152,6 +152,6 @@ def test_contributions_add_up_to_the_risk(spark, sample_dir, empty_dir):
     typical_log_odds = np.log(risk / (1 - risk)) - by_enrolment.contribution.sum()
     assert np.ptp(typical_log_odds) < 1e-9
 
-    main_reasons = factors.query("place == 1 and risk > 0.4")
-    assert len(main_reasons) and (main_reasons.weekly_mean < main_reasons.typical_weekly_mean).all()
+    reasons = factors.query("contribution > 0")
+    assert len(reasons) and (reasons.weekly_mean < reasons.typical_weekly_mean).all()
     assert queries.explain_failure_risk(spark, empty_dir).isEmpty()

@@ -6,26 +6,19 @@ import pytest
 
 from coursepulse.cli import named_queries
 from coursepulse.operators.linear_system import SparseMatrix
-from coursepulse.plans.cleaning import typed_rows
+from coursepulse.operators.records import check_records
+from coursepulse.plans.cleaning import faulty_rows, typed_rows
+from coursepulse.schemas import RAW_LOG_SCHEMA
 from coursepulse.sources.scratch import materialize
-from coursepulse.sources.tables import read_logs
+from coursepulse.sources.tables import read_log_lines, read_logs
+from tests.comparing import explained
 
 QUERIES = named_queries()
 
 
 @pytest.fixture
-def explain(capsys):
-    def physical_plan(rows):
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return physical_plan
-
-
-@pytest.fixture
-def plan(spark, sample_dir, explain):
-    return lambda name: explain(QUERIES[name](spark, sample_dir))
+def plan(spark, sample_dir):
+    return lambda name: explained(QUERIES[name](spark, sample_dir))
 
 
 def shuffles(plan):
@@ -80,14 +73,19 @@ def test_top_courses_are_cut_down_before_the_shuffle(plan):
         ("course_peak_week_funding_split", 2),
     ],
 )
-def test_number_of_shuffles_and_no_python_in_the_plan(plan, name, count):
-    physical = plan(name)
-    assert shuffles(physical) == count
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", physical)
+def test_number_of_shuffles(plan, name, count):
+    assert shuffles(plan(name)) == count
+
+
+def test_the_code_for_each_row_is_short_enough_for_the_jvm_to_optimise(spark, sample_dir):
+    logs, lines = read_logs(spark, sample_dir), read_log_lines(spark, sample_dir)
+    for rows in (check_records(lines, RAW_LOG_SCHEMA), typed_rows(logs), faulty_rows(logs)):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
+        assert max(map(int, sizes)) < 8000
 
 
-def test_cleaning_does_not_shuffle(spark, sample_dir, explain):
-    assert shuffles(explain(typed_rows(read_logs(spark, sample_dir)))) == 0
+def test_cleaning_does_not_shuffle(spark, sample_dir):
+    assert shuffles(explained(typed_rows(read_logs(spark, sample_dir)))) == 0
 
 
 @pytest.mark.parametrize("name", ["type_violations", "primary_key_violations"])
@@ -96,11 +94,11 @@ def test_each_line_is_split_once(plan, name):
 
 
 @pytest.mark.parametrize("edges_per_slice", [2, 100])
-def test_a_matrix_product_does_not_shuffle_the_edges(spark, as_if_huge, explain, edges_per_slice):
+def test_a_matrix_product_does_not_shuffle_the_edges(spark, as_if_huge, edges_per_slice):
     vector = materialize(spark.range(3).selectExpr("id node", "1D value"))
     edges = materialize(spark.range(9).selectExpr("id % 3 source", "id target", "1D weight"))
     with SparseMatrix(edges, edges_per_slice) as matrix:
         assert matrix.times(vector).count() == 9
-        step = explain(matrix.times(vector))
+        step = explained(matrix.times(vector))
     join_down_to_edges = re.search(r"Join \[source.*?InMemoryTableScan", step, re.DOTALL).group()
     assert shuffles(join_down_to_edges) == 0

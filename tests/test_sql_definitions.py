@@ -1,11 +1,16 @@
-"""Every query that has a plain SQL definition returns what that SQL returns."""
+"""Every query that has a plain SQL definition returns what that SQL returns.
+
+It does so without a cross join, and without sending rows through Python.
+"""
+
+import re
 
 import pyarrow as pa
 import pytest
 
 from coursepulse.cli import named_queries
 from coursepulse.definitions import sql_definitions
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, explained, run_sql
 
 QUERIES = named_queries()
 SQL = sql_definitions(
@@ -15,8 +20,9 @@ ORDERED = {"grade_distribution", "weekly_average_activity", "peak_activity_by_fu
 
 
 def check(spark, name, data_dir):
-    expected = run_sql(data_dir, SQL[name])
-    assert_same(QUERIES[name](spark, data_dir), expected, ordered=name in ORDERED)
+    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name])
+    assert_same(result, expected, ordered=name in ORDERED)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", explained(result))
     return expected.num_rows
 
 
