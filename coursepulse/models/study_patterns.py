@@ -79,5 +79,8 @@ def _distinct_weeks(profiles: DataFrame) -> list[int]:
 def _assign(students: DataFrame, clusters: int, seed: int) -> DataFrame:
     if students.isEmpty():
         return students.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=100, tol=5e-4, solver="row", predictionCol="cluster_id"
+    )
     return k_means.fit(students).transform(students)

@@ -104,10 +104,15 @@ def test_clusters_are_tight_and_their_means_are_saved(spark, store, data_dir):
     assert np.allclose([row.mean_shares for row in saved], means)
 
 
-def test_identical_students_form_one_cluster(spark, store):
-    logs = log_frame(spark, [log(1, student, 6, student) for student in (1, 2, 3)])
-    clusters = study_patterns.study_pattern_clusters(store, logs)
-    assert {row[2:] for row in rows_of(clusters)} == {(0, 0.0)}
+@pytest.mark.parametrize(("patterns", "students"), [(1, 1), (1, 30), (2, 2), (3, 90), (4, 4)])
+def test_few_distinct_patterns_each_get_a_cluster(spark, store, patterns, students):
+    rows = [
+        log(1, student, week, 9 if week == student % patterns else 1)
+        for student in range(students)
+        for week in range(24)
+    ]
+    clusters = study_patterns.study_pattern_clusters(store, log_frame(spark, rows))
+    assert {row[2:] for row in rows_of(clusters)} == {(number, 0.0) for number in range(patterns)}
 
 
 @pytest.mark.parametrize("data", ["large_sample_dir", "odd_dir"])
