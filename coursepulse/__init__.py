@@ -1,7 +1,13 @@
 """Load, check, clean and analyse the weekly activity logs of a learning portal on Spark."""
 
 import logging
+import sys
 
-__version__ = "0.1.0"
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())
+
+# Functions that run in tasks travel with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

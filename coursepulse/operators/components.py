@@ -3,13 +3,15 @@
 In each pass every node joins whichever of itself and its neighbours has the smallest hash, and the
 graph is redrawn between the chosen nodes. The graph shrinks by a constant factor on average, so the
 number of passes grows with the logarithm of a component's size, even if it is one long chain.
+Once few enough links are left to be broadcast, one task unites them and saves the last passes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.joins import Lookup
-from coursepulse.sources.scratch import materialize
+from coursepulse.operators.disjoint_sets import leaders_of_links
+from coursepulse.operators.joins import Lookup, broadcast_limit
+from coursepulse.sources.scratch import ScratchTable
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -25,28 +27,30 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node of its component, and ``size`` the number of nodes in it.
     """
-    leaders = _final_leaders(links)
+    leaders = component_leaders(links).rows
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return Lookup.of(components, ["leader"]).join(leaders).drop("leader")
 
 
-def _final_leaders(links: DataFrame) -> DataFrame:
-    """A stored table that gives all nodes of a component the same ``leader``."""
-    links = materialize(links.select("source", "target"))
+def component_leaders(links: DataFrame) -> Lookup:
+    """A lookup by ``node`` that gives all linked nodes of a component the same ``leader``."""
+    left = ScratchTable(links.select("source", "target"))
     passes: list[Lookup] = []
-    while not passes or not links.isEmpty():
-        passes.append(_choose_leaders(links, seed=len(passes)))
-        links = materialize(_contract(links, passes[-1]))
+    while left.count > broadcast_limit(links.sparkSession):
+        passes.append(_choose_leaders(left.rows, seed=len(passes)))
+        before, left = left, ScratchTable(_contract(left.rows, passes[-1]))
+        before.discard()
+    last_pass = left.rows.coalesce(1).mapInArrow(leaders_of_links, "node long, leader long")
 
     # Resolving from the last pass to the first keeps each join as small as that pass's graph.
-    resolved = passes.pop()
+    resolved = Lookup.of(last_pass, ["node"])
     for earlier in reversed(passes):
         onward = resolved.renamed(node="leader", leader="final").join(earlier.rows, "left")
         leaders = onward.select("node", F.coalesce("final", "leader").alias("leader"))
-        resolved = Lookup(materialize(leaders), ["node"], earlier.count)
-    return resolved.rows
+        resolved = Lookup.of(leaders, ["node"])
+    return resolved
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Lookup:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import all_of
-from coursepulse.sources.scratch import materialize
+from coursepulse.sources.scratch import ScratchTable, materialize
 
 # The most rows that are ever broadcast. Lookup rows are a few numbers or one file path wide.
 BROADCAST_ROWS_SETTING = "spark.coursepulse.maxBroadcastRows"
@@ -16,6 +16,11 @@ DEFAULT_BROADCAST_ROWS = 500_000
 _SIGHTINGS_OF_HOT_KEY = 100
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows of a computed table that a single task may be handed whole."""
+    return max(1, int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))))
+
+
 class Lookup:
     """A table with at most one row per key, counted so that joins can pick a safe strategy.
 
@@ -30,13 +35,21 @@ class Lookup:
         self.rows = rows
         self.keys = list(keys)
         self.count = rows.count() if count is None else count
-        setting = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-        self._limit = max(1, int(setting))
+        self._limit = broadcast_limit(rows.sparkSession)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute the rows once and store them in the shared folder."""
-        return cls(materialize(rows), keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> "Lookup":
+        """Compute the rows once and store them in the shared folder.
+
+        Where rows hold arrays, give their length as the ``weight``: the limit then bounds elements.
+        """
+        stored = ScratchTable(rows, weight)
+        return cls(stored.rows, keys, stored.count)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether joins broadcast the whole lookup, and so leave the other side where it is."""
+        return self.count <= self._limit
 
     def renamed(self, **new_names: str) -> "Lookup":
         """The same lookup with columns renamed, given as ``old="new"``."""
@@ -50,7 +63,7 @@ class Lookup:
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Splitting off hot keys reads
         ``rows`` up to three times; rows that are ``costly`` to compute are stored first then.
         """
-        if self.count <= self._limit:
+        if self.is_small:
             joined = rows.join(F.broadcast(self.rows), self.keys, how)
         else:
             joined = self._join_hot_keys_apart(materialize(rows) if costly else rows, how)

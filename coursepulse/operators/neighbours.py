@@ -13,7 +13,6 @@ and further orders are added until the sample's neighbours are good enough.
 import logging
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,9 +35,6 @@ _MATCHES = "id long, peer long, similarity double"
 
 logger = logging.getLogger(__name__)
 
-# Sends these functions along with the tasks, so executors do not need this package.
-cloudpickle.register_pickle_by_value(cosines)
-
 
 def nearest_neighbours(
     vectors: DataFrame,

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.sources.files import OwnFolder, literal_path
 
@@ -17,8 +18,8 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session without one gets a temporary folder. On a cluster that would not be visible to
-    the executors, so the setting is required there.
+    A local session without one gets a temporary folder, which is removed when the application ends.
+    On a cluster that would not be visible to the executors, so the setting is required there.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -26,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coursepulse-"))
+    temporary = OwnFolder(spark, tempfile.gettempdir(), "coursepulse")
+    context.setCheckpointDir(str(temporary))
+    temporary.remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -36,22 +39,24 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 class ScratchTable:
-    """Rows computed once and written as Parquet.
+    """Rows computed once, written as Parquet and counted on the way.
 
     This cuts the lineage, fixes values that would differ on recomputation, and gives the planner
     the true size of the rows. The files last until the enclosing ``scratch_scope`` ends, or else
-    until the application does.
+    until the application does. With a ``weight``, each row adds that to the count in place of 1.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, weight: Column | None = None):
         spark = rows.sparkSession
         self._folder = new_folder(spark, "scratch")
         if (scope := _scope.get()) is not None:
             scope.callback(self.discard)
+        written, count = Observation(), F.count("*") if weight is None else F.sum(weight)
         try:
-            rows.write.parquet(str(self._folder))
+            rows.observe(written, count.alias("count")).write.parquet(str(self._folder))
         finally:
             self._folder.remove_at_exit()
+        self.count: int = written.get["count"] or 0
         self.rows = spark.read.schema(rows.schema).parquet(literal_path(self._folder))
 
     def discard(self) -> None:

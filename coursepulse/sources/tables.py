@@ -31,36 +31,37 @@ def table_locations(spark: SparkSession, data_dir: str, table: str) -> list[str]
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log as it is stored: the averages are text if it is raw and floats if cleaned."""
-    return _read(spark, data_dir, LOGS)
+    return read_table(spark, data_dir, LOGS)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without its averages. That part is the same before and after cleaning."""
-    return _read(spark, data_dir, LOGS, schemas.FACT_SCHEMA)
+    return read_table(spark, data_dir, LOGS, schemas.FACT_SCHEMA)
 
 
 def read_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department lookup."""
-    return _read(spark, data_dir, DEPARTMENTS, schemas.DEPARTMENT_SCHEMA)
+    return read_table(spark, data_dir, DEPARTMENTS, schemas.DEPARTMENT_SCHEMA)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and corrected log rows."""
-    return _read(spark, data_dir, UPDATES, schemas.UPDATE_SCHEMA)
+    return read_table(spark, data_dir, UPDATES, schemas.UPDATE_SCHEMA)
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines of the log's CSV exports."""
-    return _read(spark, data_dir, LOG_LINES, schemas.EXPORT_LINE_SCHEMA)
+    return read_table(spark, data_dir, LOG_LINES, schemas.EXPORT_LINE_SCHEMA)
 
 
 def read_department_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines of the lookup's CSV exports."""
-    return _read(spark, data_dir, DEPARTMENT_LINES, schemas.EXPORT_LINE_SCHEMA)
+    return read_table(spark, data_dir, DEPARTMENT_LINES, schemas.EXPORT_LINE_SCHEMA)
 
 
-def _read(
+def read_table(
     spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None
 ) -> DataFrame:
+    """Any table of a data folder or store; with a ``schema``, only those columns."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*map(literal_path, table_locations(spark, data_dir, table)))

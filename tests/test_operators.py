@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators import components
 from coursepulse.operators.histograms import histogram, quantiles
-from coursepulse.operators.joins import Lookup
+from coursepulse.operators.joins import BROADCAST_ROWS_SETTING, Lookup
 from coursepulse.operators.linear_system import SparseMatrix, solve
 from coursepulse.operators.neighbours import nearest_neighbours
 from coursepulse.operators.ordering import number_rows, with_previous
 from coursepulse.operators.overlap import overlapping_sets
-from tests.building import frame
+from tests.building import frame, settings
 from tests.comparing import assert_same, rows_of, sorted_rows
 
 LINKS = "source long, target long"
@@ -101,9 +101,10 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
 
     monkeypatch.setattr(components, "_choose_leaders", counting)
     links = [(node, node + 1) for node in range(500) if node != 300]
-    found = components.connected_components(frame(spark, links, LINKS))
+    with settings(spark, {BROADCAST_ROWS_SETTING: "100"}):
+        found = components.connected_components(frame(spark, links, LINKS))
     assert sorted_rows(found) == brute_force_components(links)
-    assert len(seeds) <= 14
+    assert 1 <= len(seeds) <= 4
 
 
 def brute_force_overlaps(memberships, min_common, min_jaccard):
