@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.models import queries as model_queries
-from coursepulse.plans import cleaning, loading, reporting, updates
+from coursepulse.plans import cleaning, consolidation, loading, named_tables, reporting, updates
 from coursepulse.plans import queries as job_queries
 from coursepulse.quality import queries as audit_queries
 from coursepulse.reports import queries as report_queries
@@ -20,7 +20,6 @@ from coursepulse.sources.store import Store
 from coursepulse.sources.tables import DEPARTMENTS, LOGS
 from coursepulse.streaming import ingest
 from coursepulse.streaming import queries as stream_queries
-from coursepulse.streaming.runner import export_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -47,10 +46,18 @@ def _bootstrap(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load, repair and retype the log under one table name, and describe each stage."""
+    database = Database(spark, args.database) if args.database else None
+    return named_tables.maintain_named_tables(
+        Store(spark, args.store), args.log_folder, args.department_folder, database
+    )
+
+
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the log exports that are new in a folder, once or continuously."""
-    store, lines = Store(spark, args.store), export_stream(spark, args.log_folder)
-    ingest.load_arriving_logs(lines, store, args.every).awaitTermination()
+    store = Store(spark, args.store)
+    ingest.load_arriving_logs(args.log_folder, store, args.every).awaitTermination()
     return ingest.file_status(store)
 
 
@@ -65,6 +72,13 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return updates.merge_log_updates(Store(spark, args.store), delivered)
 
 
+def _consolidate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Resolve a store's log, a folder of exports and a table of updates into one trusted log."""
+    store = Store(spark, args.store)
+    delivered = spark.read.schema(UPDATE_SCHEMA).parquet(args.updates)
+    return consolidation.consolidate_logs(store, store.read(LOGS), args.log_folder, delivered)
+
+
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Save the semester's reports on a store's log."""
     store = Store(spark, args.store)
@@ -85,8 +99,8 @@ def _unused(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a data folder or a store."""
-    target = {"target": args.target} if "target" in args else {}
-    return args.query(spark, args.data, **target)
+    options = {name: getattr(args, name) for name in ("target", "strict") if name in args}
+    return args.query(spark, args.data, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,13 +119,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(operand)
         return subparser
 
-    bootstrap = add(_bootstrap, "store", "log_folder", "department_folder")
-    bootstrap.add_argument("--database", help="the catalog database to register the tables in")
+    for first_load in (_bootstrap, _prepare):
+        load = add(first_load, "store", "log_folder", "department_folder")
+        load.add_argument("--database", help="the catalog database to register the tables in")
     watch = add(_watch, "store", "log_folder")
     watch.add_argument("--every", help='keep running, and look this often, such as "5 minutes"')
     clean = add(_clean, "store")
     clean.add_argument("--strict", action="store_true", help="refuse the run for any faulty value")
     add(_merge, "store", "updates")
+    add(_consolidate, "store", "log_folder", "updates")
     add(_report, "store")
     add(_show, "store", "table")
     add(_unused, "store")
@@ -123,8 +139,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser = names.add_parser(name, help=query.__doc__, parents=[output])
         subparser.set_defaults(command=_query, query=query)
         subparser.add_argument("data", help="a folder of <table>.parquet, or a store")
-        if "target" in inspect.signature(query).parameters:
+        parameters = inspect.signature(query).parameters
+        if "target" in parameters:
             subparser.add_argument("--target", help="the store to save into")
+        if "strict" in parameters:
+            subparser.add_argument("--strict", action="store_true", help="refuse any faulty value")
     return parser
 
 

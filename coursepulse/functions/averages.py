@@ -52,3 +52,9 @@ def is_faulty(column: str) -> Column:
     text = F.col(column)
     unreadable = text.isNotNull() & ~is_readable(text)
     return unreadable & (text != "") if may_be_empty(column) else unreadable
+
+
+def fault_reason(text: Column) -> Column:
+    """Why a faulty average is one: it is ``empty``, ``out_of_range`` or ``malformed``."""
+    overflows = text.rlike(_NUMBER)
+    return F.when(text == "", "empty").when(overflows, "out_of_range").otherwise("malformed")

@@ -24,14 +24,20 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
         .sortWithinPartitions(group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    return number_across_slices(materialize(sliced), group, "_slice", "_serial")
+    stored = materialize(sliced)
+    return (
+        slice_shifts(stored, group, "_slice", "_serial")
+        .join(stored)
+        .withColumn("position", F.col("_serial") + F.col("_shift"))
+        .drop("_slice", "_serial", "_shift", "_first")
+    )
 
 
-def number_across_slices(stored: DataFrame, group: str, slice_: str, serial: str) -> DataFrame:
-    """Turn serial numbers, consecutive within each slice of a group, into positions in the group.
+def slice_shifts(stored: DataFrame, group: str, slice_: str, serial: str) -> Lookup:
+    """Per slice of a group, the ``_shift`` that turns its serial numbers into positions from 1.
 
-    Slices follow each other in the order of ``slice_``. The two columns are replaced by
-    ``position`` and ``group_size``. ``stored`` is read twice and must not change in between.
+    Serials are consecutive within a slice, from its ``_first``, and slices follow each other in the
+    order of ``slice_``. The lookup also has the ``group_size``.
     """
     in_group = Window.partitionBy(group)
     rows_before = F.sum("_rows").over(in_group.orderBy(slice_)) - F.col("_rows")
@@ -41,16 +47,12 @@ def number_across_slices(stored: DataFrame, group: str, slice_: str, serial: str
         .select(
             group,
             slice_,
+            "_first",
             (rows_before + 1 - F.col("_first")).alias("_shift"),
             F.sum("_rows").over(in_group).alias("group_size"),
         )
     )
-    return (
-        Lookup.of(shifts, [group, slice_])
-        .join(stored)
-        .withColumn("position", F.col(serial) + F.col("_shift"))
-        .drop(slice_, serial, "_shift")
-    )
+    return Lookup.of(shifts, [group, slice_])
 
 
 def with_previous(

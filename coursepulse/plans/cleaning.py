@@ -9,17 +9,22 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from coursepulse.functions.averages import is_faulty, read_average, to_number, with_decimal_point
+from coursepulse.functions.averages import (
+    fault_reason,
+    is_faulty,
+    read_average,
+    to_number,
+    with_decimal_point,
+)
 from coursepulse.functions.predicates import any_of, known
 from coursepulse.operators.joins import Lookup
 from coursepulse.operators.sampling import preview, sample_table
 from coursepulse.plans.tables import rewrite_table
 from coursepulse.quality.averages import comma_in
-from coursepulse.reports.activity import overall_average_activity
 from coursepulse.schemas import (
     AVERAGES,
     COUNTERS,
@@ -30,10 +35,10 @@ from coursepulse.schemas import (
 )
 from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store
-from coursepulse.sources.tables import LOGS
+from coursepulse.sources.tables import LOGS, REJECTED_LOGS, TYPED_LOGS
 
-TYPED_LOGS = "typed_logs"
 FAULTY_LOGS = "faulty_logs"
+FAULT_REPORT = "retype_faults"
 TYPED_UPDATES = "typed_updates"
 BATCH_LEDGER = "update_batches"
 
@@ -70,22 +75,26 @@ def retype_strictly(rows: DataFrame, columns: Sequence[str] = AVERAGES) -> DataF
     return rows.withColumns({column: strict(column) for column in _text_columns(rows, columns)})
 
 
-def fault_free_rows(rows: DataFrame, columns: Sequence[str] = AVERAGES) -> DataFrame:
-    """The rows without a fault in the columns, unchanged."""
-    return rows.where(~_has_fault(_text_columns(rows, columns)))
-
-
 def typed_rows(rows: DataFrame, columns: Sequence[str] = AVERAGES) -> DataFrame:
     """The rows without a fault in the columns, with those columns as floats."""
-    floats = {column: to_number(F.col(column)) for column in _text_columns(rows, columns)}
-    return fault_free_rows(rows, columns).withColumns(floats)
+    texts = _text_columns(rows, columns)
+    return rows.where(~has_fault(texts)).withColumns(as_floats(texts))
 
 
 def faulty_rows(rows: DataFrame, columns: Sequence[str] = AVERAGES) -> DataFrame:
     """The rows that ``typed_rows`` leaves out, unchanged, with their ``faulty_columns``."""
     texts = _text_columns(rows, columns)
-    names = F.array(*(F.when(is_faulty(column), column) for column in texts)).cast("array<string>")
-    return rows.where(_has_fault(texts)).withColumn("faulty_columns", F.array_compact(names))
+    return rows.where(has_fault(texts)).withColumn("faulty_columns", _faulty_columns(texts))
+
+
+def has_fault(columns: Sequence[str]) -> Column:
+    """Any of these text averages is faulty."""
+    return any_of(is_faulty(column) for column in columns)
+
+
+def as_floats(columns: Sequence[str]) -> dict[str, Column]:
+    """The values of these text averages, by name, for rows that have no fault in them."""
+    return {column: to_number(F.col(column)) for column in columns}
 
 
 def rebuild_running_averages(logs: DataFrame) -> DataFrame:
@@ -125,20 +134,45 @@ def clean_logs(store: Store, logs: DataFrame | None = None, strict: bool = False
         source = commit.read(LOGS) if logs is None else logs
         sample = sample_table(source).collect()
         _log_rows("Raw rows", sample)
-        add_cleaned_logs(commit, source, strict)
-    typed = commit.read(TYPED_LOGS)
-    mean = overall_average_activity(typed).first().total_average_activity
+        mean = add_cleaned_logs(commit, source, strict=strict)
     logger.info("Mean %s of the typed table: %s", TOTAL_AVERAGE, mean)
-    return Cleaning(sample, typed, commit.read(FAULTY_LOGS), mean)
-
-
-def add_cleaned_logs(commit: Commit, logs: DataFrame, strict: bool = False) -> None:
-    """Write the typed log and its quarantine as part of a commit."""
-    faulty = commit.replace(FAULTY_LOGS, faulty_rows(logs))
-    if strict and (example := faulty.first()):
-        texts = {column: example[column] for column in example.faulty_columns}
-        raise FaultyAveragesError(f"Rows with faulty averages: {faulty.count()}, such as {texts}")
-    commit.replace(TYPED_LOGS, typed_rows(logs))
+    return Cleaning(sample, commit.read(TYPED_LOGS), commit.read(FAULTY_LOGS), mean)
+
+
+def add_cleaned_logs(
+    commit: Commit, logs: DataFrame, columns: Sequence[str] = AVERAGES, strict: bool = False
+) -> float | None:
+    """Write the log with these columns typed, and its quarantine; return its mean activity."""
+    faulty, mean = _retype_into(commit, TYPED_LOGS, logs, columns, strict)
+    commit.replace(FAULTY_LOGS, faulty)
+    return mean
+
+
+def retype_in_steps(
+    store: Store,
+    steps: Sequence[Sequence[str]] = ((TOTAL_AVERAGE,), DETAIL_AVERAGES),
+    logs: DataFrame | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Make averages of the store's log floats in place, and return the report of all faults.
+
+    Each step checks its own columns and is published on its own. Its faulty rows move whole to
+    ``REJECTED_LOGS``, with all averages as text, and each fault goes into ``FAULT_REPORT`` with its
+    text, reason and key. If ``strict``, a fault raises ``FaultyAveragesError`` and refuses its
+    step. A step whose columns are floats already is skipped. ``logs`` is the table to start from
+    while the store has none.
+    """
+    for number, columns in enumerate(steps, start=1):
+        current = store.current()
+        source = current.read(LOGS) if logs is None or LOGS in current.tables else logs
+        if FAULT_REPORT in current.tables and not _text_columns(source, columns):
+            continue
+        with store.commit() as commit:
+            faulty, _ = _retype_into(commit, LOGS, source, columns, strict)
+            faulty = faulty.withColumns({name: F.col(name).cast("string") for name in AVERAGES})
+            commit.append(REJECTED_LOGS, faulty)
+            commit.append(FAULT_REPORT, _faults(faulty).select(F.lit(number).alias("step"), "*"))
+    return store.read(FAULT_REPORT)
 
 
 @scratch_scope()
@@ -160,7 +194,7 @@ def clean_batches(store: Store, updates: DataFrame) -> DataFrame:
 
 def batch_verdicts(updates: DataFrame) -> DataFrame:
     """Per batch: rows, rows to repair, faulty rows, whether it commits, and then its mean."""
-    faults = F.count_if(_has_fault(AVERAGES))
+    faults = F.count_if(has_fault(AVERAGES))
     mean = F.avg(read_average(F.col(TOTAL_AVERAGE)))
     return updates.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
@@ -176,8 +210,44 @@ def _text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if isinstance(rows.schema[column].dataType, StringType)]
 
 
-def _has_fault(columns: Sequence[str]) -> Column:
-    return any_of(is_faulty(column) for column in columns)
+def _faulty_columns(columns: Sequence[str]) -> Column:
+    names = F.array(*(F.when(is_faulty(column), column) for column in columns))
+    return F.array_compact(names.cast("array<string>"))
+
+
+def _retype_into(
+    commit: Commit, table: str, logs: DataFrame, columns: Sequence[str], strict: bool
+) -> tuple[DataFrame, float | None]:
+    """Make the fault-free rows the table. Returns the faulty ones, and the table's mean activity.
+
+    One pass classifies the rows, writes both kinds apart and takes the mean.
+    """
+    texts, is_bad = _text_columns(logs, columns), F.isnotnull("faulty")
+    classified = logs.withColumn("faulty_columns", _faulty_columns(texts))
+    faulty = F.when(F.size("faulty_columns") > 0, F.struct(*classified.columns))
+    rows = classified.withColumns({"faulty": faulty, **as_floats(texts)}).drop("faulty_columns")
+    seen, activity = Observation(), F.when(~is_bad, F.col(TOTAL_AVERAGE).try_cast("float"))
+    observed = rows.observe(seen, F.count_if(is_bad).alias("faults"), F.avg(activity).alias("mean"))
+    parts = commit.write_sections(table, observed, F.when(is_bad, "faulty").otherwise("typed"))
+
+    faults = seen.get["faults"]
+    set_aside = commit.scan([parts.pop("faulty")] if faults else [], rows.schema).select("faulty.*")
+    if faults and strict:
+        example = set_aside.first()
+        values = {column: example[column] for column in example.faulty_columns}
+        raise FaultyAveragesError(f"Rows with faulty averages: {faults}, such as {values}")
+    if faults:
+        logger.warning("Rows with faulty averages were set aside: %d", faults)
+    commit.replace_parts(table, rows.drop("faulty").schema, list(parts.values()))
+    return set_aside, seen.get["mean"]
+
+
+def _faults(faulty: DataFrame) -> DataFrame:
+    texts = F.map_from_arrays(F.lit(list(AVERAGES)), F.array(*AVERAGES))
+    raw_text = texts[F.col("column_name")]
+    return faulty.withColumn("column_name", F.explode("faulty_columns")).select(
+        "column_name", raw_text.alias("raw_text"), fault_reason(raw_text).alias("reason"), *LOG_KEY
+    )
 
 
 def _committed(ledger: DataFrame) -> DataFrame:

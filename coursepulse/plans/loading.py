@@ -1,32 +1,50 @@
 """Loading CSV exports into checked tables.
 
 A file is loaded completely or not at all, and a ledger says for every file which it was.
+
+All loads of the log share one ledger. It knows a file by its number, or by its path below the
+export folder if it has none, so an export is loaded once even if its folder moves.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from coursepulse import schemas
 from coursepulse.operators.joins import Lookup
-from coursepulse.operators.records import check_records, is_record, is_valid, without_headers
+from coursepulse.operators.records import check_records, is_record, is_valid
 from coursepulse.quality.constraints import key_violations
 from coursepulse.quality.inventory import row_count
 from coursepulse.sources.catalog import Database
-from coursepulse.sources.exports import land_records, read_export_lines, with_file_id, with_serials
+from coursepulse.sources.exports import file_totals, list_exports, read_export_lines
 from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store, Version
-from coursepulse.sources.tables import DEPARTMENTS, LOGS
+from coursepulse.sources.tables import DEPARTMENTS, LOGS, NAMED_TABLES
 
 LOG_LEDGER = "log_files"
+CLASHING_FILES = "clashing_log_files"
 DEPARTMENT_LEDGER = "department_files"
-LENIENT_LEDGER = "lenient_log_files"
 INVALID_RECORDS = "invalid_log_records"
 
-LOADED, REFUSED = "loaded", "refused"
+# Of a salvaged file, the lenient load has stored the valid records and quarantined the others.
+LOADED, REFUSED, SALVAGED = "loaded", "refused", "salvaged"
+
+LEDGER_SCHEMA = schemas.schema_of(
+    export=StringType(),
+    file=StringType(),
+    name=StringType(),
+    bytes=LongType(),
+    file_id=LongType(),
+    record_count=LongType(),
+    invalid_count=LongType(),
+    first_invalid_line=LongType(),
+    status=StringType(),
+)
 
-_REFUSALS_LOGGED = 10
+_FILES_LOGGED = 10
 
 logger = logging.getLogger(__name__)
 
@@ -34,18 +52,19 @@ logger = logging.getLogger(__name__)
 def load_logs(store: Store, folder: str) -> DataFrame:
     """Append the valid log exports of a folder to the raw log table, and return that table.
 
-    Files that are already loaded are skipped. A refused file is checked again, so it can be fixed
-    in place.
+    Files that are already loaded are not read. A refused file is checked again, so it can be fixed
+    in place. Files that claim the same number, or that of a loaded file with another name or size,
+    are not loaded; they are logged and listed in ``CLASHING_FILES``.
     """
     with store.commit() as commit:
-        add_log_files(commit, read_export_lines(store.spark, folder))
+        add_log_files(commit, folder)
         return commit.read(LOGS)
 
 
 def load_departments(store: Store, folder: str) -> DataFrame:
     """Replace the department lookup by the newest sound export of a folder, and return it."""
     with store.commit() as commit:
-        add_department_files(commit, read_export_lines(store.spark, folder))
+        add_department_files(commit, folder)
         return commit.read(DEPARTMENTS)
 
 
@@ -54,15 +73,14 @@ def bootstrap_database(
 ) -> DataFrame:
     """Load both kinds of export, register the two tables by name, and return ``load_audit``.
 
-    The names show the tables as this run leaves them. Running it again loads only new files, and
-    brings the names up to date.
+    From then on the names follow every load, merge and repair of the store, and the cleaned log
+    gets one too. Running this again loads only new files.
     """
     with store.commit() as commit:
-        add_log_files(commit, read_export_lines(store.spark, log_folder))
-        add_department_files(commit, read_export_lines(store.spark, department_folder))
-    database = database or Database.for_folder(store.spark, store.root)
-    for table in (LOGS, DEPARTMENTS):
-        database.register(table, commit.folders(table))
+        add_log_files(commit, log_folder)
+        add_department_files(commit, department_folder)
+        database = database or store.refresh_names() or Database.for_folder(store.spark, store.root)
+        commit.name_tables(database, NAMED_TABLES)
     return load_audit(commit)
 
 
@@ -70,58 +88,104 @@ def bootstrap_database(
 def load_valid_log_records(store: Store, lines: DataFrame) -> DataFrame:
     """The lenient load: append every valid record to the raw log, and quarantine the others.
 
-    ``lines`` has the columns of ``schemas.EXPORT_LINE_SCHEMA``. Files that an earlier lenient load
-    has taken are skipped. Returns the quarantine: each invalid record with its place and reason.
+    ``lines`` has the columns of ``schemas.EXPORT_LINE_SCHEMA``. Files that any load has taken are
+    skipped, and refused ones are salvaged. Returns the quarantine: each invalid record with its
+    place and reason.
     """
     with store.commit() as commit:
-        if LENIENT_LEDGER in commit.tables:
-            taken = Lookup(commit.read(LENIENT_LEDGER).select("file_id"), ["file_id"])
-            lines = taken.join(lines, "left_anti")
-        records = materialize(check_records(without_headers(lines), schemas.RAW_LOG_SCHEMA))
-        invalid = records.where(~is_valid()).select(*lines.columns, "reason", "column_name")
-        commit.append(LOGS, records.where(is_valid()).select(*schemas.LOG_COLUMNS))
-        commit.append(INVALID_RECORDS, invalid)
-        commit.append(LENIENT_LEDGER, _totals_by(records, "file_id"))
+        if LOG_LEDGER in commit.tables:
+            taken = commit.read(LOG_LEDGER).where(F.col("status") != REFUSED).select("file_id")
+            lines = Lookup.of(taken, ["file_id"]).join(lines, "left_anti")
+        checked = materialize(check_records(lines, schemas.RAW_LOG_SCHEMA))
+        invalid = is_record() & ~is_valid()
+        commit.append(LOGS, checked.where(is_record() & is_valid()).select(*schemas.LOG_COLUMNS))
+        quarantined = checked.where(invalid).select(*lines.columns, "reason", "column_name")
+        commit.append(INVALID_RECORDS, quarantined)
+        totals = checked.groupBy("file_id").agg(
+            F.count_if(is_record()).alias("record_count"),
+            F.count_if(invalid).alias("invalid_count"),
+            F.min(F.when(invalid, F.col("line_no"))).alias("first_invalid_line"),
+            F.when(F.bool_or(invalid), SALVAGED).otherwise(LOADED).alias("status"),
+        )
+        entries = totals.withColumn("export", F.col("file_id").cast("string")).to(LEDGER_SCHEMA)
+        commit.upsert(LOG_LEDGER, entries, ["export"])
         return commit.read(INVALID_RECORDS)
 
 
 @scratch_scope()
-def add_log_files(commit: Commit, lines: DataFrame) -> None:
-    """Check whole log files, given as ``read_export_lines``, and append the valid ones."""
-    lines = with_serials(lines)
-    if LOG_LEDGER in commit.tables:
-        lines = Lookup.of(_loaded(commit.read(LOG_LEDGER)), ["file"]).join(lines, "left_anti")
-    records = land_records(lines, schemas.RAW_LOG_SCHEMA)
-    ledger = materialize(_with_status(_file_totals(records), "invalid_count"))
-    accepted = Lookup(_loaded(ledger), ["file"]).join(without_headers(records), "left_semi")
-    commit.append(LOGS, accepted.select(*schemas.LOG_COLUMNS))
-    commit.upsert(LOG_LEDGER, ledger, ["file"])
-    _warn_of_refusals(ledger, LOG_LEDGER)
+def add_log_files(commit: Commit, folder: str, only: Sequence[str] | None = None) -> None:
+    """Check the folder's log files that are not loaded yet, and append the valid ones.
+
+    With ``only``, no files but those at these locations are looked at.
+    """
+    files = materialize(_compare_with_ledger(commit, list_exports(commit.spark, folder, only)))
+    # These are paths, which Spark lists in one place for any scan.
+    listed = files.select("location", "clashes", "due").collect()
+    if any(file.clashes for file in listed):
+        clashing = files.where("clashes").select("file", "file_id", "bytes")
+        commit.upsert(CLASHING_FILES, clashing, ["file"])
+        _warn_of(clashing, "claim another's number", CLASHING_FILES)
+    due = [file.location for file in listed if file.due]
+    if not due and LOG_LEDGER in commit.tables:
+        return
+
+    lines = read_export_lines(commit.spark, *(due if only or len(due) < len(listed) else [folder]))
+    checked = check_records(lines, schemas.RAW_LOG_SCHEMA)
+    parts = commit.write_sections(LOGS, checked, F.when(is_valid(), "valid").otherwise("invalid"))
+    checked = commit.scan(list(parts.values()), checked.schema)
+    totals = materialize(judge_files(checked))
+    if totals.where((F.col("status") == REFUSED) | F.col("passes_for_record")).isEmpty():
+        # The valid lines are exactly the rows to load, and need not be written again.
+        parts.pop("invalid", None)
+        commit.append_parts(LOGS, schemas.RAW_LOG_SCHEMA, list(parts.values()))
+    else:
+        commit.append(LOGS, accepted_records(checked, totals).select(*schemas.LOG_COLUMNS))
+        warn_of_refusals(totals, LOG_LEDGER)
+    entries = files.drop("file_id").join(totals, "file").select(*LEDGER_SCHEMA.names)
+    commit.upsert(LOG_LEDGER, entries, ["export"])
 
 
 @scratch_scope()
-def add_department_files(commit: Commit, lines: DataFrame) -> None:
-    """Check editions of the lookup, given as ``read_export_lines``, and store the newest sound one.
+def add_department_files(commit: Commit, folder: str) -> None:
+    """Check the folder's editions of the lookup, and store the newest sound one.
 
     Besides valid records, an edition needs ids that are unique and not null. If no edition is
     sound, a lookup that is already stored stays.
     """
-    records = land_records(with_serials(lines), schemas.DEPARTMENT_SCHEMA)
-    valid = without_headers(records).where(is_valid())
+    lines = read_export_lines(commit.spark, folder)
+    checked = materialize(check_records(lines, schemas.DEPARTMENT_SCHEMA))
+    totals = Lookup.of(file_totals(checked), ["file"])
+    valid = totals.join(checked).where(is_valid() & (F.col("serial") != F.col("header")))
     bad_keys = key_violations(valid, ["id"], within=["file"]).groupBy("file").count()
-    totals = _file_totals(records).join(bad_keys, "file", "left")
-    totals = totals.withColumn("bad_key_count", F.zeroifnull("count")).drop("count")
-    ledger = _with_status(totals, "invalid_count", "bad_key_count")
+    ledger = totals.rows.drop("header", "passes_for_record").join(bad_keys, "file", "left")
+    ledger = ledger.withColumn("bad_key_count", F.zeroifnull("count")).drop("count")
+    ledger = _with_status(ledger, "invalid_count", "bad_key_count")
     ledger = commit.replace(DEPARTMENT_LEDGER, ledger)
-    _warn_of_refusals(ledger, DEPARTMENT_LEDGER)
+    warn_of_refusals(ledger, DEPARTMENT_LEDGER)
 
     sound = ledger.where(F.col("status") == LOADED)
-    if DEPARTMENTS not in commit.tables or not sound.isEmpty():
-        newest = sound.orderBy(F.desc_nulls_last("file_id"), F.desc("file")).limit(1)
-        edition = valid.join(newest, "file", "left_semi")
+    newest = sound.orderBy(F.desc_nulls_last("file_id"), F.desc("file")).first()
+    if newest or DEPARTMENTS not in commit.tables:
+        edition = valid.where(F.col("file") == (newest and newest.file))
         commit.replace(DEPARTMENTS, edition.select(*schemas.DEPARTMENT_SCHEMA.names))
 
 
+def judge_files(checked: DataFrame) -> DataFrame:
+    """The ``file_totals`` of checked log lines, with each file's ``status``."""
+    return _with_status(file_totals(checked), "invalid_count")
+
+
+def accepted_records(checked: DataFrame, judged: DataFrame) -> DataFrame:
+    """The checked lines that are records of files which ``judge_files`` did not refuse."""
+    headers = judged.where(F.col("status") == LOADED).select("file", "file_id", "header")
+    return Lookup(headers, ["file"]).join(checked).where(F.col("serial") != F.col("header"))
+
+
+def warn_of_refusals(ledger: DataFrame, table: str) -> None:
+    """Log the first refused files of a ledger, if there are any, and the table that has all."""
+    _warn_of(refused_files(ledger), "were refused", table)
+
+
 def refused_files(ledger: DataFrame) -> DataFrame:
     """The refused files of a ledger, with their counts and their first invalid line."""
     return ledger.where(F.col("status") == REFUSED)
@@ -150,16 +214,19 @@ def load_audit(tables: Version) -> DataFrame:
     )
 
 
-def _file_totals(records: DataFrame) -> DataFrame:
-    return with_file_id(_totals_by(records, "file"))
-
-
-def _totals_by(records: DataFrame, file: str) -> DataFrame:
-    invalid = is_record() & ~is_valid()
-    return records.groupBy(file).agg(
-        F.count_if(is_record()).alias("record_count"),
-        F.count_if(invalid).alias("invalid_count"),
-        F.min(F.when(invalid, F.col("line_no"))).alias("first_invalid_line"),
+def _compare_with_ledger(commit: Commit, files: DataFrame) -> DataFrame:
+    """Add each file's key in the ledger, ``export``, and whether it ``clashes`` or is ``due``."""
+    ledger = commit.read(LOG_LEDGER, if_absent=LEDGER_SCHEMA).where(F.col("status") != REFUSED)
+    taken = ledger.select("export", F.struct("name", "bytes").alias("taken"))
+    export = F.coalesce(F.col("file_id").cast("string"), F.concat(F.lit("/"), "name"))
+    # The lenient load works from archived lines, and knows neither name nor size.
+    differs = F.isnotnull("taken.name") & (F.col("taken") != F.struct("name", "bytes"))
+    contested = F.isnull("taken.name") & (F.count("*").over(Window.partitionBy("export")) > 1)
+    return (
+        files.withColumn("export", export)
+        .join(taken, "export", "left")
+        .withColumn("clashes", differs | contested)
+        .withColumn("due", F.isnull("taken") & ~F.col("clashes"))
     )
 
 
@@ -168,11 +235,7 @@ def _with_status(totals: DataFrame, *fault_counts: str) -> DataFrame:
     return totals.withColumn("status", F.when(faults == 0, LOADED).otherwise(REFUSED))
 
 
-def _warn_of_refusals(ledger: DataFrame, table: str) -> None:
-    if refused := refused_files(ledger).take(_REFUSALS_LOGGED):
-        files = "\n".join(row.file for row in refused)
-        logger.warning("Files were refused. The table %s lists all, among them:\n%s", table, files)
-
-
-def _loaded(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("status") == LOADED).select("file")
+def _warn_of(files: DataFrame, what: str, table: str) -> None:
+    if some := files.take(_FILES_LOGGED):
+        paths = "\n".join(row.file for row in some)
+        logger.warning("Files %s. The table %s lists all, among them:\n%s", what, table, paths)

@@ -4,6 +4,8 @@ Jobs that save something take a ``target`` store. Without one they use a new sto
 folder. The jobs that start from CSV files are in ``loading`` and ``reporting``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import cleaning, loading, reporting, tables, updates
@@ -13,6 +15,7 @@ from coursepulse.sources.scratch import new_folder
 from coursepulse.sources.store import Store
 from coursepulse.sources.tables import (
     LOGS,
+    TYPED_LOGS,
     read_departments,
     read_facts,
     read_log_lines,
@@ -57,14 +60,26 @@ def fix_decimal_comma_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fix_decimal_commas(read_logs(spark, data_dir))
 
 
-def to_real_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log with ``s_all_avg`` as a float, less the rows where it is empty or junk."""
-    return cleaning.typed_rows(read_logs(spark, data_dir), [TOTAL_AVERAGE])
+def to_real_strict(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the log with ``s_all_avg`` as a float. Empty text or junk is quarantined or refused."""
+    return _retyped(Store(spark, target), read_logs(spark, data_dir), [TOTAL_AVERAGE], strict)
+
+
+def to_real_blank_as_null(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Store the log with the other four averages as floats. Junk is quarantined or refused."""
+    return _retyped(Store(spark, target), read_logs(spark, data_dir), DETAIL_AVERAGES, strict)
 
 
-def to_real_blank_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log with the other four averages as floats (empty is null), less the rows with junk."""
-    return cleaning.typed_rows(read_logs(spark, data_dir), DETAIL_AVERAGES)
+def retype_with_fault_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Retype the total average and then the other four, and return every fault with its reason."""
+    logs = read_logs(spark, data_dir)
+    return cleaning.retype_in_steps(Store(spark, target), logs=logs, strict=strict)
 
 
 def rebuild_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +126,9 @@ def semester_report_pack(
     """Save the semester's standard reports, and return their headline answers."""
     logs, departments = read_facts(spark, data_dir), read_departments(spark, data_dir)
     return reporting.semester_report_pack(Store(spark, target), logs, departments)
+
+
+def _retyped(store: Store, logs: DataFrame, columns: Sequence[str], strict: bool) -> DataFrame:
+    with store.commit() as commit:
+        cleaning.add_cleaned_logs(commit, logs, columns, strict)
+        return commit.read(TYPED_LOGS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.aggregates import total
 from coursepulse.functions.codes import FAILING_GRADE, GRADES, TOP_GRADE
-from coursepulse.plans.cleaning import TYPED_LOGS, add_cleaned_logs
+from coursepulse.plans.cleaning import add_cleaned_logs
 from coursepulse.plans.loading import add_department_files, add_log_files
 from coursepulse.quality.inventory import row_count
 from coursepulse.reports.activity import most_active_student, weekly_average_activity
@@ -20,10 +20,9 @@ from coursepulse.reports.funding import peak_activity_by_funding
 from coursepulse.reports.grades import grade_distribution
 from coursepulse.reports.joint_teaching import shared_courses
 from coursepulse.schemas import TOTAL_AVERAGE
-from coursepulse.sources.exports import read_export_lines
 from coursepulse.sources.scratch import materialize, scratch_scope
 from coursepulse.sources.store import Store, Version
-from coursepulse.sources.tables import DEPARTMENTS, LOGS
+from coursepulse.sources.tables import DEPARTMENTS, LOGS, TYPED_LOGS
 
 HEADLINE = "headline"
 DEPARTMENT_REPORT = "department_report"
@@ -55,8 +54,8 @@ def department_report_from_exports(
     The store also gets the raw and typed log, the lookup, both ledgers and the faulty rows.
     """
     with store.commit() as commit:
-        add_log_files(commit, read_export_lines(store.spark, log_folder))
-        add_department_files(commit, read_export_lines(store.spark, department_folder))
+        add_log_files(commit, log_folder)
+        add_department_files(commit, department_folder)
         add_cleaned_logs(commit, commit.read(LOGS))
         totals = department_totals(commit.read(TYPED_LOGS), commit.read(DEPARTMENTS), TOTAL_AVERAGE)
         report = totals.withColumnRenamed("mean_activity", "total_average_activity")

@@ -4,6 +4,8 @@ The winning version of each key (see ``operators.versions``) is stored with the
 the order nor the grouping of deliveries affects the outcome.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from coursepulse.functions.predicates import known
 from coursepulse.operators.joins import Lookup
 from coursepulse.operators.versions import VERSION, winning_updates
 from coursepulse.schemas import LOG_COLUMNS, LOG_KEY
-from coursepulse.sources.scratch import materialize, scratch_scope
+from coursepulse.sources.scratch import ScratchTable, materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store
 from coursepulse.sources.tables import LOGS
 
@@ -23,6 +25,13 @@ REPORTED_VERSIONS = "weekly_activity_versions"
 
 _REPORT_KEY = ("depart", "num_week")
 _REPORT_SUMS = ("log_rows", "counted_rows", "total_events")
+_REPORTED_COLUMNS = (*LOG_KEY, "depart", "s_all")
+_REPORTED_LOG = "weekly_activity.log_checksum"
+
+# Each week of a year has a part of the log to itself. Numbers beyond the calendar share these.
+_WEEK_SECTIONS = 64
+
+logger = logging.getLogger(__name__)
 
 
 @scratch_scope()
@@ -32,36 +41,56 @@ def merge_log_updates(store: Store, updates: DataFrame, logs: DataFrame | None =
     A winner replaces all rows of its key. Updates with an incomplete key are quarantined, once
     each. ``logs`` is the table to start from while the store has none.
 
+    Only the parts of the log that hold a winner's key are rewritten. They are written back week by
+    week, so once a load has been through a merge, a correction costs no more than its week.
+
     Load a week's exports before its corrections: an update is applied once, and does not displace
     rows that are loaded after it.
     """
     with store.commit() as commit:
-        stored = LOGS in commit.tables
-        current = commit.read(LOGS) if stored or logs is None else logs
         commit.upsert(UNKEYED_UPDATES, updates.where(~known(*LOG_KEY)).distinct(), ["update_id"])
-        versions = updates.select(*VERSION, *LOG_COLUMNS)
-        winners = materialize(_new_winners(commit, MERGED_VERSIONS, versions))
-        changed = Lookup(winners.select(*LOG_KEY), LOG_KEY)
-        if changed.count or not stored:
-            kept = changed.join(current, "left_anti")
-            commit.replace(LOGS, kept.unionByName(winners.select(*LOG_COLUMNS)))
-            commit.upsert(MERGED_VERSIONS, winners.select(*LOG_KEY, *VERSION), LOG_KEY)
-        return commit.read(LOGS)
+        versions = winning_updates(updates.select(*VERSION, *LOG_COLUMNS))
+        winners = ScratchTable(_newer_than(commit, MERGED_VERSIONS, versions))
+        changed = Lookup(winners.rows.select(*LOG_KEY), LOG_KEY, winners.count)
+        if LOGS not in commit.tables and logs is not None:
+            affected, spared = logs, []
+        elif winners.count:
+            affected, spared = _affected_rows(commit, changed)
+        else:
+            return commit.read(LOGS)
+
+        corrections = winners.rows.select(*LOG_COLUMNS)
+        if affected.dtypes != corrections.dtypes:
+            raise ValueError("Updates can only be merged into a log whose averages are still text")
+        merged = changed.join(affected, "left_anti").unionByName(corrections)
+        week = F.pmod(F.zeroifnull("num_week"), F.lit(_WEEK_SECTIONS))
+        rewritten = commit.write_sections(LOGS, merged, week)
+        commit.upsert(MERGED_VERSIONS, winners.rows.select(*LOG_KEY, *VERSION), LOG_KEY)
+        return commit.replace_parts(LOGS, merged.schema, [*spared, *rewritten.values()])
 
 
 @scratch_scope()
 def refresh_weekly_activity(store: Store, logs: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring the stored report of rows and events per department and week up to date.
 
-    The first call stores the report of ``logs`` alone, and later calls must pass the same log.
-    Each new winner is then added to the report, and the rows that it displaces are subtracted.
+    The first call stores the report of ``logs`` alone. Each new winner is then added to the report,
+    and the rows that it displaces are subtracted. That is right only for the log behind the report,
+    so a checksum of it is kept, and a log that a load or merge has changed is counted afresh.
+    If ``logs`` is the store's own log, the versions that were merged into it are respected.
     """
-    if WEEKLY_ACTIVITY not in store.current().tables:
-        store.replace(WEEKLY_ACTIVITY, _with_mean(_weekly_sums(logs)))
+    current = store.current()
+    is_own = LOGS in current.tables and {*logs.inputFiles()} == {*current.read(LOGS).inputFiles()}
+    in_log = MERGED_VERSIONS if is_own else None
+    if current.notes.get(_REPORTED_LOG) != (checksum := _checksum(logs)):
+        logger.info("The stored report, if any, is of another log. Counting this one afresh")
+        with store.commit() as commit:
+            _count_afresh(commit, logs, in_log)
+            commit.notes[_REPORTED_LOG] = checksum
 
     with store.commit() as commit:
-        versions = updates.select(*VERSION, *LOG_KEY, "depart", "s_all")
-        winners = materialize(_new_winners(commit, REPORTED_VERSIONS, versions))
+        versions = winning_updates(updates.select(*VERSION, *_REPORTED_COLUMNS))
+        unmerged = _newer_than(commit, in_log, versions)
+        winners = materialize(_newer_than(commit, REPORTED_VERSIONS, unmerged))
         sums = (
             commit.read(WEEKLY_ACTIVITY)
             .drop("avg_s_all")
@@ -75,9 +104,35 @@ def refresh_weekly_activity(store: Store, logs: DataFrame, updates: DataFrame) -
         return report.drop("counted_rows")
 
 
-def _new_winners(commit: Commit, applied: str, updates: DataFrame) -> DataFrame:
+def _affected_rows(commit: Commit, changed: Lookup) -> tuple[DataFrame, list[str]]:
+    """All rows of the log's parts that hold a changed key, and the other parts."""
+    folder = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "").alias("folder")
+    hits = changed.join(commit.read(LOGS).select(*LOG_KEY, folder), "left_semi")
+    below_root = F.concat(F.lit(f"{LOGS}/"), F.substring_index("folder", f"/{LOGS}/", -1))
+    touched = {part for (part,) in hits.select(below_root).distinct().collect()}
+    spared = [part for part in commit.parts(LOGS) if part not in touched]
+    return commit.scan(sorted(touched), commit.schema(LOGS)), spared
+
+
+def _checksum(logs: DataFrame) -> str:
+    """Changes with any value that the report depends on, and not with the order of the rows."""
+    nulls = (F.isnull(column) for column in _REPORTED_COLUMNS)
+    row_hash = F.xxhash64(*_REPORTED_COLUMNS, *nulls).cast("decimal(28)")
+    return str(logs.agg(F.sum(row_hash)).first()[0])
+
+
+def _count_afresh(commit: Commit, logs: DataFrame, in_log: str | None) -> None:
+    """Store the report of a log, with the updates reported so far that it does not have."""
+    rows = logs.select(*_REPORTED_COLUMNS)
+    if REPORTED_VERSIONS in commit.tables:
+        pending = _newer_than(commit, in_log, commit.read(REPORTED_VERSIONS))
+        pending = commit.replace(REPORTED_VERSIONS, pending).select(*_REPORTED_COLUMNS)
+        rows = Lookup(pending.select(*LOG_KEY), LOG_KEY).join(rows, "left_anti").union(pending)
+    commit.replace(WEEKLY_ACTIVITY, _with_mean(_weekly_sums(rows)))
+
+
+def _newer_than(commit: Commit, applied: str | None, winners: DataFrame) -> DataFrame:
     """The winners that beat the version which the table ``applied`` records for their key."""
-    winners = winning_updates(updates)
     if applied not in commit.tables:
         return winners
     held = commit.read(applied).select(*LOG_KEY, F.struct(*VERSION).alias("held"))
@@ -88,7 +143,7 @@ def _new_winners(commit: Commit, applied: str, updates: DataFrame) -> DataFrame:
 def _displaced_rows(commit: Commit, logs: DataFrame, winners: DataFrame) -> DataFrame:
     """What the report counts so far for the winners' keys: an earlier winner, else log rows."""
     keys = winners.select(*LOG_KEY)
-    logs = logs.select(*LOG_KEY, "depart", "s_all")
+    logs = logs.select(*_REPORTED_COLUMNS)
     if REPORTED_VERSIONS not in commit.tables:
         return Lookup(keys, LOG_KEY).join(logs, "left_semi")
     earlier = commit.read(REPORTED_VERSIONS).select(*logs.columns)

@@ -13,8 +13,9 @@ from coursepulse.sources.tables import (
     read_facts,
     read_log_lines,
     read_logs,
+    read_table,
     read_updates,
-    table_path,
+    table_locations,
 )
 
 
@@ -27,7 +28,8 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the log and the lookup in a database, and count the rows of its tables."""
     database = Database.for_folder(spark, data_dir)
     for table in (LOGS, DEPARTMENTS):
-        database.register(table, [table_path(data_dir, table)])
+        columns = read_table(spark, data_dir, table).columns
+        database.register(table, table_locations(spark, data_dir, table), columns)
     return inventory.table_inventory(database)
 
 

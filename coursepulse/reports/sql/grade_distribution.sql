@@ -1,5 +1,5 @@
 SELECT namer_level, count(userid) AS count
 FROM (SELECT DISTINCT namer_level, userid FROM user_logs)
-WHERE regexp_full_match(namer_level, '[2-5]')
+WHERE namer_level IN ('2', '3', '4', '5')
 GROUP BY ALL
 ORDER BY ALL

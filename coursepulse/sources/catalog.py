@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,14 +51,16 @@ class Database:
         rows.write.format("parquet").saveAsTable(self._qualified(name))
         return self.table(name)
 
-    def register(self, name: str, locations: Sequence[str]) -> None:
-        """Point a name at existing Parquet files or folders.
+    def register(self, name: str, locations: Sequence[str], columns: Sequence[str] = ()) -> None:
+        """Point a name at some ``columns``, or all, of Parquet files or folders of one store.
 
         The name is a view. Registering it again switches its readers over in one step, and
         dropping it never touches the files.
         """
-        scans = (f"SELECT * FROM parquet.{_quoted(literal_path(path))}" for path in locations)
-        rows = " UNION ALL ".join(scans)
+        parent = commonprefix(list(locations)).rpartition("/")[0] + "/"
+        children = ",".join(literal_path(path.removeprefix(parent)) for path in locations)
+        files = _quoted(f"{literal_path(parent)}{{{children}}}")
+        rows = f"SELECT {', '.join(map(_quoted, columns)) or '*'} FROM parquet.{files}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {rows}")
 
     def _qualified(self, name: str) -> str:

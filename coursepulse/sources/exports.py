@@ -1,4 +1,4 @@
-"""Reading a folder of CSV exports as checked, numbered records.
+"""Reading a folder of CSV exports as checked records.
 
 Files are read as text, so Spark splits a large file over many tasks. A file's number is the last
 number in its name (``logs_1017.csv``), and a higher number means a newer export.
@@ -7,50 +7,85 @@ A file can also come cut into pieces at line ends, in a folder named like ``file
 folder then counts as the file: its pieces are read in name order, and only the first has a header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from coursepulse.operators.ordering import number_across_slices
-from coursepulse.operators.records import check_records
-from coursepulse.sources.files import literal_path
-from coursepulse.sources.scratch import materialize
+from coursepulse.operators.ordering import slice_shifts
+from coursepulse.operators.records import is_record, is_valid
+from coursepulse.sources.files import SharedPath, literal_path
 
 _PIECE = r"(/file_id=-?[0-9]+)/[^/]+\z"
 _NUMBER_IN_FOLDER = r"/file_id=(-?[0-9]+)\z"
 _NUMBER_IN_NAME = r"([0-9]+)[^0-9/.]*(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` below the folder, with its ``file`` and the ``split`` that it lies in."""
-    return locate_lines(spark.read.text(literal_path(folder), recursiveFileLookup=True))
+def list_exports(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The files below a folder, or ``only`` those at some locations in it. None is opened.
+
+    Gives each ``file``, its ``location`` to read it from, its ``name`` below the folder, its
+    ``file_id`` and its ``bytes``.
+    """
+    paths = [literal_path(path) for path in ([folder] if only is None else only)]
+    pieces = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    below_folder = F.substr("location", F.lit(len(str(SharedPath(spark, folder))) + 2))
+    name = F.coalesce(F.nullif(below_folder, F.lit("")), F.substring_index("location", "/", -1))
+    files = pieces.groupBy(
+        whole_file("_metadata.file_path").alias("file"), whole_file("path").alias("location")
+    )
+    return with_file_id(files.agg(F.sum("length").alias("bytes")).withColumn("name", name))
+
+
+def whole_file(path: str) -> Column:
+    """The path in that column, or its folder if it is only a piece of a file."""
+    return F.regexp_replace(path, _PIECE, "$1")
+
 
+def read_export_lines(spark: SparkSession, *locations: str) -> DataFrame:
+    """Every ``line`` below the locations, with its ``file``.
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Give the rows of a text scan or text stream the columns of ``read_export_lines``."""
+    A file's lines are ordered by ``split`` and then ``serial``, which is fixed once they are
+    stored.
+    """
+    text = spark.read.text([literal_path(path) for path in locations], recursiveFileLookup=True)
     # Shorter names first, so that piece 9 comes before piece 10.
     place = (F.length("_metadata.file_name"), "_metadata.file_name", "_metadata.file_block_start")
     return text.select(
-        F.regexp_replace("_metadata.file_path", _PIECE, "$1").alias("file"),
+        whole_file("_metadata.file_path").alias("file"),
         F.struct(*place).alias("split"),
         F.col("value").alias("line"),
-    )
-
+    ).withColumn("serial", F.monotonically_increasing_id())
 
-def with_serials(lines: DataFrame) -> DataFrame:
-    """Add a ``serial`` that remembers the order of the lines. Call it before any shuffle."""
-    return lines.withColumn("serial", F.monotonically_increasing_id())
 
+def file_totals(checked: DataFrame) -> DataFrame:
+    """Per ``file`` of stored lines that have been through ``check_records``: what it holds.
 
-def land_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Check every line of ``with_serials`` once, and keep the outcome in a scratch table.
-
-    Returns ``file``, ``line_no`` and the columns of ``check_records``, headers included. Whatever
-    is loaded from them is exactly what was checked, even if the files change meanwhile.
+    That is its ``file_id``, ``record_count``, ``invalid_count`` and ``first_invalid_line``, the
+    serial of its ``header``, and whether that ``passes_for_record``. Only invalid lines are
+    numbered.
     """
-    checked = materialize(check_records(lines, schema))
-    numbered = number_across_slices(checked, "file", "split", "serial")
-    return numbered.withColumnRenamed("position", "line_no").drop("group_size")
+    splits = slice_shifts(checked, "file", "split", "serial")
+    faults = (
+        splits.join(checked.where(~is_valid()).select("file", "split", "serial"))
+        .withColumn("line_no", F.col("serial") + F.col("_shift"))
+        .groupBy("file")
+        .agg(
+            F.count_if(is_record()).alias("invalid_count"),
+            F.min(F.when(is_record(), F.col("line_no"))).alias("first_invalid_line"),
+            F.every(is_record()).alias("passes_for_record"),
+        )
+    )
+    opening = splits.rows.where(F.col("_first") + F.col("_shift") == 1)
+    totals = opening.join(faults, "file", "left").select(
+        "file",
+        (F.col("group_size") - 1).alias("record_count"),
+        F.zeroifnull("invalid_count").alias("invalid_count"),
+        "first_invalid_line",
+        F.col("_first").alias("header"),
+        F.coalesce("passes_for_record", F.lit(True)).alias("passes_for_record"),
+    )
+    return with_file_id(totals)
 
 
 def with_file_id(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ folders make up each table::
 
 A run that fails or is stopped never publishes, and readers keep seeing the version before it.
 Earlier versions are never deleted here. A store takes one writer at a time.
+
+Tables can also be given names in Spark's catalog, which then follow every version that is
+published.
 """
 
 import json
@@ -18,17 +21,20 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from coursepulse.sources.files import SharedPath, literal_path
+from coursepulse.sources.catalog import Database
+from coursepulse.sources.files import OwnFolder, SharedPath, literal_path
 from coursepulse.sources.scratch import new_folder
 
 # An upserted table is folded together when its changes are spread over this many folders.
 MAX_CHANGE_SETS = 12
 
 _WITHDRAWN = "_withdrawn"
+_SECTION = "section"
+_DATABASE, _NAMED_TABLES = "catalog.database", "catalog.tables"
 _PART = re.compile(r".+/part-[0-9a-f]{32}")
 
 
@@ -44,36 +50,47 @@ class Version:
     def read(self, name: str, if_absent: StructType | None = None) -> DataFrame:
         """The rows of a table. One that was never written is empty if a schema is given."""
         if name not in self.tables and if_absent is not None:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in if_absent)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.scan([], if_absent)
         table = self._table(name)
-        rows = self._scan(table["parts"], StructType.fromJson(table["schema"]))
+        rows = self.scan(table["parts"], self.schema(name))
         if not table.get("changes"):
             return rows
         changes = self._latest_changes(table)
         unchanged = rows.join(changes, table["keys"], "left_anti").select(*rows.columns)
         return unchanged.unionByName(changes.where(~F.col(_WITHDRAWN)).drop(_WITHDRAWN))
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that together are the table, for readers outside this library."""
+    def schema(self, name: str) -> StructType:
+        """The columns of a table. Its files can hold further ones, which are no part of it."""
+        return StructType.fromJson(self._table(name)["schema"])
+
+    def parts(self, name: str) -> list[str]:
+        """The Parquet folders that together are the table, relative to the root."""
         table = self._table(name)
         if table.get("changes"):
             raise ValueError(f"Table {name!r} has upserts that are not folded into its files yet")
-        return [f"{self.root}/{part}" for part in table["parts"]]
+        return list(table["parts"])
+
+    def folders(self, name: str) -> list[str]:
+        """The full paths of the table's ``parts``, for readers outside this library."""
+        return [f"{self.root}/{part}" for part in self.parts(name)]
+
+    def scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """The given columns of the rows in some parts."""
+        folders = [literal_path(f"{self.root}/{part}") for part in parts]
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _table(self, name: str) -> dict:
         if name not in self.tables:
             raise LookupError(f"No table {name!r} in {self.root}")
         return self.tables[name]
 
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        folders = [literal_path(f"{self.root}/{part}") for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders)
-
     def _latest_changes(self, table: dict) -> DataFrame:
         fields = [*StructType.fromJson(table["schema"]), StructField(_WITHDRAWN, BooleanType())]
         change_sets = (
-            self._scan([part], StructType(fields)).withColumn("_order", F.lit(order))
+            self.scan([part], StructType(fields)).withColumn("_order", F.lit(order))
             for order, part in enumerate(table["changes"])
         )
         newest_first = Window.partitionBy(*table["keys"]).orderBy(F.desc("_order"))
@@ -90,16 +107,39 @@ class Commit(Version):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._write(name, rows)]}
-        return self.read(name)
+        part = self.new_part(name)
+        rows.write.parquet(f"{self.root}/{part}")
+        return self.replace_parts(name, rows.schema, [part])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table without rewriting what it holds."""
+        self._check_columns(name, rows.schema)
+        self.append_parts(name, rows.schema, self._write(name, rows))
+
+    def write_sections(self, name: str, rows: DataFrame, section: Column) -> dict[str, str]:
+        """Write rows in one pass, to a part for each of the few values of ``section``.
+
+        Returns the parts by value. They belong to no table until they are given to one.
+        """
+        part = self.new_part(name)
+        folder = SharedPath(self.spark, f"{self.root}/{part}")
+        rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(str(folder))
+        return {child.partition("=")[2]: f"{part}/{child}" for child in _sections(folder)}
+
+    def replace_parts(self, name: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        """Make parts that are already written the whole table, and return its rows."""
+        if not parts:
+            return self.replace(name, self.scan([], schema))
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": list(parts)}
+        return self.read(name)
+
+    def append_parts(self, name: str, schema: StructType, parts: Sequence[str]) -> None:
+        """Add parts that are already written to the table."""
         if name not in self.tables:
-            self.replace(name, rows)
-            return
-        self._check_columns(name, rows)
-        self.tables[name]["parts"].append(self._write(name, rows))
+            self.replace_parts(name, schema, parts)
+        elif parts:
+            self._check_columns(name, schema)
+            self.tables[name]["parts"] += parts
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], withdrawn: Column | None = None
@@ -113,33 +153,41 @@ class Commit(Version):
         if name not in self.tables:
             self.replace(name, rows.where(~withdrawn))
             return
-        self._check_columns(name, rows)
+        self._check_columns(name, rows.schema)
         table = self.tables[name]
         change_set = self._write(name, rows.withColumn(_WITHDRAWN, withdrawn))
-        table.update(keys=list(keys), changes=[*table.get("changes", []), change_set])
+        table.update(keys=list(keys), changes=table.get("changes", []) + change_set)
         if len(table["changes"]) < MAX_CHANGE_SETS:
             return
         if self._size(table["changes"]) >= self._size(table["parts"]):
             self.replace(name, self.read(name))
         else:
-            table["changes"] = [self._write(name, self._latest_changes(table))]
+            table["changes"] = self._write(name, self._latest_changes(table))
+
+    def name_tables(self, database: Database, names: Sequence[str]) -> None:
+        """From this version on, keep these tables, once they exist, current under their names."""
+        self.notes.update({_DATABASE: database.name, _NAMED_TABLES: ",".join(names)})
 
     def new_part(self, name: str) -> str:
         """An unused folder, relative to the root. Keep it in a note if it is not for a table."""
         return f"{name}/part-{uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = self.new_part(name)
-        rows.write.parquet(f"{self.root}/{part}")
-        return part
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """A new part with the rows, or none if there are none."""
+        folder, written = OwnFolder(self.spark, f"{self.root}/{name}", "part"), Observation()
+        rows.observe(written, F.count("*").alias("count")).write.parquet(str(folder))
+        if written.get["count"]:
+            return [str(folder).removeprefix(f"{self.root}/")]
+        folder.remove()
+        return []
 
     def _size(self, parts: Sequence[str]) -> int:
         return sum(SharedPath(self.spark, f"{self.root}/{part}").size() for part in parts)
 
-    def _check_columns(self, name: str, rows: DataFrame) -> None:
-        stored = StructType.fromJson(self.tables[name]["schema"]).simpleString()
-        if rows.schema.simpleString() != stored:
-            raise ValueError(f"Table {name!r} holds {stored}, not {rows.schema.simpleString()}")
+    def _check_columns(self, name: str, schema: StructType) -> None:
+        given = schema.simpleString()
+        if name in self.tables and (stored := self.schema(name).simpleString()) != given:
+            raise ValueError(f"Table {name!r} holds {stored}, not {given}")
 
 
 class Store:
@@ -170,6 +218,20 @@ class Store:
         next_file = self._file(self._number + 1)
         yield commit
         next_file.create_text(json.dumps({"tables": commit.tables, "notes": commit.notes}))
+        self.refresh_names()
+
+    def refresh_names(self) -> Database | None:
+        """Point the tables' names, if they have any, at the latest version; return their database.
+
+        Every commit ends with this. Call it in a new session if the catalog is not persistent.
+        """
+        current = self.current()
+        if _DATABASE not in current.notes:
+            return None
+        database = Database(self.spark, current.notes[_DATABASE], f"{self.root}/_database")
+        for name in current.tables.keys() & current.notes[_NAMED_TABLES].split(","):
+            database.register(name, current.folders(name), current.schema(name).names)
+        return database
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole table, and return them as stored."""
@@ -177,17 +239,25 @@ class Store:
             return commit.replace(name, rows)
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and failed runs.
+        """The folders of earlier versions and failed runs. No table's name points at them.
 
         They can be removed once no job is writing to the store or reading an earlier version.
         """
+        self.refresh_names()
         current, root = self.current(), SharedPath(self.spark, self.root)
-        in_use = set(current.notes.values())
+        in_use = set(map(str, current.notes.values()))
         for table in current.tables.values():
             in_use.update(table["parts"], table.get("changes", []))
+        partly_used = {part.rpartition("/")[0] for part in in_use}
+
+        folders = []
         parts = (f"{name}/{part}" for name in root.names() for part in (root / name).names())
-        unused = (part for part in parts if _PART.fullmatch(part) and part not in in_use)
-        return sorted(f"{self.root}/{part}" for part in unused)
+        for part in filter(_PART.fullmatch, parts):
+            if part in partly_used:
+                folders += (f"{part}/{section}" for section in _sections(root / part))
+            else:
+                folders.append(part)
+        return sorted(f"{self.root}/{folder}" for folder in folders if folder not in in_use)
 
     def _file(self, number: int) -> SharedPath:
         return self._versions / f"{number:08d}.json"
@@ -196,3 +266,7 @@ class Store:
         while self._file(self._number + 1).exists():
             self._number += 1
         return json.loads(self._file(self._number).read_text()) if self._number else {}
+
+
+def _sections(part: SharedPath) -> list[str]:
+    return [child for child in part.names() if child.startswith(f"{_SECTION}=")]

@@ -16,6 +16,11 @@ DEPARTMENTS = "departments"
 UPDATES = "log_updates"
 LOG_LINES = "log_csv_lines"
 DEPARTMENT_LINES = "department_csv_lines"
+TYPED_LOGS = "typed_logs"
+REJECTED_LOGS = "rejected_logs"
+
+# The tables of a store that analysts find by name in Spark's catalog.
+NAMED_TABLES = (LOGS, DEPARTMENTS, TYPED_LOGS, REJECTED_LOGS)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -63,5 +68,9 @@ def read_table(
     spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None
 ) -> DataFrame:
     """Any table of a data folder or store; with a ``schema``, only those columns."""
+    plain = SharedPath(spark, table_path(data_dir, table))
+    if not plain.exists():
+        stored = Store(spark, data_dir).read(table)
+        return stored if schema is None else stored.select(*schema.names)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*map(literal_path, table_locations(spark, data_dir, table)))
+    return reader.parquet(literal_path(plain))

@@ -3,41 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType
 
 from coursepulse.operators.versions import VERSION, winning_updates
 from coursepulse.plans.cleaning import faulty_rows, typed_rows
-from coursepulse.plans.loading import LOADED, LOG_LEDGER, add_log_files
-from coursepulse.schemas import LOG_COLUMNS, LOG_KEY, schema_of
+from coursepulse.plans.loading import LEDGER_SCHEMA, LOG_LEDGER, REFUSED, add_log_files
+from coursepulse.schemas import LOG_COLUMNS, LOG_KEY
 from coursepulse.sources.scratch import materialize
 from coursepulse.sources.store import Commit, Store
 from coursepulse.streaming.repeats import drop_repeats
-from coursepulse.streaming.runner import start
+from coursepulse.streaming.runner import export_stream, start
 
 CLEAN_UPDATES = "clean_updates"
 FAULTY_UPDATES = "faulty_updates"
 LATEST_LOG_ROWS = "latest_log_rows"
 
-_FILE_STATUS = schema_of(
-    file_id=LongType(), record_count=LongType(), invalid_count=LongType(), status=StringType()
-)
-
 
 def load_arriving_logs(
-    lines: DataFrame, store: Store, interval: str | None = None
+    folder: str, store: Store, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append each valid file of an ``export_stream`` to the raw log, and enter all in the ledger.
+    """Append each valid file that lands in the folder to the raw log, and enter all in the ledger.
 
-    This shares its tables with the batch load, and never reads a file a second time.
+    This shares its tables with the batch load. A backlog is taken in bounded batches of whole
+    files.
     """
-    return start(lines, "append", store, LOG_LEDGER, add_log_files, interval)
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        add_log_files(commit, folder, only=sorted({row.location for row in batch.collect()}))
+
+    arrivals = export_stream(store.spark, folder, files_per_batch)
+    return start(arrivals, "append", store, LOG_LEDGER, write, interval)
 
 
 def file_status(store: Store) -> DataFrame:
     """For every log file seen so far: its records, invalid records, status and stored rows."""
-    ledger = store.read(LOG_LEDGER, if_absent=_FILE_STATUS).select(*_FILE_STATUS.names)
-    stored_rows = F.when(F.col("status") == LOADED, F.col("record_count")).otherwise(0)
-    return ledger.withColumn("stored_rows", stored_rows)
+    ledger = store.read(LOG_LEDGER, if_absent=LEDGER_SCHEMA)
+    valid = F.col("record_count") - F.col("invalid_count")
+    stored_rows = F.when(F.col("status") == REFUSED, 0).otherwise(valid).alias("stored_rows")
+    return ledger.select("file_id", "record_count", "invalid_count", "status", stored_rows)
 
 
 def clean_arriving_updates(
@@ -58,8 +60,11 @@ def keep_latest_log_rows(
     updates: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the winning update of every complete key, with the key's number of versions."""
-    distinct = drop_repeats(updates.select(*VERSION, *LOG_COLUMNS), "update_id")
-    winners = winning_updates(distinct, F.count("*").alias("version_count"))
+    # Repeats cannot change a winner, so only bare keys are freed of them, to be counted. Having no
+    # version, these lose to every update, and whole rows are shuffled just once.
+    tallies = drop_repeats(updates.select("update_id", *LOG_KEY), "update_id").drop("update_id")
+    both = updates.select(*VERSION, *LOG_COLUMNS).unionByName(tallies, allowMissingColumns=True)
+    winners = winning_updates(both, F.count_if(F.isnull("update_id")).alias("version_count"))
     latest = winners.select("update_id", *LOG_COLUMNS, "version_count")
 
     def write(commit: Commit, changed: DataFrame) -> None:

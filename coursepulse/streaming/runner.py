@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from coursepulse.sources.exports import locate_lines
+from coursepulse.sources.exports import whole_file
 from coursepulse.sources.files import literal_path
 from coursepulse.sources.scratch import scratch_scope
 from coursepulse.sources.store import Commit, Store
 
-# How much Parquet a micro-batch takes for each core of the cluster. A file is never divided.
+# How much input a micro-batch takes for each core of the cluster. A file is never divided.
 BYTES_PER_CORE = 512 * 1024**2
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 # State grows with the data, so it is kept off the heap unless the session chooses otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,21 +32,20 @@ def parquet_stream(
     """The rows of a Parquet file, or of the files landing in a folder, under a declared schema."""
     # The file source takes a plain path for a folder. As a pattern, it can match a file too.
     parent, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
-    cores = spark.sparkContext.defaultParallelism
-    if files_per_batch:
-        reader = _reader(spark).option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = _reader(spark).option("maxBytesPerTrigger", BYTES_PER_CORE * cores)
-    return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    return _reader(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def export_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files that land below a folder.
+def export_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``location`` of each CSV file that lands below a folder.
 
     A file, or a folder with the pieces of one, must appear whole: write it elsewhere and move it
-    in. Each micro-batch takes all that has arrived, so pieces are never separated.
+    in. Every piece announces its whole file, so no micro-batch ever sees just a part of one.
     """
-    return locate_lines(_reader(spark).text(literal_path(folder), recursiveFileLookup=True))
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
+    pieces = reader.load(literal_path(folder), recursiveFileLookup=True)
+    return pieces.select(whole_file("path").alias("location"))
 
 
 def start(
@@ -87,9 +88,13 @@ def start(
         return writer.start()
 
 
-def _reader(spark: SparkSession) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # Without this, Spark ignores a file that is dated over a week before the newest it has seen.
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * cores)
 
 
 @contextmanager

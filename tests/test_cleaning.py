@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.functions.averages import read_average
-from coursepulse.plans import cleaning
+from coursepulse.plans import cleaning, queries
 from coursepulse.schemas import DETAIL_AVERAGES, TOTAL_AVERAGE, TYPED_LOG_SCHEMA
 from coursepulse.sources.tables import LOGS, read_logs
 from tests.building import frame, log, log_frame, settings, update, update_frame
@@ -117,3 +117,28 @@ def test_batches_are_stored_whole_and_once(spark, store):
 
     assert deliver((2, "3"), (2, "4")) == [(1, True, 2.0), (2, True, 3.5)]
     assert stored() == [(1, 1.5), (1, 2.5), (2, 3.0), (2, 4.0)]
+
+
+@pytest.mark.parametrize("retype", [queries.to_real_strict, queries.to_real_blank_as_null])
+def test_retyping_some_columns_quarantines_or_refuses_junk(spark, store, odd_dir, retype):
+    with pytest.raises(cleaning.FaultyAveragesError):
+        retype(spark, odd_dir, store.root, strict=True)
+    assert not store.current().tables
+    typed, faulty = retype(spark, odd_dir, store.root), store.read(cleaning.FAULTY_LOGS)
+    assert 0 < faulty.count() == read_logs(spark, odd_dir).count() - typed.count()
+
+
+def test_a_refused_step_leaves_the_log_as_the_step_before_did(spark, store):
+    rows = [log(1, s_all_avg="1,5"), log(2, s_all_avg="2", s_course_viewed_avg=" 1e50")]
+    store.replace(LOGS, log_frame(spark, rows))
+    with pytest.raises(cleaning.FaultyAveragesError):
+        cleaning.retype_in_steps(store, strict=True)
+    averages = store.read(LOGS).select(TOTAL_AVERAGE, "s_course_viewed_avg")
+    assert sorted_rows(averages) == [(1.5, None), (2.0, " 1e50")]
+
+    for _ in range(2):
+        assert rows_of(cleaning.retype_in_steps(store)) == [
+            (2, "s_course_viewed_avg", " 1e50", "out_of_range", 2, None, None)
+        ]
+    assert store.read(LOGS).schema == TYPED_LOG_SCHEMA
+    assert store.read(LOGS).count() == store.read(cleaning.REJECTED_LOGS).count() == 1

@@ -2,15 +2,17 @@
 
 import gzip
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
 
 from coursepulse.plans import cleaning, loading
 from coursepulse.plans.reporting import DEPARTMENT_REPORT, department_report_from_exports
+from coursepulse.schemas import EXPORT_LINE_SCHEMA
 from coursepulse.sources.catalog import Database
 from coursepulse.sources.tables import LOGS, read_log_lines
-from tests.building import csv_line, log, log_frame, settings, write_export
+from tests.building import csv_line, frame, log, log_frame, settings, write_export
 from tests.comparing import assert_same, sorted_rows
 from tests.failing import dies_when_publishing
 
@@ -162,5 +164,52 @@ def test_the_lenient_load_accounts_for_every_record_once(spark, store, odd_dir):
     invalid = loading.load_valid_log_records(store, lines).count()
     loaded = store.read(LOGS).count() - len(GOOD)
     assert loaded + invalid == lines.where("line_no > 1").count()
-    totals = store.read(loading.LENIENT_LEDGER).groupBy().sum("record_count", "invalid_count")
+    totals = store.read(loading.LOG_LEDGER).groupBy().sum("record_count", "invalid_count")
     assert sorted_rows(totals) == [(loaded + invalid, invalid)]
+
+
+def test_a_moved_folder_is_neither_loaded_nor_read_again(spark, store, tmp_path, monkeypatch):
+    for name, course in (("logs 1.csv", 1), ("autumn/extra.csv", 2), ("spring/extra.csv", 3)):
+        write_export(tmp_path / "in" / name, [log(course)])
+    loading.load_logs(store, str(tmp_path / "in"))
+    assert len(list((tmp_path / "store" / LOGS).iterdir())) == 1
+    moved, tables = shutil.copytree(tmp_path / "in", tmp_path / "moved"), store.current().tables
+
+    read, read_lines = [], loading.read_export_lines
+    monkeypatch.setattr(
+        loading, "read_export_lines", lambda *given: read.extend(given[1:]) or read_lines(*given)
+    )
+    loading.load_logs(store, str(moved))
+    assert store.current().tables == tables and not read
+
+    write_export(moved / "logs 2.csv", [log(4)])
+    assert_same(loading.load_logs(store, str(moved)), log_frame(spark, map(log, [1, 2, 3, 4])))
+    assert [Path(location).name for location in read] == ["logs 2.csv"]
+
+
+def test_files_that_claim_one_number_are_reported(spark, store, tmp_path, caplog):
+    write_export(tmp_path / "in" / "1.csv", [log(1)])
+    loading.load_logs(store, str(tmp_path / "in"))
+    for name in ("again_1.csv", "a_2.csv", "b_2.csv", "3.csv"):
+        write_export(tmp_path / "in" / name, [log(3)])
+    with caplog.at_level(logging.WARNING):
+        loaded = loading.load_logs(store, str(tmp_path / "in"))
+    assert_same(loaded, log_frame(spark, [log(1), log(3)]))
+    assert sorted_rows(store.read(loading.CLASHING_FILES).select("file_id")) == [(1,), (2,), (2,)]
+    assert "again_1.csv" in caplog.text
+
+
+@pytest.mark.parametrize("order", [("strict", "lenient", "strict"), ("lenient", "strict")])
+def test_strict_and_lenient_loads_store_each_valid_record_once(spark, store, logs_folder, order):
+    lines = [
+        (int(file.stem[-1]), number, line)
+        for file in logs_folder.iterdir()
+        for number, line in enumerate(file.read_text().splitlines(), start=1)
+    ]
+    for load in order:
+        if load == "strict":
+            loading.load_logs(store, str(logs_folder))
+        else:
+            loading.load_valid_log_records(store, frame(spark, lines, EXPORT_LINE_SCHEMA))
+    assert_same(store.read(LOGS), log_frame(spark, [*GOOD, GOOD[0], GOOD[0]]))
+    assert [row[-1] for row in ledger(store)] == ["loaded", "salvaged", "loaded"]

@@ -3,6 +3,7 @@
 from coursepulse.definitions import sql_definitions
 from coursepulse.plans import cleaning
 from coursepulse.plans.reporting import HEADLINE, semester_report_pack
+from coursepulse.schemas import AVERAGES
 from coursepulse.sources.tables import read_departments, read_logs
 from tests.comparing import assert_same, run_sql
 from tests.failing import dies_when_publishing
@@ -29,7 +30,7 @@ def test_a_rerun_after_a_stop_saves_every_report_once(spark, store, odd_dir):
 
 
 def test_raw_and_cleaned_logs_give_the_same_answers(spark, store, odd_dir):
-    raw = cleaning.fault_free_rows(read_logs(spark, odd_dir))
+    raw = read_logs(spark, odd_dir).where(~cleaning.has_fault(AVERAGES))
     departments = read_departments(spark, odd_dir)
     assert_same(
         semester_report_pack(store, cleaning.typed_rows(raw), departments),

@@ -59,6 +59,15 @@ def test_unused_folders_are_those_of_earlier_versions_and_failed_runs(spark, sto
     assert store.unused_folders() == failed.folders("other") + outdated
 
 
+def test_empty_appends_and_upserts_leave_no_folder(spark, store):
+    store.replace("t", spark.range(3))
+    folders = store.current().folders("t")
+    with store.commit() as commit:
+        commit.append("t", spark.range(0))
+        commit.upsert("t", spark.range(0), ["id"])
+    assert store.current().folders("t") == folders and not store.unused_folders()
+
+
 def test_the_slower_of_two_overlapping_runs_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.commit() as commit:
         commit.replace("t", spark.range(1))

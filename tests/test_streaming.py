@@ -8,12 +8,13 @@ import pytest
 
 from coursepulse.definitions import sql_definitions
 from coursepulse.plans.cleaning import faulty_rows
-from coursepulse.schemas import LOG_COLUMNS, RAW_LOG_SCHEMA
+from coursepulse.plans.loading import load_logs, load_valid_log_records
+from coursepulse.schemas import EXPORT_LINE_SCHEMA, LOG_COLUMNS, RAW_LOG_SCHEMA
 from coursepulse.sources.store import Store
 from coursepulse.sources.tables import LOGS, read_updates
 from coursepulse.streaming import ingest, monitors, queries
-from coursepulse.streaming.runner import export_stream, parquet_stream
-from tests.building import log, log_frame, write_export, write_parquet
+from coursepulse.streaming.runner import parquet_stream
+from tests.building import csv_line, frame, log, log_frame, write_export, write_parquet
 from tests.comparing import assert_same, run_sql, sorted_rows
 from tests.failing import dies_when_publishing
 
@@ -72,8 +73,7 @@ def test_arriving_files_are_loaded_whole_and_once(spark, store, tmp_path):
     folder = tmp_path / "in"
 
     def catch_up():
-        lines = export_stream(spark, str(folder))
-        ingest.load_arriving_logs(lines, store).awaitTermination()
+        ingest.load_arriving_logs(str(folder), store).awaitTermination()
 
     write_export(folder / "3.csv", [log(3), log(3)])
     write_export(folder / "2.csv", [log(2), ""])
@@ -96,6 +96,21 @@ def test_arriving_files_are_loaded_whole_and_once(spark, store, tmp_path):
     ]
 
 
+def test_a_backlog_is_taken_in_batches_of_whole_files_that_no_load_has(spark, store, tmp_path):
+    for folder in ("earlier", "in"):
+        write_export(tmp_path / folder / "1.csv", [log(1)])
+    load_logs(store, str(tmp_path / "earlier"))
+    write_export(tmp_path / "in" / "2.csv", [log(2)])
+    archived = [(2, 2, csv_line(log(2).values()))]
+    load_valid_log_records(store, frame(spark, archived, EXPORT_LINE_SCHEMA))
+    for piece in range(3):
+        write_export(tmp_path / "in" / "file_id=3" / str(piece), [], csv_line(log(3).values()))
+
+    ingest.load_arriving_logs(str(tmp_path / "in"), store, files_per_batch=2).awaitTermination()
+    assert list(store.current().notes.values()) == [2]
+    assert_same(store.read(LOGS), log_frame(spark, map(log, [1, 2, 3, 3])))
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_an_error(spark, store, odd_dir):
     with store.commit() as commit:
         commit.notes[f"last_batch.{monitors.DAILY_INTAKE}"] = 7

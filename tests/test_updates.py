@@ -64,3 +64,33 @@ def test_a_corrected_row_moves_between_departments(spark, store):
     assert sorted_rows(store.read(jobs.WEEKLY_ACTIVITY)) == [(1, 6, 2, 2, 10, 5.0)]
     assert refresh(moved) == [(2, 6, 1, 0, None)]
     assert refresh(update(2, 2, log(1, 1, 6, 7))) == [(None, 6, 1, 7, 7.0)]
+
+
+def test_a_correction_leaves_the_files_of_other_weeks_in_place(spark, store):
+    rows = [log(1, student, week, 1) for student in (1, 2) for week in (6, 7, 8, None)]
+    before = jobs.merge_log_updates(store, update_frame(spark, []), log_frame(spark, rows))
+    rows[1] = log(1, 1, 7, 50)
+    after = jobs.merge_log_updates(store, update_frame(spark, [update(1, 1, rows[1])]))
+    assert_same(after, log_frame(spark, rows))
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) < len(before.inputFiles()) / 3
+    (outdated,) = store.unused_folders()
+    assert sorted_rows(spark.read.parquet(outdated).select("num_week")) == [(7,), (7,)]
+
+
+def test_the_report_stays_right_beside_merges_and_loads(spark, store):
+    def refresh(*updates):
+        delivery = update_frame(spark, updates)
+        return sorted_rows(jobs.refresh_weekly_activity(store, store.read(LOGS), delivery))
+
+    first, second, third = (update(n, n, log(1, 1, 6, 10 * n, depart=n)) for n in (2, 3, 4))
+    store.replace(LOGS, log_frame(spark, [log(1, 1, 6, 4, depart=1)]))
+    assert refresh() == [(1, 6, 1, 4, 4.0)]
+    jobs.merge_log_updates(store, update_frame(spark, [first]))
+    assert refresh(first) == [(2, 6, 1, 20, 20.0)]
+    assert refresh(second) == [(3, 6, 1, 30, 30.0)]
+
+    with store.commit() as commit:
+        commit.append(LOGS, log_frame(spark, [log(1, 2, 6, 5, depart=1)]))
+    assert refresh() == [(1, 6, 1, 5, 5.0), (3, 6, 1, 30, 30.0)]
+    jobs.merge_log_updates(store, update_frame(spark, [third]))
+    assert refresh(second) == [(1, 6, 1, 5, 5.0), (4, 6, 1, 40, 40.0)]
