@@ -6,17 +6,20 @@ overlap heavily, so free weights could come out with misleading signs; they are
 more activity never raises the risk.
 """
 
+from collections.abc import Iterator, Mapping
+from statistics import fmean
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import FAILING_GRADE
 from coursepulse.functions.predicates import known
 from coursepulse.models import training
-from coursepulse.models.features import enrolment_features, features_up_to
+from coursepulse.models.features import ActivityFeature, enrolment_features, features_up_to
 from coursepulse.reports.enrolments import COUNTER_NAMES
 from coursepulse.schemas import ENROLMENT_KEY
 from coursepulse.sources.scratch import materialize
@@ -27,6 +30,7 @@ LAST_EARLY_WEEK = 17
 FEATURES = features_up_to(9, 13, LAST_EARLY_WEEK)
 
 _COLUMNS = [feature.name for feature in FEATURES]
+_TYPICAL_LEVELS = f"{MODEL}_typical_levels"
 
 
 def predict_failing_enrolments(store: Store, logs: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def predict_failing_enrolments(store: Store, logs: DataFrame) -> DataFrame:
 
     The area under the ROC curve on held-out students is stored as ``failure_risk_quality``.
     """
-    scored, _ = _train_and_score(store, logs)
+    scored = _train_and_score(store, logs)
     return scored.select(*ENROLMENT_KEY, "held_out", "failed", "risk")
 
 
@@ -47,31 +51,70 @@ def score_failure_risk(saved: Version, logs: DataFrame) -> DataFrame:
 def explain_failure_risk(store: Store, logs: DataFrame) -> DataFrame:
     """Split each enrolment's risk by kind of activity and period, for a tutor to read.
 
+    The risk is that of the store's saved model, which is trained first only if there is none.
+
     A row compares the student's ``weekly_mean`` with the ``typical_weekly_mean`` of the training
     enrolments. Its ``contribution`` is what that difference adds to the log-odds of failing, and
     ``place`` 1 raises the risk most. An enrolment's contributions add up to the log-odds of its
-    risk minus those of a typical enrolment.
+    risk minus those of a typical enrolment. A null ``first_week`` means from the start.
+
+    A period that was not ``observed`` has no mean, no place and contributes 0. The model lets the
+    observed periods stand in for it, so they bear its weight and are compared with its typical
+    level too. An activity with no count in any period gets one further row, which spans them all.
     """
-    scored, model = _train_and_score(store, logs)
-    trained_on = scored.where(~F.col("held_out") & known("failed"))
-    typical = trained_on.agg(*(F.zeroifnull(F.avg(column)) for column in _COLUMNS)).first()
+    if _TYPICAL_LEVELS not in store.current().tables:
+        _train_and_score(store, logs)
+    saved = store.current()
+    model = training.saved_model(saved, MODEL, LogisticRegressionModel)
+    weights, levels = model.coefficients.toArray().tolist(), saved.read(_TYPICAL_LEVELS).first()
+    terms = dict(zip(FEATURES, zip(weights, levels)))
     factors = (
-        F.struct(
-            (float(weight) * (F.col(feature.name) - level)).alias("contribution"),
-            F.lit(COUNTER_NAMES[feature.counter]).alias("activity"),
-            F.lit(feature.first_week).alias("first_week"),
-            F.lit(feature.last_week).alias("last_week"),
-            F.expm1(feature.name).alias("weekly_mean"),
-            F.expm1(F.lit(level)).alias("typical_weekly_mean"),
-        )
-        for feature, weight, level in zip(FEATURES, model.coefficients.toArray(), typical)
+        factor
+        for counter in COUNTER_NAMES
+        for factor in _factors({it: term for it, term in terms.items() if it.counter == counter})
     )
     ranked = F.posexplode(F.sort_array(F.array(*factors), asc=False)).alias("index", "factor")
-    return scored.select(*ENROLMENT_KEY, "risk", ranked).select(
-        *ENROLMENT_KEY, "risk", (F.col("index") + 1).alias("place"), "factor.*"
+    place = F.when(known("factor.contribution"), F.col("index") + 1).alias("place")
+    return (
+        materialize(_score(model, _early_enrolments(logs)))
+        .select(*ENROLMENT_KEY, "risk", ranked)
+        .select(*ENROLMENT_KEY, "risk", place, "factor.*")
+        .where(known("place") | known("first_week") | (F.col("last_week") < LAST_EARLY_WEEK))
+        .fillna({"contribution": 0.0})
     )
 
 
+def _factors(terms: Mapping[ActivityFeature, tuple[float, float]]) -> Iterator[Column]:
+    """The rows for one counter, given the weight and typical level of each of its periods."""
+    seen = {period: F.col("observed")[FEATURES.index(period)] for period in terms}
+    unseen = {period: (~flag).cast("int") for period, flag in seen.items()}
+    spare_weight = sum(unseen[period] * weight for period, (weight, _) in terms.items())
+    spare_offset = sum(unseen[period] * weight * level for period, (weight, level) in terms.items())
+    sharers = F.nullif(len(terms) - sum(unseen.values()), F.lit(0))
+
+    def factor(span: ActivityFeature, contribution: Column, own: Column, typical: Column) -> Column:
+        return F.struct(
+            contribution.alias("contribution"),
+            F.lit(COUNTER_NAMES[span.counter]).alias("activity"),
+            F.lit(span.first_week).cast("int").alias("first_week"),
+            F.lit(span.last_week).alias("last_week"),
+            own.isNotNull().alias("observed"),
+            F.expm1(own).alias("weekly_mean"),
+            F.expm1(typical).alias("typical_weekly_mean"),
+        )
+
+    for period, (weight, level) in terms.items():
+        borne, offset = weight + spare_weight / sharers, weight * level + spare_offset / sharers
+        own = F.when(seen[period], F.col(period.name))
+        typical = F.coalesce(F.when(seen[period], F.try_divide(offset, borne)), F.lit(level))
+        yield factor(period, borne * own - offset, own, typical)
+
+    whole = ActivityFeature(next(iter(terms)).counter, last_week=LAST_EARLY_WEEK)
+    typical = F.lit(fmean(level for _, level in terms.values()))
+    no_counts = F.when(sharers.isNull(), -spare_offset)
+    yield factor(whole, no_counts, F.lit(None).cast("double"), typical)
+
+
 def _early_enrolments(logs: DataFrame) -> DataFrame:
     described = enrolment_features(logs, FEATURES, F.min("num_week").alias("first_week"))
     return described.where(F.col("first_week") <= LAST_EARLY_WEEK).select(
@@ -79,10 +122,11 @@ def _early_enrolments(logs: DataFrame) -> DataFrame:
         training.is_held_out().alias("held_out"),
         (F.col("grade") == int(FAILING_GRADE)).alias("failed"),
         *_COLUMNS,
+        "observed",
     )
 
 
-def _train_and_score(store: Store, logs: DataFrame) -> tuple[DataFrame, LogisticRegressionModel]:
+def _train_and_score(store: Store, logs: DataFrame) -> DataFrame:
     early = materialize(_early_enrolments(logs))
     examples = _with_features(early).withColumn("label", F.col("failed"))
     at_most_zero = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
@@ -94,7 +138,10 @@ def _train_and_score(store: Store, logs: DataFrame) -> tuple[DataFrame, Logistic
         model = training.saved_model(commit, MODEL, LogisticRegressionModel)
         scored = _score(model, early)
         training.report_quality(commit, MODEL, _held_out_quality(scored))
-    return scored, model
+        trained_on = early.where(~F.col("held_out") & known("failed"))
+        levels = (F.zeroifnull(F.avg(column)).alias(column) for column in _COLUMNS)
+        commit.replace(_TYPICAL_LEVELS, trained_on.agg(*levels))
+    return scored
 
 
 def _with_features(early: DataFrame) -> DataFrame:

@@ -9,26 +9,36 @@ from pyspark.sql import functions as F
 from coursepulse.reports.enrolments import enrolments
 from coursepulse.schemas import COUNTERS
 
-LAST_WEEK_OF_YEAR = 53
-
 
 @dataclass(frozen=True)
 class ActivityFeature:
-    """The logarithm of 1 plus a counter's weekly mean over a span of calendar weeks."""
+    """The logarithm of 1 plus a counter's weekly mean over a span of weeks.
+
+    A span without a first or a last week is open on that side. With neither, it stands for the rows
+    whose week is unknown.
+    """
 
     counter: str
-    first_week: int
-    last_week: int
+    first_week: int | None = None
+    last_week: int | None = None
 
     @property
     def name(self) -> str:
         """The feature's column."""
         return f"{self.counter}_weeks_{self.first_week}_{self.last_week}"
 
+    def covers_row(self) -> Column:
+        """The log row lies in this span."""
+        week = F.col("num_week")
+        if self.first_week is None:
+            return week.isNull() if self.last_week is None else week <= self.last_week
+        from_first = week >= self.first_week
+        return from_first if self.last_week is None else from_first & (week <= self.last_week)
+
 
-def features_up_to(*period_ends: int) -> tuple[ActivityFeature, ...]:
-    """One feature per counter and period. The periods start with week 1 and end as given."""
-    periods = list(zip((1, *(end + 1 for end in period_ends)), period_ends))
+def features_up_to(*period_ends: int | None) -> tuple[ActivityFeature, ...]:
+    """One feature per counter and period. The first is open at its start; None is an open end."""
+    periods = list(zip((None, *(end + 1 for end in period_ends[:-1])), period_ends))
     return tuple(ActivityFeature(counter, *period) for counter in COUNTERS for period in periods)
 
 
@@ -43,12 +53,13 @@ def enrolment_features(
     """Every enrolment with its grade, the further ``measures`` and the features, never null.
 
     Courses start and end in different weeks, so a period without counts is not read as idleness.
-    It takes the mean of the same counter's other periods, and is 0 only if there are none.
+    It takes the mean of the same counter's other periods, and is 0 only if there are none. The
+    array ``observed`` tells for each feature whether its period had counts of its own.
     """
 
     def observed(feature: ActivityFeature) -> Column:
-        in_period = F.col("num_week").between(feature.first_week, feature.last_week)
-        return F.log1p(F.avg(F.when(in_period, usable_count(feature.counter)))).alias(feature.name)
+        counts = F.when(feature.covers_row(), usable_count(feature.counter))
+        return F.log1p(F.avg(counts)).alias(feature.name)
 
     def usual_level(counter: str) -> Column:
         periods = [F.col(feature.name) for feature in features if feature.counter == counter]
@@ -60,4 +71,5 @@ def enrolment_features(
         feature.name: F.coalesce(feature.name, f"usual_{feature.counter}") for feature in features
     }
     described = enrolments(logs, *measures, *map(observed, features))
-    return described.withColumns(usual).withColumns(filled).drop(*usual)
+    flags = {"observed": F.array(*(F.isnotnull(feature.name) for feature in features))}
+    return described.withColumns(usual | flags).withColumns(filled).drop(*usual)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.codes import FAILING_GRADE, TOP_GRADE
 from coursepulse.models import training
-from coursepulse.models.features import LAST_WEEK_OF_YEAR, enrolment_features, features_up_to
+from coursepulse.models.features import ActivityFeature, enrolment_features, features_up_to
 from coursepulse.operators.joins import Lookup
-from coursepulse.schemas import ENROLMENT_KEY
+from coursepulse.schemas import COUNTERS, ENROLMENT_KEY
 from coursepulse.sources.scratch import materialize
 from coursepulse.sources.store import Store, Version
 
 MODEL = "final_grade"
-FEATURES = features_up_to(13, 19, LAST_WEEK_OF_YEAR)
+FEATURES = (*features_up_to(13, 19, None), *map(ActivityFeature, COUNTERS))
 
 _COLUMNS = [feature.name for feature in FEATURES]
 _USUAL_GRADE = 4.0
@@ -28,7 +28,7 @@ def predict_final_grade(store: Store, logs: DataFrame) -> DataFrame:
     The held-out error, and that of always guessing the median training grade, are stored as
     ``final_grade_quality``.
     """
-    examples = _examples(logs)
+    examples = materialize(_examples(logs))
     estimator = LinearRegression(solver="normal", regParam=0.001)
     with store.commit() as commit:
         training.train(commit, MODEL, estimator, examples, len(FEATURES) + 1, [_USUAL_GRADE])
@@ -51,12 +51,12 @@ def _examples(logs: DataFrame) -> DataFrame:
     level = F.avg(sum(F.col(feature.name) for feature in FEATURES if feature.counter == "s_all"))
     classes = Lookup.of(classmates.groupBy("courseid").agg(level.alias("level")), ["courseid"])
     class_level = F.coalesce("level", classes.rows.agg(F.avg("level")).scalar(), F.lit(0.0))
-    return classes.join(described, "left").withColumns(
-        {
-            "held_out": training.is_held_out(),
-            "features": training.feature_vector([*_COLUMNS, class_level]),
-            "label": F.col("grade"),
-        }
+    return classes.join(described, "left").select(
+        *ENROLMENT_KEY,
+        "grade",
+        training.is_held_out().alias("held_out"),
+        training.feature_vector([*_COLUMNS, class_level]).alias("features"),
+        F.col("grade").alias("label"),
     )
 
 

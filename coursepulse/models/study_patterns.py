@@ -1,30 +1,31 @@
 """When in the semester each student works: segments of students, and each student's peers."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import is_active, known
+from coursepulse.operators.joins import Lookup
 from coursepulse.operators.neighbours import nearest_neighbours
+from coursepulse.schemas import schema_of
 from coursepulse.sources.scratch import materialize
 from coursepulse.sources.store import Store
 
 CLUSTER_PROFILES = "study_pattern_profiles"
 
-# Clustering gives each week number a dimension. Far more than a calendar has means a broken load.
-MAX_DISTINCT_WEEKS = 10_000
+_MAX_ITERATIONS = 300
+
+logger = logging.getLogger(__name__)
 
 
 def weekly_profiles(logs: DataFrame) -> DataFrame:
     """Each student's ``total_events`` and map of ``events`` per active week, over all courses."""
-    weekly = (
-        logs.where(known("userid", "num_week") & is_active())
-        .groupBy("userid", "num_week")
-        .agg(F.sum("s_all").alias("events"))
-    )
-    return weekly.groupBy("userid").agg(
+    return _weekly_events(logs).groupBy("userid").agg(
         F.sum("events").alias("total_events"),
         F.map_from_entries(F.collect_list(F.struct("num_week", "events"))).alias("events"),
     )
@@ -48,39 +49,59 @@ def study_pattern_clusters(
     Gives each student's ``cluster_id`` and ``distance`` from the cluster's mean. The means are
     saved as ``CLUSTER_PROFILES``, with each cluster's size and its share for every week.
     """
-    profiles = materialize(weekly_profiles(logs))
-    weeks = F.lit(_distinct_weeks(profiles)).cast("array<int>")
-    shares = F.transform(
-        weeks, lambda week: F.zeroifnull(F.try_element_at("events", week)) / F.col("total_events")
+    weekly = materialize(_weekly_events(logs))
+    # The list of week numbers is as long as one cluster's mean. Students have sparse vectors.
+    weeks = weekly.agg(F.sort_array(F.collect_set("num_week")).alias("weeks"))
+    axes = Lookup.of(weeks.select(F.posexplode("weeks").alias("axis", "num_week")), ["num_week"])
+    entries = F.sort_array(F.collect_list(F.struct("axis", "events")))
+    shares = F.transform("entries.events", lambda events: events / F.col("total_events"))
+    students = (
+        axes.join(weekly)
+        .groupBy("userid")
+        .agg(F.sum("events").alias("total_events"), entries.alias("entries"))
+        .select("userid", "total_events", "entries.axis", shares.alias("shares"))
     )
-    students = profiles.select("userid", "total_events", array_to_vector(shares).alias("features"))
+    features = _sparse_vector(axes.count, F.col("axis"), F.col("shares"))
+    students = materialize(students.withColumn("features", features))
     assigned = materialize(_assign(students, clusters, seed))
 
     means = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("student_count"),
-        weeks.alias("weeks"),
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_shares"),
     )
-    means = store.replace(CLUSTER_PROFILES, means)
-    squares = F.zip_with(vector_to_array("features"), "mean_shares", lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    means = store.replace(CLUSTER_PROFILES, means.withColumn("weeks", weeks.scalar()))
+    centres = means.withColumn("norm", _squared(F.col("mean_shares")))
+    in_active_weeks = F.transform("axis", lambda axis: F.col("mean_shares")[axis])
+    active = _squared(F.zip_with("shares", in_active_weeks, lambda share, mean: share - mean))
+    idle = F.greatest(F.col("norm") - _squared(in_active_weeks), F.lit(0))
     # The means have one row per cluster.
-    with_means = assigned.join(F.broadcast(means), "cluster_id")
-    return with_means.select("userid", "total_events", "cluster_id", distance.alias("distance"))
+    return assigned.join(F.broadcast(centres), "cluster_id").select(
+        "userid", "total_events", "cluster_id", F.sqrt(active + idle).alias("distance")
+    )
+
 
+def _weekly_events(logs: DataFrame) -> DataFrame:
+    active = logs.where(known("userid", "num_week") & is_active())
+    return active.groupBy("userid", "num_week").agg(F.sum("s_all").alias("events"))
 
-def _distinct_weeks(profiles: DataFrame) -> list[int]:
-    weeks = profiles.select(F.explode(F.map_keys("events"))).distinct().take(MAX_DISTINCT_WEEKS + 1)
-    if len(weeks) > MAX_DISTINCT_WEEKS:
-        raise ValueError(f"The log has more than {MAX_DISTINCT_WEEKS} different week numbers")
-    return sorted(week for (week,) in weeks)
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but reads it from the JSON of its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), schema_of(vector=VectorUDT()))["vector"]
+
+
+def _squared(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
 
 def _assign(students: DataFrame, clusters: int, seed: int) -> DataFrame:
     if students.isEmpty():
         return students.withColumn("cluster_id", F.lit(0))
     # The block solver fails when there are fewer distinct profiles than clusters.
-    k_means = KMeans(
-        k=clusters, seed=seed, maxIter=100, tol=5e-4, solver="row", predictionCol="cluster_id"
-    )
-    return k_means.fit(students).transform(students)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=5e-4, solver="row")
+    model = k_means.setPredictionCol("cluster_id").fit(students)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("The clusters were still moving after %d iterations", _MAX_ITERATIONS)
+    return model.transform(students)

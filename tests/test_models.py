@@ -115,6 +115,12 @@ def test_few_distinct_patterns_each_get_a_cluster(spark, store, patterns, studen
     assert {row[2:] for row in rows_of(clusters)} == {(number, 0.0) for number in range(patterns)}
 
 
+def test_clustering_takes_any_number_of_weeks(spark, store):
+    rows = [log(1, week % 2, week - 5000, 1) for week in range(10_002)]
+    clusters = study_patterns.study_pattern_clusters(store, log_frame(spark, rows))
+    assert sorted(row[1:] for row in rows_of(clusters)) == [(5001, 0, 0.0), (5001, 1, 0.0)]
+
+
 @pytest.mark.parametrize("data", ["large_sample_dir", "odd_dir"])
 def test_peers_are_nearly_the_most_similar_students(spark, request, data):
     data_dir = request.getfixturevalue(data)

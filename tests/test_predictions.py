@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.models import failure_risk, final_grade, forecast, queries
+from coursepulse.models.features import enrolment_features
 from coursepulse.schemas import COUNTERS
 from coursepulse.sources.store import Store
 from coursepulse.sources.tables import read_facts
@@ -144,14 +145,43 @@ def test_risk_is_defined_with_one_outcome_or_none(spark, store, grade, low, high
 
 def test_contributions_add_up_to_the_risk(spark, sample_dir, empty_dir):
     factors = queries.explain_failure_risk(spark, sample_dir).toPandas().sort_values("place")
-    by_enrolment = factors.groupby(["courseid", "userid"])
-    assert set(by_enrolment.place.agg(tuple)) == {tuple(range(1, len(failure_risk.FEATURES) + 1))}
+    assert factors.groupby(ENROLMENT).size().min() == len(failure_risk.FEATURES)
+    assert (factors.observed == factors.weekly_mean.notna()).all()
+    unranked = factors[factors.place.isna()]
+    assert not unranked.observed.any() and not unranked.contribution.any()
+    by_enrolment = factors.dropna(subset="place").groupby(ENROLMENT)
+    assert (by_enrolment.cumcount() + 1 == factors.place.dropna()).all()
     assert by_enrolment.contribution.is_monotonic_decreasing.all()
 
     risk = by_enrolment.risk.first()
     typical_log_odds = np.log(risk / (1 - risk)) - by_enrolment.contribution.sum()
     assert np.ptp(typical_log_odds) < 1e-9
 
-    reasons = factors.query("contribution > 0")
+    reasons = factors.query("contribution > 0 and observed")
     assert len(reasons) and (reasons.weekly_mean < reasons.typical_weekly_mean).all()
     assert queries.explain_failure_risk(spark, empty_dir).isEmpty()
+
+
+def test_a_late_starter_is_explained_by_the_saved_model_without_invented_weeks(
+    spark, store, sample_dir
+):
+    queries.predict_failing_enrolments(spark, sample_dir, store.root)
+    saved = store.current()
+    logs = log_frame(spark, [log(1, 1, 10 + n) | dict.fromkeys(COUNTERS, 0) for n in range(8)])
+    factors = failure_risk.explain_failure_risk(store, logs).toPandas()
+    assert store.current().notes == saved.notes
+    assert set(factors.risk) == {failure_risk.score_failure_risk(saved, logs).first().risk}
+
+    unseen = factors[factors.last_week == 9]
+    assert len(unseen) == len(COUNTERS) and not unseen.contribution.any()
+    assert unseen[["weekly_mean", "place"]].isna().all(axis=None)
+
+
+def test_no_week_is_lost_from_the_features(spark):
+    logs = log_frame(spark, [log(1, n, week, 9) for n, week in enumerate([-3, 0, 99, None])])
+
+    def students_with_activity(features):
+        return enrolment_features(logs, features).where(F.array_max("observed")).count()
+
+    assert students_with_activity(final_grade.FEATURES) == 4
+    assert students_with_activity(failure_risk.FEATURES) == 2
