@@ -7,6 +7,7 @@ folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.models import (
+    account_verdicts,
     failure_risk,
     final_grade,
     forecast,
@@ -15,7 +16,7 @@ from coursepulse.models import (
     unusual_accounts,
 )
 from coursepulse.sources.store import Store
-from coursepulse.sources.tables import read_facts
+from coursepulse.sources.tables import ACCOUNT_REVIEWS, REVIEWED_LOGS, read_facts, read_table
 
 
 def predict_failing_enrolments(
@@ -70,3 +71,11 @@ def approx_similar_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each account looks like a script or like several people."""
     return unusual_accounts.detect_unusual_accounts(read_facts(spark, data_dir))
+
+
+def classify_accounts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The verdict that the staff would likely give each account, learned from their reviews."""
+    reviewed, reviews = (read_table(spark, data_dir, it) for it in (REVIEWED_LOGS, ACCOUNT_REVIEWS))
+    store = Store(spark, target)
+    account_verdicts.learn_verdicts(store, reviewed, reviews)
+    return account_verdicts.classify_accounts(store.current(), read_facts(spark, data_dir))

@@ -66,9 +66,9 @@ def saved_model(version: Version, name: str, model_class: type[Model]) -> Model:
 
 
 def report_quality(commit: Commit, name: str, quality: DataFrame) -> None:
-    """Store a one-row summary of held-out quality as the table ``<name>_quality``, and log it."""
+    """Store a short summary of held-out quality as the table ``<name>_quality``, and log it."""
     stored = commit.replace(f"{name}_quality", quality)
-    logger.info("Held-out quality of %s: %s", name, stored.first().asDict())
+    logger.info("Held-out quality of %s: %s", name, [row.asDict() for row in stored.collect()])
 
 
 def absolute_errors(scored: DataFrame, actual: str, predicted: str, baseline: Column) -> DataFrame:

@@ -1,17 +1,19 @@
 """Accounts that do not behave like one student, and can distort the activity reports.
 
 Each sign of a scripted or shared account is compared with the whole population by a robust
-z-score: the distance above the median, in standard deviations as the quartiles imply them. The
-accounts in question are too few to shift either.
+z-score: the distance above the median, in standard deviations as the lower quartile implies them.
+Misuse only raises a sign, so it hardly shifts either.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.aggregates import mean_parts, pooled_mean
 from coursepulse.functions.predicates import known
 from coursepulse.models.features import usable_count
+from coursepulse.operators.joins import Lookup
 from coursepulse.reports.funding import COHORT_COLUMNS
+from coursepulse.schemas import COUNTERS, ENROLMENT_KEY, LOG_KEY
 from coursepulse.sources.scratch import materialize
 
 # The usual cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
@@ -25,7 +27,18 @@ _MIN_WEEKLY_EVENTS = 1.0
 # where nearly all accounts are alike.
 _MIN_SPREAD = 0.25
 _MIN_VARIATION = 0.05
-_QUARTILE_RANGE_OF_NORMAL = 1.349
+_QUARTILE_OF_NORMAL = 0.6745
+
+SHARES = ("view_share", "quiz_share", "module_share", "submission_share")
+
+# Two busy weeks are alike if their counts fall into the same band of this width on a log scale.
+_BUSY_EVENTS, _BAND_WIDTH = 10, 0.25
+
+# Each account starts with this many pairs of unrelated weeks, so that a few real ones prove little.
+_PRIOR_PAIRS = 100
+
+# No week counts for more events than this in the mix of an account's work. One burst is ordinary.
+_MAX_MIX_EVENTS = 50
 
 
 def account_behaviour(logs: DataFrame) -> DataFrame:
@@ -57,27 +70,85 @@ def account_behaviour(logs: DataFrame) -> DataFrame:
     )
 
 
-def detect_unusual_accounts(logs: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
-    """Every account with its ``score``, whether it is ``flagged``, why, and its behaviour.
+def account_rhythm(logs: DataFrame) -> DataFrame:
+    """How each account's courses go together from week to week, and its ``SHARES`` of each work.
 
-    The score is that of the account's strongest sign, and 0 if none is above the median. A flag is
-    a reason to look at the account, not proof of misuse.
+    ``lockstep`` is the chance that two of its courses that are busy in one week have nearly the
+    same count. ``synchrony`` is the correlation between its courses' ups and downs, beyond the
+    calendar's.
     """
-    accounts = materialize(account_behaviour(logs))
-    signs = {
+    by_key = logs.where(known(*LOG_KEY) & (F.col("s_all") >= 0)).groupBy(*LOG_KEY)
+    weeks = materialize(by_key.agg(*(F.max(usable_count(name)).alias(name) for name in COUNTERS)))
+    level = F.log1p("s_all")
+    calendar = Lookup.of(weeks.groupBy("num_week").agg(F.avg(level).alias("usual")), ["num_week"])
+    excess = level - F.col("usual")
+    events = F.when(known(*COUNTERS), F.least("s_all", F.lit(_MAX_MIX_EVENTS)))
+    mix = {
+        share: events * F.least(F.zeroifnull(F.try_divide(counter, "s_all")), F.lit(1))
+        for share, counter in zip(SHARES, COUNTERS[1:])
+    }
+    swing = excess - F.avg(excess).over(Window.partitionBy(*ENROLMENT_KEY))
+    band = F.when(F.col("s_all") >= _BUSY_EVENTS, F.floor(F.log("s_all") / _BAND_WIDTH))
+    rows = calendar.join(weeks).withColumns(mix | {"events": events, "swing": swing, "band": band})
+
+    def sums(*columns: str) -> list[Column]:
+        return [F.sum(column).alias(column) for column in (*columns, "events", *SHARES)]
+
+    busy_pairs = F.sum(F.col("busy") * (F.col("busy") - 1))
+    by_week = (
+        rows.groupBy("userid", "num_week", "band")
+        .agg(
+            F.count("*").alias("courses"),
+            F.count("band").alias("busy"),
+            F.sum(F.col("swing") ** 2).alias("squares"),
+            *sums("swing"),
+        )
+        .groupBy("userid", "num_week")
+        .agg(busy_pairs.alias("alike"), *sums("courses", "busy", "squares", "swing"))
+    )
+    alike = F.sum("alike") + _PRIOR_PAIRS * _BAND_WIDTH / 2
+    together = F.sum(F.col("swing") ** 2 - F.col("squares"))
+    apart = F.sum(F.col("squares") * (F.col("courses") - 1)) + _PRIOR_PAIRS / 4
+    return by_week.groupBy("userid").agg(
+        (alike / (busy_pairs + _PRIOR_PAIRS)).alias("lockstep"),
+        (together / apart).alias("synchrony"),
+        *(((F.sum(share) + 10) / (F.sum("events") + 40)).alias(share) for share in SHARES),
+    )
+
+
+def describe_accounts(logs: DataFrame) -> DataFrame:
+    """A stored table of every account's ``account_behaviour`` and ``account_rhythm``."""
+    return materialize(account_behaviour(logs).join(account_rhythm(logs), "userid", "left"))
+
+
+def signs_of_misuse() -> dict[str, Column]:
+    """Measures of a described account, on log scales, that scripts or a second person raise."""
+    return {
         "many_courses": F.log1p("course_count"),
         "several_identities": F.log(F.greatest("identity_count", F.lit(1))),
         "high_volume": F.log1p("mean_events"),
         "burst": F.log1p("peak_events") - F.log1p("mean_events"),
         "same_every_week": -F.log(F.col("weekly_variation") + _MIN_VARIATION),
         "same_in_every_course": -F.log(F.col("course_variation") + _MIN_VARIATION),
+        "courses_in_lockstep": F.log("lockstep") - F.log1p(-F.col("lockstep")),
+        "courses_rise_together": 2 * F.atanh("synchrony"),
+        "skips_the_material": -2 * F.log(F.col("view_share") + F.col("module_share")),
     }
-    quartiles = (F.percentile_approx(sign, [0.25, 0.5, 0.75]) for sign in signs.values())
+
+
+def detect_unusual_accounts(logs: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+    """Every account with its ``score``, whether it is ``flagged``, why, and its behaviour.
+
+    The score is that of the account's strongest sign, and 0 if none is above the median. A flag is
+    a reason to look at the account, not proof of misuse.
+    """
+    accounts, signs = describe_accounts(logs), signs_of_misuse()
+    quartiles = (F.percentile_approx(sign, [0.25, 0.5]) for sign in signs.values())
     scores = [F.struct(F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("sign"))]
     for (name, sign), observed in zip(signs.items(), accounts.agg(*quartiles).first()):
         if observed:
-            lower, median, upper = observed
-            spread = max((upper - lower) / _QUARTILE_RANGE_OF_NORMAL, _MIN_SPREAD)
+            lower, median = observed
+            spread = max((median - lower) / _QUARTILE_OF_NORMAL, _MIN_SPREAD)
             score = (sign - median) / spread
             scores.append(F.struct(score.alias("score"), F.lit(name).alias("sign")))
 

@@ -16,6 +16,8 @@ DEPARTMENTS = "departments"
 UPDATES = "log_updates"
 LOG_LINES = "log_csv_lines"
 DEPARTMENT_LINES = "department_csv_lines"
+REVIEWED_LOGS = "reviewed_logs"
+ACCOUNT_REVIEWS = "account_reviews"
 TYPED_LOGS = "typed_logs"
 REJECTED_LOGS = "rejected_logs"
 

@@ -24,7 +24,7 @@ def test_load_merge_clean_and_report(spark, tmp_path, capsys):
     write_export(logs / "2.csv", [log(2, 1, 6, 2, s_all_avg="2,5", depart=1)])
     assert run("watch", store, logs).count("loaded") == 2
     run("merge", store, late)
-    assert run("unused", store).count("section=valid") == 1
+    assert run("unused", store).count("user_logs/part-") == 1
     run("clean", store, "--strict")
     assert "2.5" in run("show", store, "typed_logs")
     assert "Физика" in run("report", store)

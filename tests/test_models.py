@@ -4,13 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from coursepulse.models import queries, study_patterns
+from coursepulse.models import account_verdicts, queries, study_patterns
 from coursepulse.models.grade_effects import PREDICTORS, grade_regression
 from coursepulse.models.unusual_accounts import detect_unusual_accounts
 from coursepulse.reports.queries import course_centrality
-from coursepulse.sources.tables import read_logs
+from coursepulse.sources.tables import ACCOUNT_REVIEWS, REVIEWED_LOGS, read_logs, read_table
 from tests import brute_force
-from tests.building import log, log_frame
+from tests.building import frame, log, log_frame
 from tests.comparing import rows_of
 
 
@@ -161,7 +161,8 @@ def test_scripted_and_shared_accounts_stand_out(spark, sample_dir):
         "high_volume": account(3, 7, lambda course, week: 60 * ordinary(course, week)),
         "burst": account(4, 7, lambda c, week: 5000 if (c, week) == (0, 9) else ordinary(c, week)),
         "same_every_week": account(5, 7, lambda course, week: 2 + 4 * course),
-        "same_in_every_course": account(6, 7, lambda course, week: (week % 4) ** 3),
+        "same_in_every_course": account(6, 7, lambda course, week: ((course + week) % 4) ** 3),
+        "courses_rise_together": account(7, 7, lambda c, week: week % 2 * (9 + ordinary(c, week))),
     }
     rows = log_frame(spark, [row for rows in planted.values() for row in rows])
     scores = detect_unusual_accounts(read_logs(spark, sample_dir).union(rows)).toPandas()
@@ -170,6 +171,34 @@ def test_scripted_and_shared_accounts_stand_out(spark, sample_dir):
     assert scores.flagged[len(planted) :].mean() < 0.03
 
 
+def test_the_accounts_that_staff_found_misused_score_highest(spark, sample_dir):
+    scores = detect_unusual_accounts(read_table(spark, sample_dir, REVIEWED_LOGS)).toPandas()
+    reviewed = scores.merge(brute_force.table(sample_dir, ACCOUNT_REVIEWS).dropna())
+    by_verdict = reviewed.groupby("verdict").score
+    bar = by_verdict.get_group("ordinary").quantile(0.9)
+    assert (by_verdict.get_group("scripted") > bar).mean() >= 0.8
+    assert (by_verdict.get_group("shared") > bar).mean() >= 0.5
+
+
+def test_learned_verdicts_agree_with_held_out_reviews(spark, store, sample_dir, odd_dir):
+    verdicts = queries.classify_accounts(spark, sample_dir, store.root).toPandas()
+    quality = store.read("account_verdicts_quality").toPandas().set_index("verdict")
+    assert len(quality) == 3 and (quality.recall >= 0.8).all()
+    assert (verdicts.verdict == "ordinary").mean() >= 0.9
+
+    odd = account_verdicts.classify_accounts(store.current(), read_logs(spark, odd_dir)).toPandas()
+    assert sorted(odd.userid) == sorted(brute_force.table(odd_dir).userid.dropna().unique())
+    assert (odd.scripted + odd.shared).between(0, 1 + 1e-9).all()
+
+
+def test_without_reviews_every_account_is_ordinary(spark, store):
+    account_verdicts.learn_verdicts(
+        store, log_frame(spark, []), frame(spark, [], "userid long, verdict string")
+    )
+    verdicts = account_verdicts.classify_accounts(store.current(), log_frame(spark, [log(1, 1)]))
+    assert rows_of(verdicts.select("userid", "verdict")) == [(1, "ordinary")]
+
+
 def test_every_account_gets_a_finite_score(spark, odd_dir):
     scores = queries.detect_unusual_accounts(spark, odd_dir).toPandas()
     assert sorted(scores.userid) == sorted(brute_force.table(odd_dir).userid.dropna().unique())
