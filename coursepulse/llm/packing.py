@@ -6,6 +6,7 @@ Spark groups. Between epochs, a shuffle sends each island's best packing on to t
 Only the lengths take part in this, and all chance is seeded, so a task can be run again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,15 +120,18 @@ def _with_migrants(islands: DataFrame, search: Evolution) -> DataFrame:
     return islands.select("pool", "items", "lengths", F.inline(both))
 
 
-def _epoch(epoch: int, capacity: int, search: Evolution):
+def _epoch(epoch: int, capacity: int, search: Evolution) -> Callable[[pa.Table], pa.Table]:
+    """What an island does in this epoch with its own row and its migrant's."""
+    schema = to_arrow_schema(StructType.fromDDL(_ISLANDS))
+
     def evolve(arrivals: pa.Table) -> pa.Table:
         home = arrivals.slice(0, 1).select(["pool", "island", "items", "lengths"]).to_pylist()[0]
         random = np.random.default_rng([home["pool"], home["island"], epoch])
         island = Island(np.array(home["lengths"], np.int32), capacity, random)
         arrived = [each.values.to_numpy() for row in arrivals["packings"] for each in row]
-        population = arrived or island.populate(search.population)
+        # The order of arrival differs from run to run, and must not decide between equals.
+        population = sorted(arrived, key=np.ndarray.tobytes) or island.populate(search.population)
         home["packings"] = island.evolve(population, search.population, search.children)
         return pa.Table.from_pylist([home], schema)
 
-    schema = to_arrow_schema(StructType.fromDDL(_ISLANDS))
     return evolve

@@ -1,19 +1,15 @@
 """The junk and the leak in this file are made up for the tests."""
 
-import inspect
-
 import pytest
 
 import corpus_pipeline
+from coursepulse.cli import named_queries
 from coursepulse.llm import queries
+from coursepulse.llm.__main__ import main
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, document, prose, write_corpus
 
-QUERIES = [
-    query
-    for _, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__
-]
+QUERIES = list(named_queries([queries]).values())
 
 
 def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, monkeypatch):
@@ -56,3 +52,9 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, monke
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda it: it.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path))) == []
+
+
+def test_the_command_line_writes_the_result_of_a_query(spark, tmp_path):
+    data_dir, output = write_corpus(tmp_path, [document(1, "MIT License")]), str(tmp_path / "out")
+    main(["scan_licenses", data_dir, output])
+    assert rows_of(spark.read.parquet(output).select("doc_id", "labels")) == [(1, "mit")]
