@@ -7,12 +7,15 @@ All stages but the last return the columns that they were given, whatever those
 with null or repeated ids are treated like any others, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import decontamination, line_dedup, packing, quality, simhash, tokens
 from coursepulse.llm.queries import SEQUENCE_TOKENS
 from coursepulse.llm.tables import read_benchmark, read_documents, read_trusted_ids
+from coursepulse.session import get_session
 from coursepulse.sources.scratch import ScratchTable, scratch_scope
 
 
@@ -74,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if consumed:
             consumed.discard()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="a folder of <table>.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.output)
