@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from coursepulse.llm.keys import digest, keyed
 from coursepulse.operators.joins import Lookup
 from coursepulse.operators.ordering import number_rows
-from coursepulse.sources.scratch import materialize
+from coursepulse.sources.scratch import ScratchTable
 
 _SCHEDULE = "size long, turns array<struct<first: long, count: long, shards: array<int>>>"
 
@@ -38,16 +38,18 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int) -> DataFr
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    members = materialize(
+    members = ScratchTable(
         keyed(rows, group=digest(group), size=F.col(size), serial=F.monotonically_increasing_id())
     )
     weight = F.greatest(F.sum("size").cast("long"), F.lit(1))
-    groups = members.groupBy("group").agg(weight.alias("size"))
-    placed = Lookup.of(_schedule_groups(groups, shards), ["group"]).join(members.drop("size"))
+    groups = members.rows.groupBy("group").agg(weight.alias("size"))
+    homes = Lookup.of(_schedule_groups(groups, shards), ["group"])
+    placed = homes.join(members.rows.select("group", "serial"))
+    places = number_rows(placed, "shard", ["group", "serial"]).select("serial", "shard", "position")
 
-    numbered = number_rows(placed, "shard", ["group", "serial"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("position") - 1)
-    return numbered.select(row.alias("row")).select("row.*")
+    sharded = Lookup(places, ["serial"], members.count).join(members.rows)
+    return sharded.select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
