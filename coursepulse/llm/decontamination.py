@@ -135,11 +135,11 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _sightings(docs: DataFrame, items: Lookup, overlap: Overlap) -> DataFrame:
     """Per distinct text and ``seed`` of it that may be in an item, the ``places`` it stands at."""
     members = items.rows.select(F.explode("seeds").alias("hash"), F.lit(0).alias("slice"))
-    in_items = docs.sparkSession.sparkContext.broadcast(build_filter(members, 1, items.count))
+    table = docs.sparkSession.sparkContext.broadcast(build_filter(members, 1, items.count).table)
 
     def likely_seeds(text: str) -> list[tuple[int, int, int, int]]:
         seeds = window_hashes(_word_hashes(text), overlap.tile_words)
-        words = np.flatnonzero(in_items.value.masks(seeds))
+        words = np.flatnonzero(SlicedBloomFilter(table.value).masks(seeds))
         if not len(words):
             return []
         spans = np.fromiter(map(re.Match.span, _WORD.finditer(_lower(text))), (np.int64, 2))

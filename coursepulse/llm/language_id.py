@@ -95,13 +95,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     had no examples. An empty table gives no rows.
     """
     languages, classes = model.languages, _shared_classes(docs)
-    filters = docs.sparkSession.sparkContext.broadcast(model.filters)
+    table = docs.sparkSession.sparkContext.broadcast(model.filters.table)
     by_chance = model.filters.false_positive_rates()[: len(languages)]
 
     def identify(text: str) -> tuple[str, float]:
-        hits = total = 0
+        filters, hits, total = SlicedBloomFilter(table.value), 0, 0
         for hashes in _ngram_hashes(text, classes.value):
-            hits, total = hits + popcounts(filters.value.masks(hashes)), total + len(hashes)
+            hits, total = hits + popcounts(filters.masks(hashes)), total + len(hashes)
         if not (total and languages):
             return UNDETERMINED, 0.0
         shares = np.maximum(hits[: len(languages)] / total - by_chance, 0) / (1 - by_chance)
