@@ -129,8 +129,7 @@ def add_log_files(commit: Commit, folder: str, only: Sequence[str] | None = None
     if not due and LOG_LEDGER in commit.tables:
         return
 
-    lines = read_export_lines(commit.spark, *(due if only or len(due) < len(listed) else [folder]))
-    checked = check_records(lines, schemas.RAW_LOG_SCHEMA)
+    checked = check_records(read_export_lines(commit.spark, *due), schemas.RAW_LOG_SCHEMA)
     parts = commit.write_sections(LOGS, checked, F.when(is_valid(), "valid").otherwise("invalid"))
     checked = commit.scan(list(parts.values()), checked.schema)
     totals = materialize(judge_files(checked))

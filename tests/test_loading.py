@@ -187,6 +187,16 @@ def test_a_moved_folder_is_neither_loaded_nor_read_again(spark, store, tmp_path,
     assert [Path(location).name for location in read] == ["logs 2.csv"]
 
 
+def test_a_file_that_lands_during_a_load_waits_for_the_next(spark, store, tmp_path, monkeypatch):
+    def late_arrival(*given, read_lines=loading.read_export_lines):
+        write_export(tmp_path / "in" / "2.csv", [log(2)])
+        return read_lines(*given)
+
+    write_export(tmp_path / "in" / "1.csv", [log(1)])
+    monkeypatch.setattr(loading, "read_export_lines", late_arrival)
+    assert [loading.load_logs(store, str(tmp_path / "in")).count() for _ in range(2)] == [1, 2]
+
+
 def test_files_that_claim_one_number_are_reported(spark, store, tmp_path, caplog):
     write_export(tmp_path / "in" / "1.csv", [log(1)])
     loading.load_logs(store, str(tmp_path / "in"))
