@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from coursepulse.llm.bloom import build_filter
+from coursepulse.llm.bloom import SlicedBloomFilter, build_filter
 from coursepulse.llm.keys import digest, keyed
 from coursepulse.llm.string_tiling import greedy_tiles, window_hashes
 from coursepulse.llm.texts import in_batches, map_text
@@ -54,7 +54,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     with the smallest id; for a clean document null, 0 and none. See ``benchmark_matches``.
 
     There is one row per input row, repeated rows and null ids included; other columns are ignored.
-    Null and empty texts are clean, and so is every document if the benchmark is empty.
+    Null and empty texts are clean, and so is every document if the benchmark is empty. Texts of any
+    length are searched whole. An empty table gives no rows.
     """
     rank = F.struct(-F.col("coverage"), "item_id")
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), rank)

@@ -32,7 +32,7 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class RangeJoin:
-    """Vectors link at a cosine of ``min_cosine`` or more, computed in double precision.
+    """Vectors link at a cosine of exactly ``min_cosine`` or more, computed in double precision.
 
     There is a pivot per ``cell_rows`` distinct vectors, up to ``max_pivots``; that sample is all
     that is collected and broadcast. No result depends on either number.

@@ -89,10 +89,10 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred``, and as ``score`` its share of the text's n-grams.
 
-    The share is corrected for false positives. A tie goes to the language with more examples.
-    There is one row per input row, repeated rows and null ids included; other columns are ignored.
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    had no examples. An empty table gives no rows.
+    The share is over the whole text, however long, and corrected for false positives. A tie goes to
+    the language with more examples. There is one row per input row, repeated rows and null ids
+    included; other columns are ignored. A text that is null or has no letter is ``und`` with score
+    0, and so is every text if the model had no examples. An empty table gives no rows.
     """
     languages, classes = model.languages, _shared_classes(docs)
     table = docs.sparkSession.sparkContext.broadcast(model.filters.table)

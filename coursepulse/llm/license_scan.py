@@ -78,7 +78,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     0.8 if notices agree, and 0.5 if they differ or there is only a malformed tag.
 
     There is one row per input row, repeated rows and null ids included; other columns are ignored.
-    A text without evidence, as a null or empty one, has null terms and score 0.
+    A text without evidence, as a null or empty one, has null terms and score 0. Texts of any length
+    are scanned whole. An empty table gives no rows.
     """
     automaton = ahocorasick.Automaton()
     for phrase, label in {**notices, TAG: None}.items():

@@ -44,7 +44,8 @@ def cleaned_texts(docs: DataFrame, spread: Spread = Spread()) -> DataFrame:
     line's spread, but its documents are cleaned like all others.
 
     There is one row per input row, repeated rows and null ids included; other columns are ignored.
-    Null and empty texts have no lines and stay as they are. An empty table gives no rows.
+    Texts may have any number of lines; null and empty ones have none and stay as they are. An empty
+    table gives no rows.
     """
     text = F.col("row.text")
     return _with_removed_lines(docs, spread).select(

@@ -140,8 +140,9 @@ def train_quality_model(
 def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     """The ``doc_id`` and ``score`` of each row of a ``measure``d corpus.
 
-    There is one row per document, repeated rows and null ids included, and only its text decides.
-    Null, empty and blank texts score 0. An empty table gives no rows.
+    There is one row per document, repeated rows and null ids included, and only its text decides:
+    all of it, however long, so equal texts tie. Other columns are ignored. Null, empty and blank
+    texts score 0. An empty table gives no rows.
     """
     return measured.select("doc_id", model.score(F.col("statistics")).alias("score"))
 

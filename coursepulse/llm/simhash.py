@@ -54,9 +54,10 @@ def simhash_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Per document: ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``.
 
     That is the smallest id reachable through links, its own included; null if all those are null.
-    There is one row per input row, repeated rows and ids included; other columns are ignored.
-    A text with fewer words than a shingle is one shingle. Null, empty and blank texts have the
-    fingerprint 0, and so are duplicates of each other. An empty table gives no rows.
+    There is one row per input row, repeated rows and ids included; other columns are ignored. All
+    shingles of a text vote, however many, and a tied bit is 0. A text with fewer words than a
+    shingle is one shingle. Null, empty and blank texts have the fingerprint 0, and so are
+    duplicates of each other. An empty table gives no rows.
     """
     grouped = _with_first_of_group(docs, method)
     return grouped.select("key.doc_id", "node", "first.doc_id").toDF(
