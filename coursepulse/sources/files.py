@@ -5,6 +5,7 @@ PySpark has no public API for these, so this module is the one place that calls
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +71,11 @@ class OwnFolder(SharedPath):
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
+    def remove_children(self, names: Iterable[str]) -> None:
+        """Remove some of what has been written into the folder."""
+        for name in set(names).intersection(self.names()):
+            self._fs.delete((self / name)._path, True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -105,6 +105,10 @@ class Version:
 class Commit(Version):
     """The next version of a store while it is being written. It reads its own writes."""
 
+    def __init__(self, spark: SparkSession, root: str, content: dict):
+        super().__init__(spark, root, content)
+        self._sectioned: list[OwnFolder] = []
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         part = self.new_part(name)
@@ -119,13 +123,25 @@ class Commit(Version):
     def write_sections(self, name: str, rows: DataFrame, section: Column) -> dict[str, str]:
         """Write rows in one pass, to a part for each of the few values of ``section``.
 
-        Returns the parts by value. They belong to no table until they are given to one.
+        Returns the parts by value. Those that no table has been given go when the commit is done.
         """
-        part = self.new_part(name)
-        folder = SharedPath(self.spark, f"{self.root}/{part}")
+        folder = OwnFolder(self.spark, f"{self.root}/{name}", "part")
+        self._sectioned.append(folder)
         rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(str(folder))
+        part = str(folder).removeprefix(f"{self.root}/")
         return {child.partition("=")[2]: f"{part}/{child}" for child in _sections(folder)}
 
+    def remove_spare_sections(self) -> None:
+        """Remove what ``write_sections`` wrote only for this commit's own use."""
+        used = {f"{self.root}/{part}" for table in self.tables.values() for part in table["parts"]}
+        for folder in self._sectioned:
+            sections = _sections(folder)
+            spare = [section for section in sections if f"{folder}/{section}" not in used]
+            if spare == sections:
+                folder.remove()
+            else:
+                folder.remove_children(spare)
+
     def replace_parts(self, name: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
         """Make parts that are already written the whole table, and return its rows."""
         if not parts:
@@ -218,6 +234,7 @@ class Store:
         next_file = self._file(self._number + 1)
         yield commit
         next_file.create_text(json.dumps({"tables": commit.tables, "notes": commit.notes}))
+        commit.remove_spare_sections()
         self.refresh_names()
 
     def refresh_names(self) -> Database | None:

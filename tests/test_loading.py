@@ -59,6 +59,7 @@ def test_one_invalid_record_refuses_its_whole_file(spark, store, logs_folder, ca
         (3, 0, 0, None, "loaded"),
     ]
     assert "logs_2.csv" in caplog.text and "logs_1.csv" not in caplog.text
+    assert not store.unused_folders()
 
 
 def test_the_first_line_is_skipped_whatever_it_holds(spark, store, tmp_path):
