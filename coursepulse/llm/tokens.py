@@ -3,11 +3,12 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,11 +16,15 @@ from tokenizers import Tokenizer
 from coursepulse.llm.texts import readable_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID_BYTES = 4
 
 # A larger batch of texts has fewer distinct words for its size, and needs more memory.
 _BATCH_BYTES = 16 * 1024**2
+_BYTES_PER_SCAN = 256 * 1024
 _WORDS_PER_CALL = 256
+_TEXTS_PER_RESULT = 256
+
+# The characters before which a text may be cut into words.
+_SEAM_MARKS = _SPACE, _COMMA, _DOT = b" ,."
 
 
 def token_pieces(
@@ -38,6 +43,7 @@ def token_pieces(
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
     by_word = _encodes_words_apart(json.loads(definition.value))
+    encode = _encode_distinct_words if by_word else _encode_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,22 +51,28 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in chain.from_iterable(map(_bounded, batches)):
-            encode = _encode_distinct_words if by_word else _encode_texts
-            owners, pieces = [], []
-            for row, ids in enumerate(encode(tokenizer, batch["text"])):
-                document = np.append(ids, end_id).astype("<u4")
-                ends = range(len(document), 0, -max_tokens)[::-1]
-                for number, (start, end) in enumerate(pairwise([0, *ends])):
-                    owners.append(row)
-                    pieces.append((number, start, end - start, document[start:end].tobytes()))
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            columns = [batch["doc_id"].take(owners), *map(pa.array, zip(*pieces), kinds)]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+            encoded = encode(tokenizer, batch["text"])
+            for first in range(0, len(batch), _TEXTS_PER_RESULT):
+                doc_ids = batch["doc_id"].slice(first, _TEXTS_PER_RESULT)
+                documents = (np.append(ids, end_id) for ids in islice(encoded, len(doc_ids)))
+                yield _pieces(doc_ids, documents, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _pieces(doc_ids: pa.Array, documents: Iterator[np.ndarray], max_tokens: int) -> pa.RecordBatch:
+    owners, pieces = [], []
+    for row, ids in enumerate(documents):
+        ends = range(len(ids), 0, -max_tokens)[::-1]
+        for number, (start, end) in enumerate(pairwise([0, *ends])):
+            owners.append(row)
+            pieces.append((number, start, end - start, ids[start:end].astype("<u4").tobytes()))
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+    columns = [doc_ids.take(owners), *map(pa.array, zip(*pieces), kinds)]
+    return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+
+
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, where a word's ids never depend on its neighbours."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -71,7 +83,8 @@ def _encodes_words_apart(definition: dict) -> bool:
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(
             token["content"].isascii()
-            and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+            and set(_SEAM_MARKS).isdisjoint(token["content"].encode())
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
@@ -89,24 +102,33 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
 
 def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     """The same ids as ``_encode_texts``, with each distinct word of the batch encoded only once."""
+    words, first_words = _split_words(texts)
+    ids_of_word = _encode_words(tokenizer, words.dictionary)
+    for first, last in pairwise(first_words):
+        yield ids_of_word.take(words.indices[first:last]).values.to_numpy()
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+    """The words of all texts in order, and at which of them each text begins and the last ends."""
     data, text_bounds = _bytes_and_bounds(texts)
-    spaces = np.flatnonzero(data == ord(" "))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[spaces[_ends_word(data, spaces)]] = is_bound[text_bounds] = True
+    is_bound[text_bounds] = True
+    for first in range(2, len(data), _BYTES_PER_SCAN):
+        part = data[first - 2 : first + _BYTES_PER_SCAN]
+        is_bound[first : first + len(part) - 2] |= _is_seam(part[:-2], part[1:-1], part[2:])
     bounds = np.flatnonzero(is_bound)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
-
-    ids_of_word = _encode_words(tokenizer, words.dictionary)
-    for first, last in pairwise(np.searchsorted(bounds, text_bounds).tolist()):
-        yield ids_of_word.take(words.indices[first:last]).values.to_numpy()
+    words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+    # Unlike Arrow's own pool, this one gives the memory of the hash table back at once.
+    distinct = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+    return distinct, np.searchsorted(bounds, text_bounds).tolist()
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The ids of each word. Many go through the tokenizer together, and are told apart by bytes."""
     data, bounds = _bytes_and_bounds(words)
     joins = np.zeros(len(bounds), bool)
-    joins[1:-1] = (data[bounds[1:-1]] == ord(" ")) & _ends_word(data, bounds[1:-1])
+    joins[1:-1] = _is_seam(*(data.take(bounds[1:-1] - back, mode="clip") for back in (2, 1, 0)))
     joins[::_WORDS_PER_CALL] = False
     runs = (str(data[start:end], "utf-8") for start, end in pairwise(bounds[~joins].tolist()))
     ids = np.fromiter(chain.from_iterable(_encode(tokenizer, run) for run in runs), np.uint32)
@@ -119,13 +141,16 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     return pa.LargeListArray.from_arrays(offsets, ids)
 
 
-def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the character before each place is visible ASCII, or lies in U+00C0 to U+07FF.
+def _is_seam(before_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Whether a new token is sure to begin between the ``last`` byte and the ``following`` one.
 
-    None of these is white space, so a space after one always begins a new token.
+    One does at a comma or dot after an ASCII letter, and at a space after a character that cannot
+    be white space: visible ASCII, or U+00C0 to U+07FF.
     """
-    last, before_last = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
-    return ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    after_visible = (last > 0x20) & (last < 0x7F) | (before_last >= 0xC3) & (before_last <= 0xDF)
+    at_stop = (following == _COMMA) | (following == _DOT)
+    return at_stop & after_letter | (following == _SPACE) & after_visible
 
 
 def _bytes_and_bounds(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
