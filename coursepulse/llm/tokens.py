@@ -1,31 +1,26 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from coursepulse.llm.byte_pairs import WordEncoder, merge_ranks
 from coursepulse.llm.texts import readable_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A larger batch of texts has fewer distinct words for its size, and needs more memory.
 _BATCH_BYTES = 16 * 1024**2
-_BYTES_PER_SCAN = 256 * 1024
-_WORDS_PER_CALL = 256
 _TEXTS_PER_RESULT = 256
 
-# The characters before which a text may be cut into words.
-_SEAM_MARKS = _SPACE, _COMMA, _DOT = b" ,."
-
 
 def token_pieces(
     docs: DataFrame, max_tokens: int, tokenizer_file: str | None = None, end_id: int = 0
@@ -42,16 +37,19 @@ def token_pieces(
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-    by_word = _encodes_words_apart(json.loads(definition.value))
-    encode = _encode_distinct_words if by_word else _encode_texts
+    ranks = docs.sparkSession.sparkContext.broadcast(merge_ranks(definition.value))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if ranks.value:
+            encode = WordEncoder.of(tokenizer, ranks.value).encode
+        else:
+            encode = partial(_encode_texts, tokenizer)
         for batch in chain.from_iterable(map(_bounded, batches)):
-            encoded = encode(tokenizer, batch["text"])
+            encoded = encode(batch["text"])
             for first in range(0, len(batch), _TEXTS_PER_RESULT):
                 doc_ids = batch["doc_id"].slice(first, _TEXTS_PER_RESULT)
                 documents = (np.append(ids, end_id) for ids in islice(encoded, len(doc_ids)))
@@ -73,23 +71,6 @@ def _pieces(doc_ids: pa.Array, documents: Iterator[np.ndarray], max_tokens: int)
     return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, where a word's ids never depend on its neighbours."""
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and all(
-            token["content"].isascii()
-            and set(_SEAM_MARKS).isdisjoint(token["content"].encode())
-            and not (token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
-    )
-
-
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     parts = 1 + batch.nbytes // _BATCH_BYTES
     rows = 1 + len(batch) // parts
@@ -97,69 +78,4 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
-    return (_encode(tokenizer, text.as_py()) for text in texts)
-
-
-def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The same ids as ``_encode_texts``, with each distinct word of the batch encoded only once."""
-    words, first_words = _split_words(texts)
-    ids_of_word = _encode_words(tokenizer, words.dictionary)
-    for first, last in pairwise(first_words):
-        yield ids_of_word.take(words.indices[first:last]).values.to_numpy()
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
-    """The words of all texts in order, and at which of them each text begins and the last ends."""
-    data, text_bounds = _bytes_and_bounds(texts)
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[text_bounds] = True
-    for first in range(2, len(data), _BYTES_PER_SCAN):
-        part = data[first - 2 : first + _BYTES_PER_SCAN]
-        is_bound[first : first + len(part) - 2] |= _is_seam(part[:-2], part[1:-1], part[2:])
-    bounds = np.flatnonzero(is_bound)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
-    # Unlike Arrow's own pool, this one gives the memory of the hash table back at once.
-    distinct = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
-    return distinct, np.searchsorted(bounds, text_bounds).tolist()
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The ids of each word. Many go through the tokenizer together, and are told apart by bytes."""
-    data, bounds = _bytes_and_bounds(words)
-    joins = np.zeros(len(bounds), bool)
-    joins[1:-1] = _is_seam(*(data.take(bounds[1:-1] - back, mode="clip") for back in (2, 1, 0)))
-    joins[::_WORDS_PER_CALL] = False
-    runs = (str(data[start:end], "utf-8") for start, end in pairwise(bounds[~joins].tolist()))
-    ids = np.fromiter(chain.from_iterable(_encode(tokenizer, run) for run in runs), np.uint32)
-
-    # A byte-level token is written with one character per byte.
-    used = np.flatnonzero(np.bincount(ids))
-    token_bytes = np.zeros(used.max(initial=0) + 1, np.int64)
-    token_bytes[used] = [len(tokenizer.id_to_token(id_)) for id_ in used.tolist()]
-    offsets = np.searchsorted(token_bytes[ids].cumsum(), bounds, side="right")
-    return pa.LargeListArray.from_arrays(offsets, ids)
-
-
-def _is_seam(before_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """Whether a new token is sure to begin between the ``last`` byte and the ``following`` one.
-
-    One does at a comma or dot after an ASCII letter, and at a space after a character that cannot
-    be white space: visible ASCII, or U+00C0 to U+07FF.
-    """
-    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-    after_visible = (last > 0x20) & (last < 0x7F) | (before_last >= 0xC3) & (before_last <= 0xDF)
-    at_stop = (following == _COMMA) | (following == _DOT)
-    return at_stop & after_letter | (following == _SPACE) & after_visible
-
-
-def _bytes_and_bounds(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the strings, and the places where they begin and end."""
-    strings = strings.cast(pa.large_string())
-    _, offsets, data = strings.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    return (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -6,20 +7,23 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from coursepulse.llm import queries
 from coursepulse.llm.bin_evolution import Island
+from coursepulse.llm.byte_pairs import WordEncoder, merge_ranks
 from coursepulse.llm.packing import Evolution, assemble_sequences, pack_pieces
 from coursepulse.llm.tokens import DEFAULT_TOKENIZER, token_pieces
+from tests import brute_force
 from tests.building import frame
 from tests.comparing import rows_of, sorted_rows
 from tests.llm.corpus import ODD_DOCUMENTS, document, documents, in_order, prose, write_corpus
 
 FRAGMENTS = (
     *(" ", " ", " ", "\n", "\t", " ", " ", "\x85", "the", "It", "'s", "'", "re", "é", "я"),
-    *("語", "😀", "12", ".", "?!", "<|endoftext|>"),
+    *("語", "😀", "12", ".", ",", "?!", "<|endoftext|>"),
 )
 
 
@@ -70,6 +74,25 @@ def test_pieces_are_those_of_the_tokenizer_in_nearly_full_sequences(spark, tmp_p
     assert sequences <= sum(row[3] for row in found) / 2048 + 2
 
 
+def test_encoding_by_distinct_words_gives_the_ids_of_the_tokenizer(sample_dir):
+    chance, definition = random.Random(8), Path(tokenizer_file()).read_text(encoding="utf-8")
+    characters = [chr(code) for code in range(0, 0x32000, 7) if not 0xD800 <= code < 0xE000]
+    texts = [
+        *brute_force.table(sample_dir, "documents").text[:300],
+        *("".join(chance.choices(FRAGMENTS, k=size % 30)) for size in range(3000)),
+        *("".join(f"{it}'s {it}. " for it in characters[at::100]) for at in range(100)),
+        *("x" * 15_000, " " * 15_000 + "x", "a" + "\n" * 100_000),
+    ]
+    tokenizer = Tokenizer.from_str(definition)
+    found = WordEncoder.of(tokenizer, merge_ranks(definition)).encode(pa.array(texts))
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [encoding.ids for encoding in expected]
+
+    reordered = json.loads(definition)
+    reordered["model"]["merges"].reverse()
+    assert merge_ranks(json.dumps(reordered)) is None
+
+
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_assembled_sequences_give_every_piece_back(spark, name):
     rows = [document(n, prose(n, n)) for n in range(40)]
