@@ -159,10 +159,8 @@ def _sightings(docs: DataFrame, items: Lookup, overlap: Overlap) -> DataFrame:
 def _candidates(sightings: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """The pairs of text and item whose shared seeds reach as many words as a tiling must cover."""
     index = ScratchTable(_seed_index(items, overlap))
-    is_small = index.count <= broadcast_limit(items.sparkSession)
-    # In a shuffle join, adaptive execution splits the partitions of seeds that many texts share.
     return (
-        sightings.join(F.broadcast(index.rows) if is_small else index.rows, "seed")
+        _join_on_seeds(sightings.select("digest", "seed"), index)
         .groupBy("digest", "item", "needed")
         .agg(_words_reached(F.col("word"), overlap).alias("reached"))
         .where(F.col("reached") >= F.col("needed"))
@@ -170,6 +168,24 @@ def _candidates(sightings: DataFrame, items: DataFrame, overlap: Overlap) -> Dat
     )
 
 
+def _join_on_seeds(sightings: DataFrame, index: ScratchTable) -> DataFrame:
+    """Each sighting with every index row of its ``seed``.
+
+    An index beyond the broadcast limit is joined by a shuffle. The sightings of a seed are then
+    dealt into parts of about that limit, and its index rows are copied to each part.
+    """
+    limit = broadcast_limit(sightings.sparkSession)
+    if index.count <= limit:
+        return sightings.join(F.broadcast(index.rows), "seed")
+    sizes = sightings.groupBy("seed").agg(F.ceil(F.count("*") / limit).alias("parts"))
+    hot = Lookup.of(sizes.where(F.col("parts") > 1), ["seed"])
+    parts = F.coalesce("parts", F.lit(1))
+    own_part, every_part = F.pmod("digest.low", parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = hot.join(sightings, "left").withColumn("part", own_part).drop("parts")
+    copied = hot.join(index.rows, "left").withColumn("part", every_part).drop("parts")
+    return dealt.join(copied, ["seed", "part"]).drop("part")
+
+
 def _seed_index(items: DataFrame, overlap: Overlap) -> DataFrame:
     """The seeds to join on: each with its ``item``, first ``word`` and the words ``needed``.
 

@@ -5,9 +5,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from coursepulse.llm.decontamination import contamination
+from coursepulse.llm.decontamination import _join_on_seeds, contamination
+from coursepulse.llm.keys import digest
 from coursepulse.llm.string_tiling import greedy_tiles
+from coursepulse.sources.scratch import ScratchTable
 from tests.building import frame
 from tests.comparing import sorted_rows
 from tests.llm.corpus import BENCHMARK, ODD_DOCUMENTS, document, documents, in_order, prose
@@ -83,3 +86,11 @@ def test_results_equal_tiling_every_pair(spark, request, route):
     assert set(tiles) == {0, 1, 2, 5, 7, 8, None}
     assert [texts[0][it["start"] : it["end"]] for it in tiles[0]] == [" ".join(words).upper()]
     assert [texts[1][it["start"] : it["end"]] for it in tiles[1]] == parts[::-1]
+
+
+def test_a_seed_that_all_texts_share_is_joined_in_many_tasks(spark, as_if_huge):
+    sightings = spark.range(400).select(digest("id").alias("digest"), F.lit(7).alias("seed"))
+    index = ScratchTable(frame(spark, [(7, 1), (7, 2), (8, 3)], "seed int, item long"))
+    joined = _join_on_seeds(sightings, index).withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined["item"].value_counts().to_dict() == {1: 400, 2: 400}
+    assert joined["task"].value_counts().max() < len(joined) / 3
