@@ -13,6 +13,9 @@ _PROBES = 3
 _SLOTS_PER_MEMBER = 24
 _MIN_SLOTS = 2**19
 
+# A single set is spread over all eight filters of a byte, by the top three bits of each hash.
+_SET_SLICES, _SET_SHIFT = 8, 61
+
 
 @dataclass(frozen=True)
 class SlicedBloomFilter:
@@ -55,6 +58,18 @@ def build_filter(members: DataFrame, slices: int, largest_slice: int) -> SlicedB
     return SlicedBloomFilter(words.view(np.uint8).reshape(slots, width))
 
 
+def build_set(members: DataFrame, count: int) -> np.ndarray:
+    """The table of a filter for one set: the ``hash`` of each of ``count`` members."""
+    sliced = members.withColumn("slice", F.shiftrightunsigned("hash", _SET_SHIFT))
+    return build_filter(sliced, _SET_SLICES, count).table
+
+
+def may_be_in_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that ``build_set`` was given, and for very few others."""
+    masks = SlicedBloomFilter(table).masks(hashes).ravel()
+    return ((masks >> (hashes >> _SET_SHIFT)) & 1).astype(bool)
+
+
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 

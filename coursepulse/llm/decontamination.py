@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from coursepulse.llm.bloom import SlicedBloomFilter, build_filter
+from coursepulse.llm.bloom import build_set, may_be_in_set
 from coursepulse.llm.keys import digest, keyed
 from coursepulse.llm.string_tiling import greedy_tiles, window_hashes
 from coursepulse.llm.texts import in_batches, map_text
@@ -135,12 +135,12 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _sightings(docs: DataFrame, items: Lookup, overlap: Overlap) -> DataFrame:
     """Per distinct text and ``seed`` of it that may be in an item, the ``places`` it stands at."""
-    members = items.rows.select(F.explode("seeds").alias("hash"), F.lit(0).alias("slice"))
-    table = docs.sparkSession.sparkContext.broadcast(build_filter(members, 1, items.count).table)
+    members = items.rows.select(F.explode("seeds").alias("hash"))
+    table = docs.sparkSession.sparkContext.broadcast(build_set(members, items.count))
 
     def likely_seeds(text: str) -> list[tuple[int, int, int, int]]:
         seeds = window_hashes(_word_hashes(text), overlap.tile_words)
-        words = np.flatnonzero(SlicedBloomFilter(table.value).masks(seeds))
+        words = np.flatnonzero(may_be_in_set(table.value, seeds))
         if not len(words):
             return []
         spans = np.fromiter(map(re.Match.span, _WORD.finditer(_lower(text))), (np.int64, 2))

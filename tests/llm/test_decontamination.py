@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coursepulse.llm import bloom
 from coursepulse.llm.decontamination import _join_on_seeds, contamination
 from coursepulse.llm.keys import digest
 from coursepulse.llm.string_tiling import greedy_tiles
@@ -94,3 +95,13 @@ def test_a_seed_that_all_texts_share_is_joined_in_many_tasks(spark, as_if_huge):
     joined = _join_on_seeds(sightings, index).withColumn("task", F.spark_partition_id()).toPandas()
     assert joined["item"].value_counts().to_dict() == {1: 400, 2: 400}
     assert joined["task"].value_counts().max() < len(joined) / 3
+
+
+def test_a_seed_filter_at_its_size_limit_loses_no_member_and_admits_few_others(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_TABLE_BYTES", 2**15)
+    members, others = np.random.default_rng(2).integers(2**64, size=(2, 10_000), dtype=np.uint64)
+    rows = frame(spark, zip(members.view(np.int64).tolist()), "hash long")
+    table = bloom.build_set(rows, len(members))
+    assert table.nbytes == 2**15
+    assert bloom.may_be_in_set(table, members).all()
+    assert bloom.may_be_in_set(table, others).mean() < 0.004
