@@ -8,25 +8,21 @@ A tile consists of shared seeds only, so the tiling needs nothing of a document
 are never shuffled for it, and a Bloom filter keeps seeds that are in no item out of the join.
 """
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
 
 from coursepulse.llm.bloom import build_set, may_be_in_set
 from coursepulse.llm.keys import digest, keyed
 from coursepulse.llm.string_tiling import greedy_tiles, window_hashes
 from coursepulse.llm.texts import in_batches, map_text
+from coursepulse.llm.words import character_roles, split_words
 from coursepulse.operators.joins import Lookup, broadcast_limit
 from coursepulse.sources.scratch import ScratchTable, materialize
 
-# A run of letters and digits. In scripts without spaces (kana, Han), each character is a word.
-_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-
 # A seed that more items than this share is taken for part of a question template.
 _TEMPLATE_ITEMS = 8
 
@@ -94,8 +90,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     ``end`` in the document's code points, its first ``item_word`` and its number of ``words``.
     Items with equal text count as one, under the smallest id.
     """
-    items = Lookup.of(_items(benchmark, overlap), ["item"], weight=F.size("words"))
-    sightings = materialize(_sightings(docs, items, overlap))
+    roles = docs.sparkSession.sparkContext.broadcast(character_roles())
+    items = Lookup.of(_items(benchmark, overlap, roles), ["item"], weight=F.size("words"))
+    sightings = materialize(_sightings(docs, items, overlap, roles))
     passages = (
         items.join(_candidates(sightings, items.rows, overlap), costly=True)
         .select("digest", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
@@ -113,11 +110,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     )
 
 
-def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _items(benchmark: DataFrame, overlap: Overlap, roles: Broadcast) -> DataFrame:
     """Per distinct ``item``: hashes of its ``words`` and ``seeds``, and the words ``needed``."""
 
     def hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-        words = _word_hashes(text)
+        words = split_words(text, roles.value).hashes
         return words.view(np.int64), window_hashes(words, overlap.tile_words).view(np.int64)
 
     length = F.size("hashes.words")
@@ -133,19 +130,19 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _sightings(docs: DataFrame, items: Lookup, overlap: Overlap) -> DataFrame:
+def _sightings(docs: DataFrame, items: Lookup, overlap: Overlap, roles: Broadcast) -> DataFrame:
     """Per distinct text and ``seed`` of it that may be in an item, the ``places`` it stands at."""
     members = items.rows.select(F.explode("seeds").alias("hash"))
     table = docs.sparkSession.sparkContext.broadcast(build_set(members, items.count))
 
     def likely_seeds(text: str) -> list[tuple[int, int, int, int]]:
-        seeds = window_hashes(_word_hashes(text), overlap.tile_words)
+        hashes, starts, ends = split_words(text, roles.value)
+        seeds = window_hashes(hashes, overlap.tile_words)
         words = np.flatnonzero(may_be_in_set(table.value, seeds))
         if not len(words):
             return []
-        spans = np.fromiter(map(re.Match.span, _WORD.finditer(_lower(text))), (np.int64, 2))
-        starts, ends = spans[words, 0], spans[words + overlap.tile_words - 1, 1]
-        columns = (seeds[words].view(np.int64), words, starts, ends)
+        last_words = words + overlap.tile_words - 1
+        columns = (seeds[words].view(np.int64), words, starts[words], ends[last_words])
         return list(zip(*(column.tolist() for column in columns)))
 
     return (
@@ -236,13 +233,3 @@ def _tiles(item_words: list[int], shared: list[dict], tile_words: int) -> list[t
         (starts[numbers[to]], ends[numbers[to] + length], at, length)
         for at, to, length in greedy_tiles(pattern, text, tile_words)
     )
-
-
-def _word_hashes(text: str) -> np.ndarray:
-    words = map(str.encode, _WORD.findall(_lower(text)))
-    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<u8")
-
-
-def _lower(text: str) -> str:
-    # The dotted capital I is the one letter whose lower case is longer, which would shift spans.
-    return text.replace("İ", "I").lower()

@@ -21,9 +21,17 @@ class Tile(NamedTuple):
 def window_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """The Karp-Rabin hash, modulo 2**64, of each run of ``length`` unsigned 64-bit tokens."""
     count = max(0, len(tokens) - length + 1)
-    sums = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(tokens * _powers(_BASE, len(tokens)), out=sums[1:])
-    return (sums[length:] - sums[:count]) * _powers(_INVERSE, count)
+    return span_hashes(tokens, slice(count), slice(length, None))
+
+
+def span_hashes(
+    tokens: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
+    """The Karp-Rabin hash of the unsigned tokens from each start up to, not including, its end."""
+    sums = _powers(_BASE, len(tokens) + 1)
+    sums[1:] *= tokens
+    sums.cumsum(out=sums)
+    return (sums[ends] - sums[starts]) * _powers(_INVERSE, len(tokens))[starts]
 
 
 def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
