@@ -71,13 +71,13 @@ class Lookup:
         return joined.select(*rows.columns, *added)
 
     def _join_hot_keys_apart(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = materialize(self._hot_keys(rows))
-        if hot_keys.isEmpty():
+        hot_keys = ScratchTable(self._hot_keys(rows))
+        if not hot_keys.count:
             return rows.join(self.rows, self.keys, how)
 
         def by_heat(side: DataFrame, keep: str) -> DataFrame:
             is_hot = all_of(F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys)
-            return side.join(F.broadcast(hot_keys), is_hot, keep)
+            return side.join(F.broadcast(hot_keys.rows), is_hot, keep)
 
         hot_lookup = F.broadcast(by_heat(self.rows, "left_semi"))
         hot = by_heat(rows, "left_semi").join(hot_lookup, self.keys, how)

@@ -6,6 +6,7 @@ iteration, and every step reads the edges once. Edges and unknowns stay distribu
 """
 
 from collections.abc import Callable
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,12 @@ def solve(equations: DataFrame, coupling: Callable[[DataFrame], DataFrame]) -> D
 
     def stored_with_pull(state: DataFrame) -> ScratchTable:
         pulls = coupling(state.select("node", correction.alias("value"))).toDF("node", "pull")
-        return ScratchTable(state.drop("pull").join(pulls, "node"))
+        return ScratchTable(
+            state.drop("pull").join(pulls, "node"),
+            unmet=F.count_if(F.abs("residual") > F.col("tolerance")),
+            energy=F.sum(correction * F.col("residual")),
+            curvature=F.sum(correction * correction_image),
+        )
 
     # ``image`` is the left-hand side applied to the search ``direction``.
     zeros = (F.lit(0.0).alias(name) for name in ("x", "direction", "image"))
@@ -82,11 +88,7 @@ def solve(equations: DataFrame, coupling: Callable[[DataFrame], DataFrame]) -> D
     stored = stored_with_pull(equations.select("node", "diagonal", "tolerance", residual, *zeros))
     last_energy = step = None
     for _ in range(MAX_STEPS):
-        unmet, energy, curvature = stored.rows.agg(
-            F.count_if(F.abs("residual") > F.col("tolerance")),
-            F.sum(correction * F.col("residual")),
-            F.sum(correction * correction_image),
-        ).first()
+        unmet, energy, curvature = itemgetter("unmet", "energy", "curvature")(stored.totals)
         if not unmet:
             return stored.rows.select("node", "x")
 

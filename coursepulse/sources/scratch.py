@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -44,19 +44,22 @@ class ScratchTable:
     This cuts the lineage, fixes values that would differ on recomputation, and gives the planner
     the true size of the rows. The files last until the enclosing ``scratch_scope`` ends, or else
     until the application does. With a ``weight``, each row adds that to the count in place of 1.
+    Further ``aggregates`` are taken in the same pass, and their values are the ``totals``.
     """
 
-    def __init__(self, rows: DataFrame, weight: Column | None = None):
+    def __init__(self, rows: DataFrame, weight: Column | None = None, **aggregates: Column):
         spark = rows.sparkSession
         self._folder = new_folder(spark, "scratch")
         if (scope := _scope.get()) is not None:
             scope.callback(self.discard)
         written, count = Observation(), F.count("*") if weight is None else F.sum(weight)
+        further = (aggregate.alias(name) for name, aggregate in aggregates.items())
         try:
-            rows.observe(written, count.alias("count")).write.parquet(str(self._folder))
+            rows.observe(written, count.alias("count"), *further).write.parquet(str(self._folder))
         finally:
             self._folder.remove_at_exit()
-        self.count: int = written.get["count"] or 0
+        self.totals = written.get
+        self.count: int = self.totals.pop("count") or 0
         self.rows = spark.read.schema(rows.schema).parquet(literal_path(self._folder))
 
     def discard(self) -> None:
@@ -69,6 +72,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows).rows
 
 
+def store_result(work: Callable[..., DataFrame], *arguments) -> ScratchTable:
+    """Store what ``work(*arguments)`` returns, and discard the scratch tables that it made."""
+    with ExitStack() as scope:
+        outer = _scope.set(scope)
+        try:
+            rows = work(*arguments)
+        finally:
+            _scope.reset(outer)
+        return ScratchTable(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch tables made in this block or decorated function when it ends.

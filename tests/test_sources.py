@@ -15,7 +15,13 @@ from coursepulse.quality.inventory import table_inventory
 from coursepulse.sources import store as store_module
 from coursepulse.sources.catalog import Database
 from coursepulse.sources.exchange import read_csv, write_csv
-from coursepulse.sources.scratch import materialize, scratch_scope, shared_folder
+from coursepulse.sources.scratch import (
+    ScratchTable,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    store_result,
+)
 from coursepulse.sources.store import Store
 from tests.building import frame
 from tests.comparing import assert_same, sorted_rows
@@ -139,6 +145,34 @@ def test_scratch_tables_lie_in_the_shared_folder_for_as_long_as_their_scope(spar
     assert unscoped.parent == Path(urlparse(shared_folder(spark)).path)
 
 
+def test_totals_are_taken_by_the_job_that_writes(spark):
+    context = spark.sparkContext
+    context.setJobGroup("totals", "one write")
+    try:
+        stored = ScratchTable(spark.range(10), total=F.sum("id"), largest=F.max("id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (stored.count, stored.totals) == (10, {"total": 45, "largest": 9})
+    assert len(context.statusTracker().getJobIdsForGroup("totals")) == 1
+    assert ScratchTable(spark.range(0), total=F.sum("id")).totals == {"total": None}
+
+
+def test_a_stored_result_outlasts_the_scratch_tables_behind_it(spark):
+    made = []
+
+    def doubled(count):
+        made.append(materialize(spark.range(count)))
+        return made[0].select((F.col("id") * 2).alias("id"))
+
+    def exists(rows):
+        return any(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    with scratch_scope():
+        result = store_result(doubled, 3).rows
+        assert not exists(made[0]) and sorted_rows(result) == [(0,), (2,), (4,)]
+    assert not exists(result)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
