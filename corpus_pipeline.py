@@ -16,7 +16,7 @@ from coursepulse.llm import decontamination, line_dedup, packing, quality, simha
 from coursepulse.llm.queries import SEQUENCE_TOKENS
 from coursepulse.llm.tables import read_benchmark, read_documents, read_trusted_ids
 from coursepulse.session import get_session
-from coursepulse.sources.scratch import ScratchTable, scratch_scope
+from coursepulse.sources.scratch import scratch_scope, store_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     docs, stored = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        consumed, stored = stored, ScratchTable(stage(spark, docs, sf_dir))
+        consumed, stored = stored, store_result(stage, spark, docs, sf_dir)
         docs = stored.rows
         if consumed:
             consumed.discard()
