@@ -9,6 +9,7 @@ or fill few dimensions, and little where they spread evenly over many.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from coursepulse.operators.joins import Lookup
 from coursepulse.sources.scratch import ScratchTable, materialize
 
 _MIN_PIVOTS = 8
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 256, 2048
 
 # Added to every bound that discards pairs, so that no rounding error can discard a link.
 _SLACK = 1e-6
@@ -34,14 +35,21 @@ _SLACK = 1e-6
 class RangeJoin:
     """Vectors link at a cosine of exactly ``min_cosine`` or more, computed in double precision.
 
-    There is a pivot per ``cell_rows`` distinct vectors, up to ``max_pivots``; that sample is all
-    that is collected and broadcast. No result depends on either number.
+    A cell is meant to hold ``cell_rows`` distinct vectors, or fewer if they are so long that their
+    components exceed ``cell_numbers``. Larger cells need more memory, and fewer copies of vectors.
+    There is a pivot per cell, up to ``max_pivots``; that sample is all that is collected and
+    broadcast. No result depends on these three numbers.
     """
 
     min_cosine: float = 0.9
-    cell_rows: int = 4096
+    cell_rows: int = 32_768
+    cell_numbers: int = 2**21
     max_pivots: int = 4096
 
+    def rows_of_cell(self, length: Column) -> Column:
+        """How many vectors of that length a cell is meant to hold."""
+        return F.least(F.lit(self.cell_rows), F.ceil(self.cell_numbers / length))
+
 
 def embedding_groups(vectors: DataFrame, method: RangeJoin = RangeJoin()) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
@@ -62,7 +70,8 @@ def embedding_groups(vectors: DataFrame, method: RangeJoin = RangeJoin()) -> Dat
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.monotonically_increasing_id()),
+        cells=F.zeroifnull(F.sum(1 / method.rows_of_cell(F.size("embedding")))),
     )
     found = materialize(_join_cells(_assign_cells(classes, method), method))
 
@@ -97,7 +106,7 @@ def _has_direction(vector: Column) -> Column:
 
 def _assign_cells(classes: ScratchTable, method: RangeJoin) -> DataFrame:
     """Each distinct vector in its home ``cell``, and as a ``visitor`` in those within its reach."""
-    wanted = min(max(_MIN_PIVOTS, classes.count // method.cell_rows), method.max_pivots)
+    wanted = min(max(_MIN_PIVOTS, round(classes.totals["cells"])), method.max_pivots)
     drawn = hash_sample(classes.rows, F.col("digest.high"), wanted, classes.count)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     pivots = classes.rows.sparkSession.sparkContext.broadcast(_unit(_as_matrix(sample)))
@@ -146,28 +155,39 @@ def _join_cells(placed: DataFrame, method: RangeJoin) -> DataFrame:
     def link(tile: pa.Table, left: slice, right: slice) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         matrix = _as_matrix(tile["embedding"].combine_chunks())
-        norms, rough = np.linalg.norm(matrix, axis=1), _unit(matrix).astype(np.float32)
-        rough_limit = method.min_cosine - (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
         leader, partners = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-
-        for first in range(left.start, left.stop, _ROWS_AT_ONCE):
-            # Single precision finds the vectors worth a closer look; double precision decides.
-            after = max(right.start, first)
-            near = rough[first : min(first + _ROWS_AT_ONCE, left.stop)] @ rough[after:].T
-            near = np.triu(near >= rough_limit, first - after + 1)
-            one = first + np.flatnonzero(near.any(axis=1))
-            other = after + np.flatnonzero(near.any(axis=0))
-            cosines = matrix[one] @ matrix[other].T / np.outer(norms[one], norms[other])
-            linked = (cosines >= method.min_cosine) & (one[:, None] < other)
+        for one, other, linked in _links(matrix, left, right, method.min_cosine):
             partners[one] += linked @ copies[other]
             partners[other] += copies[one] @ linked
-            row, column = np.nonzero(linked)
+            row, column = np.nonzero(linked & (leader[one, None] != leader[other]))
             unite(leader, one[row], other[column])
         groups = pa.table({"node": nodes, "leader": nodes[leader], "partners": partners})
         return groups.filter(partners > 0)
 
     schema = "node long, leader long, partners long"
-    return join_in_tiles(placed, link, schema, 2 * method.cell_rows)
+    return join_in_tiles(placed, link, schema, 2 * method.rows_of_cell(F.col("cell.length")))
+
+
+def _links(
+    matrix: np.ndarray, left: slice, right: slice, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Part by part: some rows of ``left``, some of ``right``, and a matrix of which are linked.
+
+    Each link shows once. Single precision finds the rows worth a look; double precision decides.
+    """
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    rough = np.divide(matrix, norms[:, None], out=np.empty(matrix.shape, np.float32))
+    rough_limit = min_cosine - (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for top in range(left.start, left.stop, _ROWS_AT_ONCE):
+        rows = rough[top : min(top + _ROWS_AT_ONCE, left.stop)]
+        for start in range(max(right.start, top), right.stop, _COLUMNS_AT_ONCE):
+            estimates = rows @ rough[start : min(start + _COLUMNS_AT_ONCE, right.stop)].T
+            near = np.flatnonzero(estimates.max(axis=1) >= rough_limit)
+            if len(near):
+                one = top + near
+                other = start + np.flatnonzero(estimates[near].max(axis=0) >= rough_limit)
+                cosines = matrix[one] @ matrix[other].T / np.outer(norms[one], norms[other])
+                yield one, other, (cosines >= min_cosine) & (one[:, None] < other)
 
 
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -179,7 +199,7 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(vectors), lengths.max(initial=1)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
+    return np.ldexp(matrix, -exponents, out=matrix)
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.operators.components import component_leaders
@@ -18,11 +18,14 @@ from coursepulse.operators.joins import Lookup
 TileJoin = Callable[[pa.Table, slice, slice], pa.Table]
 
 
-def join_in_tiles(rows: DataFrame, join: TileJoin, schema: str, block_rows: int) -> DataFrame:
+def join_in_tiles(
+    rows: DataFrame, join: TileJoin, schema: str, block_rows: int | Column
+) -> DataFrame:
     """What ``join(tile, left, right)`` returns for all tiles, whose blocks average ``block_rows``.
 
     ``rows`` has a ``cell``, a ``node`` that is unique there, and the flag ``visitor``; it is read
     twice. ``left`` and ``right`` are the rows of the tile to compare. They can be the same rows.
+    ``block_rows`` may depend on the ``cell``.
     """
     visitor = F.col("visitor")
     sizes = rows.groupBy("cell").agg(

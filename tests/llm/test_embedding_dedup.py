@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from coursepulse.llm.embedding_dedup import RangeJoin, _cells_in_reach, embedding_groups
+from coursepulse.llm.embedding_dedup import RangeJoin, _cells_in_reach, _links, embedding_groups
 from tests.building import frame
 from tests.comparing import sorted_rows
 from tests.llm.corpus import EMBEDDINGS, in_order, smallest_reachable
@@ -33,7 +33,13 @@ def brute_force(rows, min_cosine):
 
 
 @pytest.mark.parametrize(
-    "method", [RangeJoin(), RangeJoin(0.99, cell_rows=8), RangeJoin(cell_rows=16, max_pivots=3)]
+    "method",
+    [
+        RangeJoin(),
+        RangeJoin(0.99, cell_rows=8),
+        RangeJoin(cell_rows=16, max_pivots=3),
+        RangeJoin(cell_numbers=60),
+    ],
 )
 def test_links_equal_those_of_comparing_all_pairs(spark, method):
     chance = np.random.default_rng(4)
@@ -56,3 +62,16 @@ def test_only_vectors_near_a_boundary_are_replicated():
     units = np.column_stack([np.cos(angles), np.sin(angles)])
     pivots = np.array([[1.0, 0], [0, 1], [-1, 0]])
     assert _cells_in_reach(units, pivots, 0.1).to_pylist() == [[0], [0, 1], [1], [1], [2]]
+
+
+@pytest.mark.parametrize(
+    ("left", "right"), [(slice(0, 5000), slice(0, 5000)), (slice(0, 700), slice(700, 5000))]
+)
+def test_a_tile_of_many_parts_shows_each_link_once(left, right):
+    matrix = np.random.default_rng(5).normal(size=(5000, 6))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected, shown = np.zeros((2, 5000, 5000), np.int8)
+    expected[left, right] = units[left] @ units[right].T >= 0.9
+    for one, other, linked in _links(matrix, left, right, 0.9):
+        shown[np.ix_(one, other)] += linked
+    assert shown.any() and np.array_equal(shown, np.triu(expected, 1))
