@@ -120,7 +120,7 @@ def add_log_files(commit: Commit, folder: str, only: Sequence[str] | None = None
     """
     files = materialize(_compare_with_ledger(commit, list_exports(commit.spark, folder, only)))
     # These are paths, which Spark lists in one place for any scan.
-    listed = files.select("location", "clashes", "due").collect()
+    listed = files.where("clashes OR due").select("location", "clashes", "due").collect()
     if any(file.clashes for file in listed):
         clashing = files.where("clashes").select("file", "file_id", "bytes")
         commit.upsert(CLASHING_FILES, clashing, ["file"])
