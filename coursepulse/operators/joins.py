@@ -15,6 +15,10 @@ DEFAULT_BROADCAST_ROWS = 500_000
 # Hot keys are spotted in a sample, in which a key at the threshold shows up this many times.
 _SIGHTINGS_OF_HOT_KEY = 100
 
+# 16 keys in four 64-bit words let fewer than one in a hundred other keys pass.
+_FILTER_WORDS = 4
+_KEYS_PER_FILTER_ROW = 16
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most rows of a computed table that a single task may be handed whole."""
@@ -71,29 +75,70 @@ class Lookup:
         return joined.select(*rows.columns, *added)
 
     def _join_hot_keys_apart(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = ScratchTable(self._hot_keys(rows))
+        hot_keys = HotKeys(rows, self.keys, self._limit)
         if not hot_keys.count:
             return rows.join(self.rows, self.keys, how)
+        hot_lookup, _ = hot_keys.split(self.rows)
+        hot, rest = hot_keys.split(rows)
+        in_place = hot.join(F.broadcast(hot_lookup), self.keys, how)
+        return in_place.unionByName(rest.join(self.rows, self.keys, how))
+
 
-        def by_heat(side: DataFrame, keep: str) -> DataFrame:
-            is_hot = all_of(F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys)
-            return side.join(F.broadcast(hot_keys.rows), is_hot, keep)
+class HotKeys:
+    """The keys that more than ``threshold`` rows share, as far as a sample shows.
 
-        hot_lookup = F.broadcast(by_heat(self.rows, "left_semi"))
-        hot = by_heat(rows, "left_semi").join(hot_lookup, self.keys, how)
-        rest = by_heat(rows, "left_anti").join(self.rows, self.keys, how)
-        return hot.unionByName(rest)
+    They only choose a row's route, so an estimate is enough.
+    """
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The most frequent keys. They only choose a row's route, so an estimate is enough."""
-        fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / self._limit)
-        return (
-            rows.select(*self.keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], threshold: int):
+        fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / threshold)
+        hottest = ScratchTable(
+            rows.select(*keys)
             .sample(fraction, seed=0)
-            .groupBy(*self.keys)
+            .groupBy(*keys)
             .agg(F.count("*").alias("_sightings"))
-            .where(F.col("_sightings") > self._limit * fraction)
+            .where(F.col("_sightings") > threshold * fraction)
             .orderBy(F.desc("_sightings"))
-            .limit(self._limit)
-            .select(*(F.col(key).alias(f"_hot_{key}") for key in self.keys))
+            .limit(broadcast_limit(rows.sparkSession))
+            .select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
         )
+        self.count = hottest.count
+        self._rows = hottest.rows
+        self._is_hot = all_of(F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        return _split(rows, self._rows, self._is_hot)
+
+
+class KeyFilter:
+    """A Bloom filter of ``count`` rows of ``keys``, as a table within the broadcast limit.
+
+    A key picks one row of that table, and one bit in each of its words. Every given key passes. So
+    do a few others, and more of them once the table has reached the limit.
+    """
+
+    def __init__(self, keys: DataFrame, count: int):
+        size = min(count // _KEYS_PER_FILTER_ROW + 1, broadcast_limit(keys.sparkSession))
+        # Equal numbers of different types would hash differently.
+        code = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.schema))
+        slot = F.shiftrightunsigned(code, 6 * _FILTER_WORDS) % size
+
+        def bit(word: int) -> Column:
+            place = F.shiftright(code, 6 * word).bitwiseAND(63).cast("int")
+            return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+        bits = {f"_word_{word}": bit(word) for word in range(_FILTER_WORDS)}
+        words = (F.bit_or(own).alias(word) for word, own in bits.items())
+        are_set = all_of(F.col(word).bitwiseAND(own) != 0 for word, own in bits.items())
+        self._rows = materialize(keys.groupBy(slot.alias("_slot")).agg(*words))
+        self._passes = (slot == F.col("_slot")) & are_set
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely do not."""
+        return _split(rows, self._rows, self._passes)
+
+
+def _split(rows: DataFrame, small: DataFrame, matches: Column) -> tuple[DataFrame, DataFrame]:
+    small = F.broadcast(small)
+    return rows.join(small, matches, "left_semi"), rows.join(small, matches, "left_anti")

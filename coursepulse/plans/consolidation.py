@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import known
+from coursepulse.operators.grouping import aggregate_in_shares
+from coursepulse.operators.joins import KeyFilter
 from coursepulse.operators.records import check_records
 from coursepulse.operators.versions import VERSION
 from coursepulse.plans import loading
 from coursepulse.plans.cleaning import as_floats, has_fault
 from coursepulse.schemas import AVERAGES, LOG_COLUMNS, LOG_KEY, RAW_LOG_SCHEMA
 from coursepulse.sources.exports import read_export_lines
-from coursepulse.sources.scratch import materialize, scratch_scope
+from coursepulse.sources.scratch import ScratchTable, materialize, scratch_scope
 from coursepulse.sources.store import Commit, Store
 
 CONSOLIDATED_LOGS = "consolidated_logs"
@@ -68,6 +70,21 @@ def _exported_rows(commit: Commit, folder: str) -> DataFrame:
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
+    """Most candidates have no rival. They win where they lie, and only their keys are shuffled."""
+    contested = ScratchTable(aggregate_in_shares(candidates, LOG_KEY, _contested_keys))
+    rivals, unrivalled = KeyFilter(contested.rows, contested.count).split(candidates)
+    return (
+        unrivalled.select(*LOG_COLUMNS, "source", F.lit(1).cast("long").alias("candidate_count"))
+        .unionByName(aggregate_in_shares(rivals, LOG_KEY, _strongest))
+        .withColumns(as_floats(AVERAGES))
+    )
+
+
+def _contested_keys(candidates: DataFrame) -> DataFrame:
+    return candidates.groupBy(*LOG_KEY).count().where(F.col("count") > 1).select(*LOG_KEY)
+
+
+def _strongest(candidates: DataFrame) -> DataFrame:
     strength = F.array_position(F.lit(list(SOURCES)), F.col("source")).alias("strength")
     values = [column for column in LOG_COLUMNS if column not in LOG_KEY]
     winner = F.max(F.struct(strength, *VERSION, "place", *values, "source"))
@@ -76,7 +93,6 @@ def _winners(candidates: DataFrame) -> DataFrame:
         .agg(winner.alias("winner"), F.count("*").alias("candidate_count"))
         .select("*", "winner.*")
         .select(*LOG_COLUMNS, "source", "candidate_count")
-        .withColumns(as_floats(AVERAGES))
     )
 
 
