@@ -1,6 +1,7 @@
 """Joining many rows to a table that has one row per key and grows with the data."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,25 @@ class Lookup:
         return in_place.unionByName(rest.join(self.rows, self.keys, how))
 
 
+class SparseLookup(Lookup):
+    """A lookup that few of the other side's rows match, such as the corrections to a table.
+
+    If it is too large to broadcast, its ``KeyFilter`` is broadcast instead, and only the rows that
+    pass go into the join. The others stay where they are, at the price of reading ``rows`` again.
+    """
+
+    @cached_property
+    def _filter(self) -> "KeyFilter":
+        return KeyFilter(self.rows.select(*self.keys), self.count)
+
+    def _join_hot_keys_apart(self, rows: DataFrame, how: str) -> DataFrame:
+        passing, unmatched = self._filter.split(rows)
+        joined = super()._join_hot_keys_apart(passing, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 class HotKeys:
     """The keys that more than ``threshold`` rows share, as far as a sample shows.
 

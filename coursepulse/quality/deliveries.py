@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.predicates import known
-from coursepulse.operators.joins import Lookup
+from coursepulse.operators.joins import SparseLookup
 from coursepulse.operators.versions import winning_updates
 from coursepulse.schemas import LOG_COLUMNS, LOG_KEY
 from coursepulse.sources.scratch import materialize
@@ -21,7 +21,7 @@ def update_outcome_audit(logs: DataFrame, updates: DataFrame) -> DataFrame:
     winners = materialize(winning_updates(updates))
     whole_row = F.struct(*LOG_COLUMNS)
     logged = (
-        Lookup(winners.select(*LOG_KEY), LOG_KEY)
+        SparseLookup(winners.select(*LOG_KEY), LOG_KEY)
         .join(logs, "left_semi")
         .groupBy(*LOG_KEY)
         .agg(F.count("*").alias("log_rows"), F.any_value(whole_row).alias("logged"))

@@ -4,15 +4,20 @@ from itertools import product
 
 import pytest
 
+from coursepulse.cli import named_queries
+from coursepulse.definitions import sql_definitions
 from coursepulse.operators.grouping import TASK_ROWS_SETTING
-from coursepulse.operators.joins import BROADCAST_ROWS_SETTING, KeyFilter
+from coursepulse.operators.joins import BROADCAST_ROWS_SETTING, KeyFilter, SparseLookup
 from coursepulse.plans.consolidation import consolidate_logs
 from coursepulse.schemas import RAW_LOG_SCHEMA, UPDATE_SCHEMA
 from coursepulse.sources.tables import read_logs, read_updates
-from tests.building import log, settings, update, write_export, write_parquet
-from tests.comparing import sorted_rows
+from tests.building import frame, log, settings, update, write_export, write_parquet
+from tests.comparing import assert_same, run_sql, sorted_rows
 from tests.measuring import logged_tasks
 
+QUERIES = named_queries()
+SQL = sql_definitions("coursepulse.plans", "coursepulse.quality")
+
 SHARE = 1000
 STUDENTS, WEEKS = range(4000), (6, 7, 8)
 WEEKLY = [
@@ -71,3 +76,17 @@ def test_consolidation_gives_no_task_much_more_than_a_share(store, measure, tmp_
     found = rows.select(["userid", "num_week", "s_all", "source", "candidate_count"])
     assert sorted_rows(found) == sorted(key + winner for key, winner in expected.items())
     assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_joins_as_a_plain_join_does(spark, as_if_huge, how):
+    lookup = frame(spark, [(key, str(key)) for key in (None, *range(90))], "key long, name string")
+    rows = frame(spark, enumerate([*range(50, 300), *[None, 7, 999] * 5]), "number long, key int")
+    joined = SparseLookup(lookup, ["key"]).join(rows, how)
+    assert_same(joined, rows.join(lookup, "key", how).select(*joined.columns))
+
+
+def test_the_update_audit_shuffles_only_the_log_rows_with_an_update(measure, data_dir):
+    rows, tasks = measure(QUERIES["update_outcome_audit"])
+    assert_same(rows, run_sql(data_dir, SQL["update_outcome_audit"]))
+    assert sum(task.shuffled_rows for task in tasks) < len(LOG) / 5
