@@ -32,6 +32,10 @@ from coursepulse.sources.scratch import new_folder
 # An upserted table is folded together when its changes are spread over this many folders.
 MAX_CHANGE_SETS = 12
 
+# A task keeps a file open for each section. Only beyond so many does Spark sort the rows instead.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 100
+
 _WITHDRAWN = "_withdrawn"
 _SECTION = "section"
 _DATABASE, _NAMED_TABLES = "catalog.database", "catalog.tables"
@@ -127,7 +131,8 @@ class Commit(Version):
         """
         folder = OwnFolder(self.spark, f"{self.root}/{name}", "part")
         self._sectioned.append(folder)
-        rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(str(folder))
+        with _writing_unsorted(rows.sparkSession):
+            rows.withColumn(_SECTION, section).write.partitionBy(_SECTION).parquet(str(folder))
         part = str(folder).removeprefix(f"{self.root}/")
         return {child.partition("=")[2]: f"{part}/{child}" for child in _sections(folder)}
 
@@ -285,5 +290,21 @@ class Store:
         return json.loads(self._file(self._number).read_text()) if self._number else {}
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let rows stream into their sections, unless the session has a setting of its own for this.
+
+    By default a task would hold all its rows to sort them by section, and spill them if many.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _sections(part: SharedPath) -> list[str]:
     return [child for child in part.names() if child.startswith(f"{_SECTION}=")]

@@ -90,3 +90,10 @@ def test_the_update_audit_shuffles_only_the_log_rows_with_an_update(measure, dat
     rows, tasks = measure(QUERIES["update_outcome_audit"])
     assert_same(rows, run_sql(data_dir, SQL["update_outcome_audit"]))
     assert sum(task.shuffled_rows for task in tasks) < len(LOG) / 5
+
+
+def test_retyping_holds_no_rows_to_sort_them_and_leaves_the_session_alone(spark, measure, data_dir):
+    rows, tasks = measure(QUERIES["retype_with_fault_report"])
+    assert_same(rows, run_sql(data_dir, SQL["retype_with_fault_report"]))
+    assert max(task.peak_bytes for task in tasks) == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
