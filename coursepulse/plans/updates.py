@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.aggregates import total
 from coursepulse.functions.predicates import known
-from coursepulse.operators.joins import Lookup
+from coursepulse.operators.joins import Lookup, SparseLookup
 from coursepulse.operators.versions import VERSION, winning_updates
 from coursepulse.schemas import LOG_COLUMNS, LOG_KEY
 from coursepulse.sources.scratch import ScratchTable, materialize, scratch_scope
@@ -51,7 +51,7 @@ def merge_log_updates(store: Store, updates: DataFrame, logs: DataFrame | None =
         commit.upsert(UNKEYED_UPDATES, updates.where(~known(*LOG_KEY)).distinct(), ["update_id"])
         versions = winning_updates(updates.select(*VERSION, *LOG_COLUMNS))
         winners = ScratchTable(_newer_than(commit, MERGED_VERSIONS, versions))
-        changed = Lookup(winners.rows.select(*LOG_KEY), LOG_KEY, winners.count)
+        changed = SparseLookup(winners.rows.select(*LOG_KEY), LOG_KEY, winners.count)
         if LOGS not in commit.tables and logs is not None:
             affected, spared = logs, []
         elif winners.count:
@@ -127,7 +127,8 @@ def _count_afresh(commit: Commit, logs: DataFrame, in_log: str | None) -> None:
     if REPORTED_VERSIONS in commit.tables:
         pending = _newer_than(commit, in_log, commit.read(REPORTED_VERSIONS))
         pending = commit.replace(REPORTED_VERSIONS, pending).select(*_REPORTED_COLUMNS)
-        rows = Lookup(pending.select(*LOG_KEY), LOG_KEY).join(rows, "left_anti").union(pending)
+        changed = SparseLookup(pending.select(*LOG_KEY), LOG_KEY)
+        rows = changed.join(rows, "left_anti").union(pending)
     commit.replace(WEEKLY_ACTIVITY, _with_mean(_weekly_sums(rows)))
 
 
@@ -145,9 +146,9 @@ def _displaced_rows(commit: Commit, logs: DataFrame, winners: DataFrame) -> Data
     keys = winners.select(*LOG_KEY)
     logs = logs.select(*_REPORTED_COLUMNS)
     if REPORTED_VERSIONS not in commit.tables:
-        return Lookup(keys, LOG_KEY).join(logs, "left_semi")
+        return SparseLookup(keys, LOG_KEY).join(logs, "left_semi")
     earlier = commit.read(REPORTED_VERSIONS).select(*logs.columns)
-    first_changes = Lookup.of(keys.join(earlier, list(LOG_KEY), "left_anti"), LOG_KEY)
+    first_changes = SparseLookup.of(keys.join(earlier, list(LOG_KEY), "left_anti"), LOG_KEY)
     outdated = earlier.join(keys, list(LOG_KEY), "left_semi")
     return first_changes.join(logs, "left_semi").unionByName(outdated)
 

@@ -97,3 +97,10 @@ def test_retyping_holds_no_rows_to_sort_them_and_leaves_the_session_alone(spark,
     assert_same(rows, run_sql(data_dir, SQL["retype_with_fault_report"]))
     assert max(task.peak_bytes for task in tasks) == 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize("name", ["merge_log_updates", "refresh_weekly_activity"])
+def test_applying_updates_shuffles_only_the_log_rows_with_one(measure, data_dir, name):
+    rows, tasks = measure(QUERIES[name])
+    assert_same(rows, run_sql(data_dir, SQL[name]))
+    assert sum(task.shuffled_rows for task in tasks) < len(LOG) / 5
