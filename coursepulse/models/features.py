@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.operators.grouping import aggregate_in_shares
 from coursepulse.reports.enrolments import enrolments
-from coursepulse.schemas import COUNTERS
+from coursepulse.schemas import COUNTERS, ENROLMENT_KEY
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,7 @@ def enrolment_features(
     filled = {
         feature.name: F.coalesce(feature.name, f"usual_{feature.counter}") for feature in features
     }
-    described = enrolments(logs, *measures, *map(observed, features))
+    aggregates = (*measures, *map(observed, features))
+    described = aggregate_in_shares(logs, ENROLMENT_KEY, lambda rows: enrolments(rows, *aggregates))
     flags = {"observed": F.array(*(F.isnotnull(feature.name) for feature in features))}
     return described.withColumns(usual | flags).withColumns(filled).drop(*usual)

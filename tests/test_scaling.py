@@ -104,3 +104,10 @@ def test_applying_updates_shuffles_only_the_log_rows_with_one(measure, data_dir,
     rows, tasks = measure(QUERIES[name])
     assert_same(rows, run_sql(data_dir, SQL[name]))
     assert sum(task.shuffled_rows for task in tasks) < len(LOG) / 5
+
+
+def test_failure_risks_come_out_the_same_in_shares(spark, measure, data_dir):
+    query = QUERIES["predict_failing_enrolments"]
+    rows, tasks = measure(query)
+    assert_same(rows, query(spark, data_dir))
+    assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
