@@ -111,3 +111,10 @@ def test_failure_risks_come_out_the_same_in_shares(spark, measure, data_dir):
     rows, tasks = measure(query)
     assert_same(rows, query(spark, data_dir))
     assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
+
+
+def test_predicted_grades_come_out_the_same_in_shares(spark, measure, data_dir):
+    query = QUERIES["predict_final_grade"]
+    rows, tasks = measure(query)
+    assert_same(rows, query(spark, data_dir))
+    assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
