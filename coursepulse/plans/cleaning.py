@@ -21,6 +21,7 @@ from coursepulse.functions.averages import (
     with_decimal_point,
 )
 from coursepulse.functions.predicates import any_of, known
+from coursepulse.operators.grouping import aggregate_in_shares
 from coursepulse.operators.joins import Lookup
 from coursepulse.operators.sampling import preview, sample_table
 from coursepulse.plans.tables import rewrite_table
@@ -103,12 +104,16 @@ def rebuild_running_averages(logs: DataFrame) -> DataFrame:
     For when the delivered averages are junk or out of date, as they are after a correction. A week
     takes the largest value of each counter, and absent weeks and nulls stay out of the means.
     """
-    by_key = logs.where(known(*LOG_KEY)).groupBy(*LOG_KEY)
-    weekly = by_key.agg(*(F.max(counter).alias(counter) for counter in COUNTERS))
     so_far = Window.partitionBy(*ENROLMENT_KEY).orderBy("num_week")
-    return weekly.withColumns(
-        {average: F.avg(counter).over(so_far) for counter, average in zip(COUNTERS, AVERAGES)}
-    )
+
+    def rebuild(rows: DataFrame) -> DataFrame:
+        by_key = rows.where(known(*LOG_KEY)).groupBy(*LOG_KEY)
+        weekly = by_key.agg(*(F.max(counter).alias(counter) for counter in COUNTERS))
+        return weekly.withColumns(
+            {average: F.avg(counter).over(so_far) for counter, average in zip(COUNTERS, AVERAGES)}
+        )
+
+    return aggregate_in_shares(logs, ENROLMENT_KEY, rebuild)
 
 
 def repair_decimal_commas(store: Store, logs: DataFrame | None = None) -> DataFrame:

@@ -118,3 +118,10 @@ def test_predicted_grades_come_out_the_same_in_shares(spark, measure, data_dir):
     rows, tasks = measure(query)
     assert_same(rows, query(spark, data_dir))
     assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
+
+
+def test_running_averages_are_rebuilt_in_shares_with_one_shuffle(measure, data_dir):
+    rows, tasks = measure(QUERIES["rebuild_running_averages"])
+    assert_same(rows, run_sql(data_dir, SQL["rebuild_running_averages"]))
+    assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
+    assert sum(task.shuffled_rows for task in tasks) < len(LOG)
