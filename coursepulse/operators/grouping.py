@@ -6,16 +6,24 @@ the millions of rows that a split of a Parquet table unpacks to.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators.joins import HotKeys
+from coursepulse.sources.scratch import materialize
 
 # About the most rows that one task is given to group.
 TASK_ROWS_SETTING = "spark.coursepulse.rowsPerTask"
 DEFAULT_TASK_ROWS = 500_000
 
+# Up to so many shares, a scan task streams its rows into them. With more, it holds all its rows.
+_STREAMED_SHARES_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+_DEFAULT_STREAMED_SHARES = 200
+
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def aggregate_in_shares(
     rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
@@ -26,15 +34,41 @@ def aggregate_in_shares(
     not larger ones. That is the only shuffle that groups and windows within a key need. Hot keys
     would overfill a share; they are few, and are reduced where their rows lie.
 
+    Where the shares are too many to stream into, the scan is cut into as many tasks, so that each
+    holds about one share. That needs a session setting, so the result is then stored at once.
+
     ``rows`` should be cheap to read: they are counted and sampled first.
     """
     spark = rows.sparkSession
     share = max(1, int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
     if (count := rows.count()) <= share:
         return aggregate(rows)
-    tasks = max(math.ceil(count / share), spark.sparkContext.defaultParallelism)
-    hot_keys = HotKeys(rows, keys, share)
-    if not hot_keys.count:
-        return aggregate(rows.repartition(tasks, *keys))
-    hot, rest = hot_keys.split(rows)
-    return aggregate(rest.repartition(tasks, *keys)).unionByName(aggregate(hot))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / share), cores)
+
+    def deal_and_aggregate() -> DataFrame:
+        hot_keys = HotKeys(rows, keys, share)
+        if not hot_keys.count:
+            return aggregate(rows.repartition(tasks, *keys))
+        hot, rest = hot_keys.split(rows)
+        return aggregate(rest.repartition(tasks, *keys)).unionByName(aggregate(hot))
+
+    streamed = int(spark.conf.get(_STREAMED_SHARES_SETTING, str(_DEFAULT_STREAMED_SHARES)))
+    if tasks <= max(streamed, cores):
+        return deal_and_aggregate()
+    with _scanning_in(spark, tasks):
+        return materialize(deal_and_aggregate())
+
+
+@contextmanager
+def _scanning_in(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have files read by at least so many tasks, as far as their sizes and row groups allow."""
+    own = spark.conf.get(_SCAN_TASKS_SETTING, None)
+    spark.conf.set(_SCAN_TASKS_SETTING, max(tasks, int(own or 0)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_SCAN_TASKS_SETTING)
+        else:
+            spark.conf.set(_SCAN_TASKS_SETTING, own)

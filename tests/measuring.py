@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Task(NamedTuple):
     shuffled_rows: int
     peak_bytes: int
+    dealt_rows: int
 
 
 @contextmanager
@@ -39,4 +40,5 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
     for line in (folder / "tasks").read_bytes().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
             shuffled_rows = metrics["Shuffle Read Metrics"]["Total Records Read"]
-            tasks.append(Task(shuffled_rows, metrics["Peak Execution Memory"]))
+            dealt_rows = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            tasks.append(Task(shuffled_rows, metrics["Peak Execution Memory"], dealt_rows))

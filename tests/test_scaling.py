@@ -2,11 +2,14 @@
 
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from coursepulse.cli import named_queries
 from coursepulse.definitions import sql_definitions
-from coursepulse.operators.grouping import TASK_ROWS_SETTING
+from coursepulse.operators.grouping import TASK_ROWS_SETTING, aggregate_in_shares
 from coursepulse.operators.joins import BROADCAST_ROWS_SETTING, KeyFilter, SparseLookup
 from coursepulse.plans.consolidation import consolidate_logs
 from coursepulse.schemas import RAW_LOG_SCHEMA, UPDATE_SCHEMA
@@ -120,6 +123,26 @@ def test_predicted_grades_come_out_the_same_in_shares(spark, measure, data_dir):
     assert max(task.shuffled_rows for task in tasks) < 2 * SHARE
 
 
+def test_with_hundreds_of_shares_no_scan_task_deals_much_more_than_one(spark, tmp_path):
+    share, path = 50, tmp_path / "weekly.parquet"
+    pq.write_table(pa.Table.from_pylist(WEEKLY).select(["userid"]), path, row_group_size=share)
+    logs = spark.read.parquet(str(path))
+    limits = {TASK_ROWS_SETTING: str(share), "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, limits), logged_tasks(spark, tmp_path / "events") as tasks:
+        counts = aggregate_in_shares(logs, ["userid"], lambda rows: rows.groupBy("userid").count())
+        assert sorted_rows(counts) == [(student, len(WEEKS)) for student in STUDENTS]
+    assert max(task.dealt_rows for task in tasks) <= 2 * share
+
+
+@pytest.mark.parametrize("own", [{}, {"spark.sql.files.minPartitionNum": "3"}])
+def test_hundreds_of_shares_leave_the_session_alone_even_if_the_job_fails(spark, own):
+    with settings(spark, {TASK_ROWS_SETTING: "10", **own}):
+        before = spark.conf.getAll
+        with pytest.raises(AnalysisException):
+            aggregate_in_shares(spark.range(3000), ["id"], lambda rows: rows.select("absent"))
+        assert spark.conf.getAll == before
+
+
 def test_running_averages_are_rebuilt_in_shares_with_one_shuffle(measure, data_dir):
     rows, tasks = measure(QUERIES["rebuild_running_averages"])
     assert_same(rows, run_sql(data_dir, SQL["rebuild_running_averages"]))
